@@ -25,6 +25,7 @@ from flightdeck.functions.predicates import (
 )
 from flightdeck.functions.text import (
     canonical_name,
+    strip_space,
     hours_between,
     minutes_between,
     month_label,
@@ -39,6 +40,7 @@ from flightdeck.functions.text import (
 
 __all__ = [
     "canonical_name",
+    "strip_space",
     "cancelled",
     "early",
     "foreign_dest",

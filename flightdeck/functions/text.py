@@ -58,22 +58,30 @@ def ratio(n: Column | str, d: Column | str) -> Column:
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Minutes from ``start`` to ``end`` (wall-clock timestamps), fractional."""
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return micros / F.lit(60_000_000.0)
+    """Minutes from ``start`` to ``end`` (wall-clock timestamps), fractional.
+
+    The difference is taken on ``timestamp_ntz`` values directly, so the session
+    time zone (and its daylight-saving gaps) plays no part.
+    """
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     return minutes_between(start, end) / F.lit(60.0)
 
 
+def strip_space(c: Column | str) -> Column:
+    """Remove leading and trailing white space, Unicode space separators included."""
+    return F.regexp_replace(_col(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def canonical_name(c: Column | str) -> Column:
     """Trimmed, accent-free, lower-case form of a name.
 
     Composed and decomposed accents give the same result, as do case and
     surrounding white space.
     """
-    stripped = F.regexp_replace(F.trim(_col(c)), r"\p{M}+", "")
+    stripped = F.regexp_replace(strip_space(c), r"\p{M}+", "")
     return F.lower(F.translate(stripped, ACCENTED_LETTERS, BASE_LETTERS))
 
 

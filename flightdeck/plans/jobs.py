@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.plans import filters, reports
+from flightdeck.plans import filters, quality, reports
 from flightdeck.sources.tables import normalize_flights, read_flights, read_table
 
 
@@ -183,3 +183,75 @@ def filter_not_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.filter_late(read_flights(spark, tables_dir))
+
+
+# Order-dependent and approximate reports --------------------------------------
+
+
+def rolling_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rolling_cancellation_rate(_typed(spark, tables_dir))
+
+
+def late_streaks_by_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_streaks_by_flight(read_flights(spark, tables_dir))
+
+
+def approx_delay_percentiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_delay_percentiles_by_carrier(_typed(spark, tables_dir))
+
+
+def approx_distinct_routes_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_distinct_routes_by_carrier(_typed(spark, tables_dir))
+
+
+def approx_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_top_destinations(_typed(spark, tables_dir))
+
+
+def sample_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.operators.approx import bernoulli_sample
+
+    return bernoulli_sample(read_flights(spark, tables_dir), fraction=0.01, seed=42)
+
+
+# Versions and data quality ----------------------------------------------------
+
+
+def dedup_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.operators.versions import dedup_exact_rows as dedup
+
+    return dedup(read_flights(spark, tables_dir))
+
+
+def latest_flight_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.operators.versions import latest_version
+
+    return latest_version(read_flights(spark, tables_dir))
+
+
+def late_published_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_published_records(read_flights(spark, tables_dir))
+
+
+def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_quality_profile(read_flights(spark, tables_dir))
+
+
+def unparseable_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unparseable_time_rows(read_flights(spark, tables_dir))
+
+
+def country_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.country_spelling_variants(read_flights(spark, tables_dir))
+
+
+def unknown_destination_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_destination_airports(read_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
+def carrier_name_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.carrier_name_reconciliation(read_flights(spark, tables_dir), read_table(spark, tables_dir, "carriers"))
+
+
+def coordinate_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.coordinate_mismatch(read_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))

@@ -450,3 +450,94 @@ def airport_traffic_by_country(flights: DataFrame, airports: DataFrame) -> DataF
         .groupBy("country", "year")
         .agg(F.sum("flights").cast("bigint").alias("flights"))
     )
+
+
+# ------------------------------------------------------------ order-dependent
+
+
+def rolling_cancellation_rate(flights: DataFrame, days: int = 7, marker: str = S.CANCELLED) -> DataFrame:
+    """Rolling ``days``-day cancellation rate of every airline for each day it flew.
+
+    Flights are first counted per (airline, day); the rolling window then runs
+    over those daily counts, so its partitions hold days, not flights.
+    """
+    from flightdeck.operators.sequences import rolling_day_counts
+
+    daily = (
+        flights.where(F.col("carrier").isNotNull() & F.col("scheduled_dep").isNotNull())
+        .groupBy("carrier", F.to_date("scheduled_dep").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count_if(P.is_cancelled_flag(marker)).alias("cancelled"),
+        )
+    )
+    rolled = rolling_day_counts(daily, "carrier", "day", ["flights", "cancelled"], days=days)
+    return rolled.select(
+        "carrier",
+        "day",
+        "flights_7d",
+        "cancelled_7d",
+        ratio("cancelled_7d", "flights_7d").alias("cancel_rate_7d"),
+    )
+
+
+def late_streaks_by_flight(raw: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
+    """Longest run of consecutive late departures per flight number, on current records.
+
+    The current record of each (flight number, scheduled time) is the latest
+    published one.  Cancelled records and records without a status are skipped;
+    any other departure that was not late breaks a run.
+    """
+    from flightdeck.functions.parsing import parse_time
+    from flightdeck.operators.sequences import longest_runs
+    from flightdeck.operators.versions import latest_version
+
+    current = latest_version(raw)
+    departures = current.where(F.col("status").isNotNull() & ~P.cancelled(marker))
+    sched = parse_time("scheduled_dep")
+    runs = longest_runs(
+        departures,
+        key="flight_no",
+        order=[sched, F.col("scheduled_dep")],
+        segment=F.to_date(sched),
+        flag=P.late(parse_time("actual_dep"), sched),
+    )
+    return runs.select(
+        "flight_no",
+        F.col("rows").alias("departures"),
+        F.col("flagged").alias("late"),
+        F.col("longest_run").alias("longest_late_streak"),
+    )
+
+
+# ------------------------------------------------------------- approximations
+
+
+def approx_delay_percentiles_by_carrier(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile delay minutes of late departures per airline."""
+    from flightdeck.functions.text import minutes_between
+    from flightdeck.operators.approx import approx_percentiles
+
+    late_rows = flights.where(P.not_cancelled(marker) & P.late())
+    return approx_percentiles(
+        late_rows, "carrier", minutes_between("scheduled_dep", "actual_dep"), count_name="late_flights"
+    )
+
+
+def approx_distinct_routes_by_carrier(flights: DataFrame) -> DataFrame:
+    """Estimated distinct origin-destination airport pairs per airline."""
+    from flightdeck.operators.approx import approx_distinct
+
+    rows = flights.where(F.col("origin_airport").isNotNull() & F.col("dest_airport").isNotNull())
+    return approx_distinct(
+        rows, "carrier", ["origin_airport", "dest_airport"], count_name="flights", distinct_name="routes"
+    )
+
+
+def approx_top_destinations(
+    flights: DataFrame, share: float = 0.01, home: str = S.HOME_COUNTRY, unknown: str = S.UNKNOWN_CARRIER
+) -> DataFrame:
+    """Destination terms holding at least ``share`` of foreign-bound departures."""
+    from flightdeck.operators.approx import heavy_hitters
+
+    return heavy_hitters(_foreign_known(flights, home, unknown), term("dest_country"), share, name="term")
