@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.plans import filters, quality, reports
+from flightdeck.sources import feeds
 from flightdeck.sources.tables import normalize_flights, read_flights, read_table
 
 
@@ -255,3 +256,30 @@ def carrier_name_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 def coordinate_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.coordinate_mismatch(read_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
+# Delivered files ----------------------------------------------------------------
+
+
+def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "feed_files"), read_table(spark, tables_dir, "feed_lines")
+
+
+def ingest_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.ingest_feed_files(*_feeds(spark, tables_dir))
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.quarantine_malformed_lines(*_feeds(spark, tables_dir))
+
+
+def ingest_headerless_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.ingest_headerless(*_feeds(spark, tables_dir), delimiter="\t")
+
+
+def feed_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.feed_file_reconciliation(*_feeds(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.duplicate_deliveries(*_feeds(spark, tables_dir))
