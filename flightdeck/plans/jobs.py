@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.plans import filters, quality, reports
+from flightdeck.plans import filters, pipeline, quality, reports
 from flightdeck.sources import feeds
-from flightdeck.sources.tables import normalize_flights, read_flights, read_table
+from flightdeck.sources.tables import normalize_flights, read_flights, read_table, register_views
+from flightdeck.workspace import work_dir
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,3 +284,37 @@ def feed_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.duplicate_deliveries(*_feeds(spark, tables_dir))
+
+
+# Pipelines, exports and SQL ---------------------------------------------------
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report of the run written under a fresh run folder; returns the manifest."""
+    out_dir = pipeline.new_run_dir(work_dir(spark, "run_all_reports"))
+    return pipeline.run_all(read_flights(spark, tables_dir), out_dir)
+
+
+def export_service_level_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out_dir = pipeline.new_run_dir(work_dir(spark, "export_service_level_csv"))
+    return pipeline.export_service_level_csv(_typed(spark, tables_dir), out_dir)
+
+
+# Example of a user query over the registered flight tables: late departures
+# and cancellations per airline, newest scheduled year first.
+AD_HOC_EXAMPLE = """
+SELECT carrier,
+       year(try_cast(scheduled_dep AS TIMESTAMP_NTZ)) AS year,
+       count(*) AS flights,
+       count_if(status = 'Cancelado') AS cancelled,
+       count_if(try_cast(actual_dep AS TIMESTAMP_NTZ) > try_cast(scheduled_dep AS TIMESTAMP_NTZ)) AS late
+FROM flight_legs
+WHERE carrier IS NOT NULL AND carrier <> :unknown
+GROUP BY carrier, year(try_cast(scheduled_dep AS TIMESTAMP_NTZ))
+"""
+
+
+def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the stored tables as views and run an example user query over them."""
+    register_views(spark, tables_dir)
+    return pipeline.ad_hoc_sql(spark, AD_HOC_EXAMPLE, {"unknown": "NAO INFORMADO"})
