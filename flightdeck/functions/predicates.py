@@ -10,8 +10,6 @@ pass parsed expressions to test raw records.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,8 +66,8 @@ def has_reason(missing: str = S.NO_REASON, reason: Column | str = "reason") -> C
 
 def in_year(year: int = S.BASELINE_YEAR, ts: Column | str = "scheduled_dep") -> Column:
     """Scheduled in one calendar year, written as a half-open timestamp range."""
-    lo = F.lit(_dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    hi = F.lit(_dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
+    lo = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
     t = _col(ts)
     return (t >= lo) & (t < hi)
 

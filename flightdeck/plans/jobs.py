@@ -318,3 +318,78 @@ def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the stored tables as views and run an example user query over them."""
     register_views(spark, tables_dir)
     return pipeline.ad_hoc_sql(spark, AD_HOC_EXAMPLE, {"unknown": "NAO INFORMADO"})
+
+
+# Streams ------------------------------------------------------------------------
+#
+# Each job runs its stream over everything published so far (an available-now
+# trigger) into a fresh folder and returns the resulting table.
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from flightdeck.streaming.flights import stream_locations
+
+    return stream_locations(pipeline.new_run_dir(work_dir(spark, "streams")), name)
+
+
+def _flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.streaming.flights import read_flight_stream
+
+    return read_flight_stream(spark, tables_dir, glob="flight_legs.parquet")
+
+
+def stream_flights_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.streaming import flights as st
+
+    out, ckpt = _stream_dirs(spark, "flights_by_month")
+    st.stream_flights_by_month(_flight_stream(spark, tables_dir), out, ckpt)
+    return st.flights_by_month_result(spark, out)
+
+
+def stream_carrier_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.streaming import flights as st
+
+    out, ckpt = _stream_dirs(spark, "carrier_punctuality")
+    st.stream_carrier_punctuality(_flight_stream(spark, tables_dir), out, ckpt)
+    return st.carrier_punctuality_result(spark, out)
+
+
+def stream_daily_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.streaming import flights as st
+
+    out, ckpt = _stream_dirs(spark, "daily_departures")
+    st.stream_daily_departures(_flight_stream(spark, tables_dir), out, ckpt)
+    return st.daily_departures_result(spark, out)
+
+
+def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.streaming import flights as st
+
+    out, ckpt = _stream_dirs(spark, "watermarked_daily_counts")
+    st.stream_watermarked_daily_counts(_flight_stream(spark, tables_dir), out, ckpt)
+    return st.watermarked_daily_counts_result(spark, out)
+
+
+def stream_dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.streaming import flights as st
+
+    out, ckpt = _stream_dirs(spark, "dedup_records")
+    st.stream_dedup_records(_flight_stream(spark, tables_dir), out, ckpt)
+    return st.dedup_records_result(spark, out)
+
+
+def upsert_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.streaming import flights as st
+
+    out, ckpt = _stream_dirs(spark, "flight_state")
+    st.stream_upsert_flight_state(_flight_stream(spark, tables_dir), out, ckpt)
+    return st.flight_state_result(spark, out)
+
+
+def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flightdeck.streaming import feeds as sf
+
+    out, ckpt = _stream_dirs(spark, "feed_ingest")
+    deliveries = sf.read_delivery_stream(spark, tables_dir, glob="feed_files.parquet")
+    sf.incremental_feed_ingest(deliveries, read_table(spark, tables_dir, "feed_lines"), out, ckpt)
+    return sf.ingested_records(spark, out)
