@@ -393,3 +393,18 @@ def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     deliveries = sf.read_delivery_stream(spark, tables_dir, glob="feed_files.parquet")
     sf.incremental_feed_ingest(deliveries, read_table(spark, tables_dir, "feed_lines"), out, ckpt)
     return sf.ingested_records(spark, out)
+
+
+# Models -------------------------------------------------------------------------
+
+
+def destination_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.destination_hotspots(_typed(spark, tables_dir))
+
+
+def late_departure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_departure_model(_typed(spark, tables_dir))
+
+
+def cancellation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cancellation_forecast(_typed(spark, tables_dir))

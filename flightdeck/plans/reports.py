@@ -541,3 +541,44 @@ def approx_top_destinations(
     from flightdeck.operators.approx import heavy_hitters
 
     return heavy_hitters(_foreign_known(flights, home, unknown), term("dest_country"), share, name="term")
+
+
+# ------------------------------------------------------------------- models
+
+
+def destination_hotspots(
+    flights: DataFrame, k: int = 8, home: str = S.HOME_COUNTRY, unknown: str = S.UNKNOWN_CARRIER
+) -> DataFrame:
+    """Group distinct destination points into ``k`` hot spots with flight-weighted centres."""
+    from flightdeck.operators.clustering import weighted_kmeans
+
+    points = valid_points(flights, home, unknown).groupBy(
+        F.col("dest_lat").alias("lat"), F.col("dest_lon").alias("lon")
+    ).agg(F.count(F.lit(1)).alias("w"))
+    clustered = weighted_kmeans(points, k=k)
+    return clustered.select(
+        F.col("lat").alias("dest_lat"),
+        F.col("lon").alias("dest_lon"),
+        F.col("w").cast("bigint").alias("flights"),
+        "cluster",
+        "center_lat",
+        "center_lon",
+    )
+
+
+def late_departure_model(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
+    """Train a late-departure model from airline, route, month and hour and score every departure."""
+    from flightdeck.operators.modeling import score_late_departures
+
+    return score_late_departures(flights, marker)
+
+
+def cancellation_forecast(
+    flights: DataFrame, history_months: int = 12, home: str = S.HOME_COUNTRY, marker: str = S.CANCELLED
+) -> DataFrame:
+    """Next month's cancelled outbound flights per airline, from a linear trend of recent months."""
+    from flightdeck.operators.modeling import cancellation_forecast as forecast
+    from flightdeck.operators.modeling import monthly_cancellations
+
+    monthly = monthly_cancellations(flights, P.is_cancelled_flag(marker), P.outbound(home))
+    return forecast(monthly, history_months)
