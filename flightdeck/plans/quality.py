@@ -26,10 +26,14 @@ from flightdeck.operators.aggregates import count_by
 def late_published_records(raw: DataFrame, days: int = 7) -> DataFrame:
     """Records published more than ``days`` days after their scheduled departure."""
     sched = parse_time("scheduled_dep")
-    lag = hours_between(sched, F.col("received_at"))
-    return raw.select(
-        "flight_no", "carrier", "scheduled_dep", "received_at", lag.alias("lag_hours")
-    ).where(F.col("lag_hours") > F.lit(24.0 * days))
+    lag_micros = F.timestamp_diff("MICROSECOND", sched, F.col("received_at"))
+    return raw.where(lag_micros > F.lit(days * 86_400_000_000)).select(
+        "flight_no",
+        "carrier",
+        "scheduled_dep",
+        "received_at",
+        hours_between(sched, F.col("received_at")).alias("lag_hours"),
+    )
 
 
 def unparseable_time_rows(raw: DataFrame) -> DataFrame:
