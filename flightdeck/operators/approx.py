@@ -1,9 +1,8 @@
-"""Approximate aggregates and sampling.
+"""Approximate aggregates, distinct counts and sampling.
 
-Sketches bound the state each task keeps regardless of group size:
-``percentile_approx`` keeps a quantile summary per group and
-``approx_count_distinct`` a HyperLogLog++ register set, both merged after
-the shuffle.
+``percentile_approx`` keeps a bounded quantile summary per group in every
+task and merges the summaries after the shuffle, so a group's memory does not
+grow with its size.
 """
 
 from __future__ import annotations
@@ -33,18 +32,25 @@ def approx_percentiles(
     return agg.select(key, count_name, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct(
+def distinct_count(
     df: DataFrame,
     key: str,
     items: Sequence[str],
-    rsd: float = 0.01,
     count_name: str = "n",
     distinct_name: str = "distinct",
 ) -> DataFrame:
-    """Exact row count and HyperLogLog++ estimate of distinct ``items`` tuples per key."""
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.approx_count_distinct(F.struct(*items), rsd).alias(distinct_name),
+    """Row count and number of distinct ``items`` tuples per key, exactly, in two aggregation levels.
+
+    The first level groups by key and items with a mapper-side combine, so a
+    task ships each distinct tuple once however often it repeats; the second
+    counts tuples per key.  When the tuple domain is bounded (routes of a
+    route network) this moves less data than per-group HyperLogLog sketches,
+    whose buffers hold ``2^p`` registers per group in every task, and it has
+    no error even for the smallest groups.
+    """
+    tuples = df.groupBy(key, *items).agg(F.count(F.lit(1)).alias("_n"))
+    return tuples.groupBy(key).agg(
+        F.sum("_n").cast("bigint").alias(count_name), F.count(F.lit(1)).alias(distinct_name)
     )
 
 

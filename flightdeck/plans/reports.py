@@ -525,11 +525,11 @@ def approx_delay_percentiles_by_carrier(flights: DataFrame, marker: str = S.CANC
 
 
 def approx_distinct_routes_by_carrier(flights: DataFrame) -> DataFrame:
-    """Estimated distinct origin-destination airport pairs per airline."""
-    from flightdeck.operators.approx import approx_distinct
+    """Distinct origin-destination airport pairs per airline (counted exactly; see ``distinct_count``)."""
+    from flightdeck.operators.approx import distinct_count
 
     rows = flights.where(F.col("origin_airport").isNotNull() & F.col("dest_airport").isNotNull())
-    return approx_distinct(
+    return distinct_count(
         rows, "carrier", ["origin_airport", "dest_airport"], count_name="flights", distinct_name="routes"
     )
 

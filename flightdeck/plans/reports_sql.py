@@ -354,3 +354,8 @@ FROM t WHERE sched IS NOT NULL GROUP BY ALL
 """
 
 STREAM_DEDUP_RECORDS_SQL = f"SELECT DISTINCT {RAW_COLUMNS} FROM flight_legs"
+
+APPROX_DISTINCT_ROUTES_BY_CARRIER_SQL = """
+SELECT carrier, count(*) AS flights, count(DISTINCT (origin_airport, dest_airport)) AS routes
+FROM flight_legs WHERE origin_airport IS NOT NULL AND dest_airport IS NOT NULL GROUP BY carrier
+"""
