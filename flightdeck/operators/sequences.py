@@ -43,65 +43,54 @@ def longest_runs(
     non-decreasing function of that order (for example the date of an ordered
     timestamp).  A non-flagged row breaks a run.
 
-    Step 1 summarises each (key, segment): rows, flagged rows, the flagged
-    run at its start and at its end, and its longest inner run.  Step 2 joins
-    runs across segments: a run that crosses segment boundaries is the end run
-    of one segment, every following fully-flagged segment, and the start run of
-    the next segment that is not fully flagged.
+    Step 1 (one shuffle by key and segment): a running count of non-flagged
+    rows numbers the runs inside each segment; grouping by that number gives
+    every run's length, and from them each segment's size, flagged rows,
+    longest inner run, and the runs touching its start and its end.
+
+    Step 2 (one shuffle by key, over one row per segment): a run crossing
+    segment boundaries is the end run of one segment, every following fully
+    flagged segment and the start run of the next segment that is not fully
+    flagged.  Segments are numbered into such chains by a running count of
+    segments that are not fully flagged.  Every later aggregate groups by the
+    key plus more columns, so it reuses that partitioning without a shuffle.
     """
-    rows = df.select(F.col(key).alias("_k"), segment.alias("_seg"), *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                     F.coalesce(flag, F.lit(False)).alias("_f"))
+    rows = df.select(
+        F.col(key).alias("_k"),
+        segment.alias("_seg"),
+        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
+        F.coalesce(flag, F.lit(False)).alias("_f"),
+    )
     order_cols = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order))]
     w_seg = Window.partitionBy("_k", "_seg").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    # Each non-flagged row closes a run; flagged rows sharing a count of
-    # preceding non-flagged rows belong to one run.
-    rows = rows.withColumn("_breaks", F.sum(F.when(F.col("_f"), 0).otherwise(1)).over(w_seg))
-    runs = rows.where("_f").groupBy("_k", "_seg", "_breaks").agg(F.count(F.lit(1)).alias("_len"))
-    seg_sizes = rows.groupBy("_k", "_seg").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if("_f").alias("_flagged"),
-        F.max("_breaks").alias("_last_break"),
+    # A non-flagged row starts a new group: itself plus the flagged rows after it.
+    numbered = rows.withColumn("_b", F.sum(F.when(F.col("_f"), 0).otherwise(1)).over(w_seg))
+    groups = numbered.groupBy("_k", "_seg", "_b").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_f").alias("_run")
     )
-    run_summary = runs.groupBy("_k", "_seg").agg(
-        F.max("_len").alias("_inner"),
-        F.max(F.when(F.col("_breaks") == 0, F.col("_len"))).alias("_head"),
-        F.max_by("_len", "_breaks").alias("_tail_len"),
-        F.max("_breaks").alias("_tail_break"),
+    segs = groups.groupBy("_k", "_seg").agg(
+        F.sum("_rows").alias("_n"),
+        F.sum("_run").alias("_flagged"),
+        F.max("_run").alias("_inner"),
+        F.coalesce(F.max(F.when(F.col("_b") == 0, F.col("_run"))), F.lit(0)).alias("_head"),
+        F.max_by("_run", "_b").alias("_tail"),
     )
-    segs = seg_sizes.join(run_summary, ["_k", "_seg"], "left").select(
-        "_k",
-        "_seg",
-        "_n",
-        "_flagged",
-        F.coalesce("_inner", F.lit(0)).alias("_inner"),
-        F.coalesce("_head", F.lit(0)).alias("_head"),
-        F.when(F.col("_tail_break") == F.col("_last_break"), F.col("_tail_len")).otherwise(0).alias("_tail"),
-        (F.col("_flagged") == F.col("_n")).alias("_all"),
-    )
-    # Chains: each segment that is not fully flagged starts a new chain id.
+    all_flagged = F.col("_flagged") == F.col("_n")
     w_key = Window.partitionBy("_k").orderBy("_seg").rowsBetween(Window.unboundedPreceding, 0)
-    segs = segs.withColumn("_chain", F.sum(F.when(F.col("_all"), 0).otherwise(1)).over(w_key))
-    chains = segs.groupBy("_k", "_chain").agg(
-        F.coalesce(F.max(F.when(~F.col("_all"), F.col("_tail"))), F.lit(0)).alias("_start_tail"),
-        F.coalesce(F.max(F.when(~F.col("_all"), F.col("_head"))), F.lit(0)).alias("_start_head"),
-        F.coalesce(F.sum(F.when(F.col("_all"), F.col("_n"))), F.lit(0)).alias("_full"),
+    chained = segs.withColumn("_chain", F.sum(F.when(all_flagged, 0).otherwise(1)).over(w_key))
+    chains = chained.groupBy("_k", "_chain").agg(
+        F.sum("_n").alias("_n"),
+        F.sum("_flagged").alias("_flagged"),
+        F.max("_inner").alias("_inner"),
+        F.coalesce(F.max(F.when(~all_flagged, F.col("_tail"))), F.lit(0)).alias("_start_tail"),
+        F.coalesce(F.max(F.when(~all_flagged, F.col("_head"))), F.lit(0)).alias("_start_head"),
+        F.coalesce(F.sum(F.when(all_flagged, F.col("_n"))), F.lit(0)).alias("_full"),
     )
     w_chain = Window.partitionBy("_k").orderBy("_chain")
-    chains = chains.select(
-        "_k",
-        (F.col("_start_tail") + F.col("_full") + F.coalesce(F.lead("_start_head").over(w_chain), F.lit(0))).alias(
-            "_span"
-        ),
-    )
-    per_key = segs.groupBy("_k").agg(
+    span = F.col("_start_tail") + F.col("_full") + F.coalesce(F.lead("_start_head").over(w_chain), F.lit(0))
+    spans = chains.withColumn("_span", span)
+    return spans.groupBy("_k").agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.sum("_flagged").cast("bigint").alias("flagged"),
-        F.max("_inner").alias("_inner"),
-    )
-    spans = chains.groupBy("_k").agg(F.max("_span").alias("_span"))
-    return per_key.join(spans, "_k", "left").select(
-        F.col("_k").alias(key),
-        "rows",
-        "flagged",
-        F.greatest(F.col("_inner"), F.coalesce(F.col("_span"), F.lit(0))).cast("bigint").alias("longest_run"),
-    )
+        F.max(F.greatest("_inner", "_span")).cast("bigint").alias("longest_run"),
+    ).withColumnRenamed("_k", key)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def new_run_dir(base_dir: str) -> str:
     return os.path.join(base_dir, f"run-{uuid.uuid4().hex}")
 
 
-def run_all(raw: DataFrame, out_dir: str) -> DataFrame:
+def run_all(raw: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Type the flights once, write every report and both CSV exports, return a manifest.
 
     ``out_dir`` should be a folder of its own for this run (see
@@ -67,10 +68,19 @@ def run_all(raw: DataFrame, out_dir: str) -> DataFrame:
     flights = spark.read.parquet(flights_path)
 
     built = build_reports(flights)
-    for name, df in built.items():
-        df.write.parquet(os.path.join(out_dir, "reports", name))
-    for name in ("service_level_worst", "service_level_best"):
-        write_locale_csv(built[name], os.path.join(out_dir, "csv", name), single_file=True)
+    writes = [
+        (lambda df=df, name=name: df.write.parquet(os.path.join(out_dir, "reports", name)))
+        for name, df in built.items()
+    ] + [
+        (lambda name=name: write_locale_csv(built[name], os.path.join(out_dir, "csv", name), single_file=True))
+        for name in ("service_level_worst", "service_level_best")
+    ]
+    # The writes are independent Spark jobs; submitting them from a few threads
+    # lets the scheduler overlap them instead of leaving executors idle between
+    # small stages.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
 
     counts = [
         spark.read.parquet(os.path.join(out_dir, "reports", name)).agg(
