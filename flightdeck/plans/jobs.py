@@ -8,6 +8,8 @@ them under the session's checkpoint folder (see
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.plans import filters, pipeline, quality, reports
@@ -143,9 +145,12 @@ def airport_traffic_by_country(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.airport_traffic_by_country(_typed(spark, tables_dir), read_table(spark, tables_dir, "airports"))
 
 
-def normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed flights table (times and coordinates parsed)."""
-    return _typed(spark, tables_dir)
+def normalize_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed flights table (times and coordinates parsed) to a fresh folder and read it back."""
+    from flightdeck.sources.tables import write_typed_flights
+
+    out_dir = pipeline.new_run_dir(work_dir(spark, "normalize_flights"))
+    return write_typed_flights(read_flights(spark, tables_dir), os.path.join(out_dir, "flights"))
 
 
 # Filters over raw records -----------------------------------------------------

@@ -359,3 +359,9 @@ APPROX_DISTINCT_ROUTES_BY_CARRIER_SQL = """
 SELECT carrier, count(*) AS flights, count(DISTINCT (origin_airport, dest_airport)) AS routes
 FROM flight_legs WHERE origin_airport IS NOT NULL AND dest_airport IS NOT NULL GROUP BY carrier
 """
+
+NORMALIZE_FLIGHTS_SQL = f"""{TYPED_FLIGHTS}
+SELECT flight_no, carrier, sched AS scheduled_dep, actual AS actual_dep, status, reason, origin_airport,
+       origin_country, dest_airport, dest_country, lat AS dest_lat, lon AS dest_lon, received_at
+FROM t
+"""

@@ -17,18 +17,23 @@ def scan_csv(
     sep: str = ",",
     encoding: str = "UTF-8",
     header: bool = True,
+    quote: str = '"',
+    escape: str = '"',
 ) -> DataFrame:
     """Read delimited text with a header; every column a nullable string.
 
     Malformed rows (too few or too many fields) are always dropped: column
     pruning inside the CSV parser is switched off, so which rows survive does
     not depend on the columns a later query reads.  Empty fields become NULL;
-    marker text such as ``NA`` stays as it is.
+    marker text such as ``NA`` stays as it is.  Quoted fields follow RFC 4180:
+    a double quote inside a quoted field is written twice.
     """
     df = (
         spark.read.option("header", header)
         .option("sep", sep)
         .option("encoding", encoding)
+        .option("quote", quote)
+        .option("escape", escape)
         .option("mode", "DROPMALFORMED")
         .option("columnPruning", False)
         .option("inferSchema", False)

@@ -53,3 +53,13 @@ def register_views(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> N
     """Register each stored table as a temporary view under its own name."""
     for name in names:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+
+
+def write_typed_flights(raw: DataFrame, path: str, time_format: str | None = None) -> DataFrame:
+    """Write the typed flights table as Parquet at ``path`` (a new folder) and return it read back.
+
+    Reports that read the typed table get column pruning and predicate
+    pushdown on parsed values, and never re-parse the raw text.
+    """
+    normalize_flights(raw, time_format).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)

@@ -62,6 +62,7 @@ CASES = {
     "coordinate_mismatch": (jobs.coordinate_mismatch, Q.COORDINATE_MISMATCH_SQL),
     "approx_top_destinations": (jobs.approx_top_destinations, Q.APPROX_TOP_DESTINATIONS_SQL),
     "approx_distinct_routes_by_carrier": (jobs.approx_distinct_routes_by_carrier, Q.APPROX_DISTINCT_ROUTES_BY_CARRIER_SQL),
+    "normalize_flights": (jobs.normalize_flights, Q.NORMALIZE_FLIGHTS_SQL),
 }
 
 # latest_flight_version may keep any of several records tied on received_at;
