@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.plans import filters, pipeline, quality, reports
 from flightdeck.sources import feeds
-from flightdeck.sources.tables import normalize_flights, read_flights, read_table, register_views
+from flightdeck.sources import tables as stored
+from flightdeck.sources.tables import read_flights, read_table, register_views
 from flightdeck.workspace import work_dir
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize_flights(read_flights(spark, tables_dir))
+    return stored.normalize_flights(read_flights(spark, tables_dir))
 
 
 # Reports over typed flights ---------------------------------------------------
@@ -147,10 +148,8 @@ def airport_traffic_by_country(spark: SparkSession, tables_dir: str) -> DataFram
 
 def normalize_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed flights table (times and coordinates parsed) to a fresh folder and read it back."""
-    from flightdeck.sources.tables import write_typed_flights
-
     out_dir = pipeline.new_run_dir(work_dir(spark, "normalize_flights"))
-    return write_typed_flights(read_flights(spark, tables_dir), os.path.join(out_dir, "flights"))
+    return stored.write_typed_flights(read_flights(spark, tables_dir), os.path.join(out_dir, "flights"))
 
 
 # Filters over raw records -----------------------------------------------------
