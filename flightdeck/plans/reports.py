@@ -186,8 +186,15 @@ def delay_reasons(
         F.count_if(counted).alias("flights"),
         F.count_if(in_baseline).alias("_baseline_rows"),
     )
-    baseline = grouped.agg(F.coalesce(F.sum("_baseline_rows"), F.lit(0)).cast("bigint").alias("baseline"))
-    result = with_total(grouped.where(F.col("flights") > 0).drop("_baseline_rows"), baseline).select(
+    # Both uses of the grouped counts keep both columns (the second condition
+    # of each filter always holds), so the two branches share one partial
+    # aggregate and Spark scans the flights once and reuses that shuffle.
+    both = (F.col("flights") >= 0) & (F.col("_baseline_rows") >= 0)
+    baseline = grouped.where(both).agg(
+        F.coalesce(F.sum("_baseline_rows"), F.lit(0)).cast("bigint").alias("baseline")
+    )
+    counted_groups = grouped.where(both & (F.col("flights") > 0)).drop("_baseline_rows")
+    result = with_total(counted_groups, baseline).select(
         "reason", "baseline", "flights", percent("flights", "baseline").alias("pct_of_baseline")
     )
     return top_k(result, "flights", ["reason"], k=k)

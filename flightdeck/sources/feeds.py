@@ -102,9 +102,16 @@ def classify_lines(files: DataFrame, lines: DataFrame, delimiters: Sequence[str]
     return parsed.withColumn("kind", kind).drop("_blank")
 
 
-def _header_positions(classified: DataFrame) -> DataFrame:
-    """Per file with a header: the 1-based field position of each record column (0 if absent)."""
-    headers = classified.where(F.col("kind") == F.lit("header"))
+def header_positions(files: DataFrame, lines: DataFrame, delimiters: Sequence[str] = DELIMITERS) -> DataFrame:
+    """Per file with a header: the 1-based field position of each record column (0 if absent).
+
+    Only line 1 of each file is read; the filter reaches the Parquet scan, so
+    row groups without a first line are skipped.
+    """
+    first_lines = lines.where(F.col("line_no") == F.lit(1))
+    headers = classify_lines(files.where(F.col("has_header")), first_lines, delimiters).where(
+        F.col("kind") == F.lit("header")
+    )
     return headers.select(
         "file_id",
         *[
@@ -114,14 +121,14 @@ def _header_positions(classified: DataFrame) -> DataFrame:
     )
 
 
-def records_from_lines(classified: DataFrame) -> DataFrame:
+def records_from_lines(classified: DataFrame, positions: DataFrame) -> DataFrame:
     """Raw flight records from the well-formed data lines, columns mapped by header name.
 
-    Files without a header use the standard field order.  A header that lacks
-    a column name leaves that column NULL.
+    ``positions`` comes from :func:`header_positions`.  Files without a header
+    use the standard field order; a header that lacks a column name leaves
+    that column NULL.
     """
     data = classified.where(F.col("kind") == F.lit("data"))
-    positions = _header_positions(classified)
     with_pos = data.join(positions, "file_id", "left")
 
     def column(i: int, name: str) -> Column:
@@ -141,7 +148,7 @@ def ingest_feed_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     Malformed and blank lines are dropped; repeated lines and resent files
     are all kept.
     """
-    return records_from_lines(classify_lines(files, lines))
+    return records_from_lines(classify_lines(files, lines), header_positions(files, lines))
 
 
 def quarantine_malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
