@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.plans import reports
 from flightdeck.sources.delimited import read_locale_csv, write_locale_csv
-from flightdeck.sources.tables import normalize_flights
+from flightdeck.sources.tables import write_typed_flights
 
 REPORTS = (
     "service_level_worst",
@@ -63,9 +63,7 @@ def run_all(raw: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     one ``(report, row_count)`` row per report, counted from the written tables.
     """
     spark = raw.sparkSession
-    flights_path = os.path.join(out_dir, "flights")
-    normalize_flights(raw).write.parquet(flights_path)
-    flights = spark.read.parquet(flights_path)
+    flights = write_typed_flights(raw, os.path.join(out_dir, "flights"))
 
     built = build_reports(flights)
     writes = [

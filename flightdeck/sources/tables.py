@@ -59,7 +59,10 @@ def write_typed_flights(raw: DataFrame, path: str, time_format: str | None = Non
     """Write the typed flights table as Parquet at ``path`` (a new folder) and return it read back.
 
     Reports that read the typed table get column pruning and predicate
-    pushdown on parsed values, and never re-parse the raw text.
+    pushdown on parsed values, and never re-parse the raw text.  Each task
+    sorts its rows by scheduled time before writing (no shuffle), so the
+    Parquet row-group statistics are narrow and a year filter skips most row
+    groups.
     """
-    normalize_flights(raw, time_format).write.parquet(path)
+    normalize_flights(raw, time_format).sortWithinPartitions("scheduled_dep").write.parquet(path)
     return raw.sparkSession.read.parquet(path)
