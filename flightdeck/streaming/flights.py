@@ -167,10 +167,12 @@ def stream_watermarked_daily_counts(
 ) -> StreamingQuery:
     """Daily departure counts with an event-time watermark on the scheduled time.
 
-    Records whose scheduled time is older than the watermark (the latest
-    scheduled time seen, minus ``delay``) when they arrive are dropped, and
-    the state of closed days is released, so state stays bounded however
-    long the stream runs.
+    The watermark trails the latest scheduled time seen by ``delay``.  A
+    record whose day closed under the watermark is dropped, and the state of
+    closed days is released, so state stays bounded however long the stream
+    runs.  As Spark applies the watermark of the previous micro-batch to
+    incoming records, a record arriving in the very batch that moves the
+    watermark past its day is still counted.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     # The written clock time as an instant on the UTC time line, so one-day

@@ -108,3 +108,71 @@ def test_cancellation_forecast(spark, tables):
     fc = jobs.cancellation_forecast(spark, tables)
     assert fc.where(F.col("forecast_cancelled") < 0).count() == 0
     assert fc.groupBy("carrier").count().where("count > 1").count() == 0
+
+
+def test_late_model_beats_chance_on_held_out_flights(spark, tables):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from flightdeck.operators.modeling import late_departure_features, late_departure_pipeline
+
+    data = late_departure_features(normalize_flights(read_flights(spark, tables)))
+    fold = F.xxhash64("flight_no", "scheduled_dep") % 5
+    model = late_departure_pipeline().fit(data.where(fold != 0))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(data.where(fold == 0)))
+    assert auc > 0.55
+
+
+def test_forecast_matches_least_squares(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from flightdeck.operators.modeling import cancellation_forecast
+
+    # Made-up monthly cancellation counts: a rising airline, a flat one with a
+    # gap month, and one with a single month of history.
+    rows = [("UP", dt.date(2017, m, 1), 2 * m) for m in range(1, 7)]
+    rows += [("FLAT", dt.date(2016, m, 1), 5) for m in (10, 11)] + [("FLAT", dt.date(2017, 1, 1), 5)]
+    rows += [("ONE", dt.date(2017, 3, 1), 4)]
+    monthly = spark.createDataFrame(rows, "carrier string, month_start date, cancelled long")
+    got = {r["carrier"]: r for r in cancellation_forecast(monthly, history_months=12).collect()}
+    assert got["UP"]["forecast_month"] == dt.date(2017, 7, 1)
+    slope, intercept = np.polyfit(np.arange(6), [2.0 * m for m in range(1, 7)], 1)
+    assert abs(got["UP"]["forecast_cancelled"] - (intercept + slope * 6)) < 1e-9
+    flat = np.array([5.0, 5.0, 0.0, 5.0])  # Oct, Nov, Dec (no cancellations), Jan
+    s2, i2 = np.polyfit(np.arange(4), flat, 1)
+    assert abs(got["FLAT"]["forecast_cancelled"] - max(0.0, i2 + s2 * 4)) < 1e-9
+    assert got["ONE"]["forecast_cancelled"] == 4.0
+
+
+def test_watermark_drops_records_older_than_two_days(spark, scratch):
+    import datetime as dt
+
+    from flightdeck import schema as S
+    from flightdeck.streaming import flights as st
+
+    def record(sched):
+        return ("AAA 1", "ALFA", sched, sched, "Realizado", "NA", "SBAA", "Brasil", "SCBB", "Chile", "1", "2",
+                dt.datetime(2017, 1, 1))
+
+    # Made-up arrivals: the second delivery moves the watermark to Jan 8; the
+    # third brings a record for Jan 9 (within the watermark) and the fourth a
+    # stale record for Jan 2, which is dropped.
+    landing = os.path.join(scratch, "landing")
+    batches = [
+        ["2017-01-01T10:00:00Z", "2017-01-02T10:00:00Z"],
+        ["2017-01-10T10:00:00Z"],
+        ["2017-01-09T10:00:00Z"],
+        ["2017-01-02T11:00:00Z"],
+    ]
+    for i, scheds in enumerate(batches):
+        spark.createDataFrame([record(s) for s in scheds], S.RAW_FLIGHT_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(landing, f"part{i}")
+        )
+    out, ckpt = st.stream_locations(scratch, "wm")
+    records = spark.readStream.schema(S.RAW_FLIGHT_SCHEMA).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", True
+    ).parquet(landing)
+    st.stream_watermarked_daily_counts(records, out, ckpt)
+    got = {r["day"]: r["flights"] for r in st.watermarked_daily_counts_result(spark, out).collect()}
+    assert got == {dt.date(2017, 1, 1): 1, dt.date(2017, 1, 2): 1, dt.date(2017, 1, 9): 1, dt.date(2017, 1, 10): 1}
