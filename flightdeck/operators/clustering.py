@@ -47,6 +47,15 @@ def weighted_kmeans(
     spark = points.sparkSession
     pts = points.select("lat", "lon", F.col("w").cast("double").alias("w")).cache()
     try:
+        if pts.isEmpty():
+            return pts.select(
+                "lat",
+                "lon",
+                "w",
+                F.lit(None).cast("int").alias("cluster"),
+                F.lit(None).cast("double").alias("center_lat"),
+                F.lit(None).cast("double").alias("center_lon"),
+            )
         features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
         model = KMeans(k=k, seed=seed, weightCol="w", maxIter=50, tol=0.0).fit(features)
         centres = [(i, float(v[0]), float(v[1])) for i, v in enumerate(model.clusterCenters())]
@@ -54,15 +63,15 @@ def weighted_kmeans(
         for _ in range(max_refinements):
             new_centres = _centres(assigned)
             reassigned = _assign(pts, new_centres, spark).cache()
-            changed = (
+            stable = (
                 reassigned.alias("n")
                 .join(assigned.alias("o"), ["lat", "lon", "w"])
                 .where(F.col("n.cluster") != F.col("o.cluster"))
-                .limit(1)
-                .count()
+                .isEmpty()
             )
+            assigned.unpersist()
             assigned, centres = reassigned, new_centres
-            if changed == 0:
+            if stable:
                 break
         final = spark.createDataFrame(_centres(assigned), "cluster int, center_lat double, center_lon double")
         return assigned.join(F.broadcast(final), "cluster").select(

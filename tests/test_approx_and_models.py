@@ -176,3 +176,12 @@ def test_watermark_drops_records_older_than_two_days(spark, scratch):
     st.stream_watermarked_daily_counts(records, out, ckpt)
     got = {r["day"]: r["flights"] for r in st.watermarked_daily_counts_result(spark, out).collect()}
     assert got == {dt.date(2017, 1, 1): 1, dt.date(2017, 1, 2): 1, dt.date(2017, 1, 9): 1, dt.date(2017, 1, 10): 1}
+
+
+def test_hotspots_of_no_points_is_empty(spark):
+    from flightdeck.operators.clustering import weighted_kmeans
+
+    empty = spark.createDataFrame([], "lat double, lon double, w long")
+    out = weighted_kmeans(empty, k=8)
+    assert out.count() == 0
+    assert out.columns == ["lat", "lon", "w", "cluster", "center_lat", "center_lon"]
