@@ -499,7 +499,10 @@ def late_streaks_by_flight(raw: DataFrame, marker: str = S.CANCELLED) -> DataFra
     from flightdeck.operators.sequences import longest_runs
     from flightdeck.operators.versions import latest_version
 
-    current = latest_version(raw)
+    # Only the columns the streaks need go through the (sort-based) version
+    # aggregate, which keeps its rows narrow.
+    needed = raw.select("flight_no", "scheduled_dep", "actual_dep", "status", "received_at")
+    current = latest_version(needed)
     departures = current.where(F.col("status").isNotNull() & ~P.cancelled(marker))
     sched = parse_time("scheduled_dep")
     runs = longest_runs(
