@@ -12,8 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightdeck.operators import approx, versions
 from flightdeck.plans import filters, pipeline, quality, reports
 from flightdeck.sources import feeds
+from flightdeck.streaming import feeds as sf
+from flightdeck.streaming import flights as st
 from flightdeck.sources import tables as stored
 from flightdeck.sources.tables import read_flights, read_table, register_views
 from flightdeck.workspace import work_dir
@@ -215,24 +218,18 @@ def approx_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.operators.approx import bernoulli_sample
-
-    return bernoulli_sample(read_flights(spark, tables_dir), fraction=0.01, seed=42)
+    return approx.bernoulli_sample(read_flights(spark, tables_dir), fraction=0.01, seed=42)
 
 
 # Versions and data quality ----------------------------------------------------
 
 
 def dedup_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.operators.versions import dedup_exact_rows as dedup
-
-    return dedup(read_flights(spark, tables_dir))
+    return versions.dedup_exact_rows(read_flights(spark, tables_dir))
 
 
 def latest_flight_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.operators.versions import latest_version
-
-    return latest_version(read_flights(spark, tables_dir))
+    return versions.latest_version(read_flights(spark, tables_dir))
 
 
 def late_published_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,68 +328,50 @@ def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    from flightdeck.streaming.flights import stream_locations
-
-    return stream_locations(pipeline.new_run_dir(work_dir(spark, "streams")), name)
+    return st.stream_locations(pipeline.new_run_dir(work_dir(spark, "streams")), name)
 
 
 def _flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.streaming.flights import read_flight_stream
-
-    return read_flight_stream(spark, tables_dir, glob="flight_legs.parquet")
+    return st.read_flight_stream(spark, tables_dir, glob="flight_legs.parquet")
 
 
 def stream_flights_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.streaming import flights as st
-
     out, ckpt = _stream_dirs(spark, "flights_by_month")
     st.stream_flights_by_month(_flight_stream(spark, tables_dir), out, ckpt)
     return st.flights_by_month_result(spark, out)
 
 
 def stream_carrier_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.streaming import flights as st
-
     out, ckpt = _stream_dirs(spark, "carrier_punctuality")
     st.stream_carrier_punctuality(_flight_stream(spark, tables_dir), out, ckpt)
     return st.carrier_punctuality_result(spark, out)
 
 
 def stream_daily_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.streaming import flights as st
-
     out, ckpt = _stream_dirs(spark, "daily_departures")
     st.stream_daily_departures(_flight_stream(spark, tables_dir), out, ckpt)
     return st.daily_departures_result(spark, out)
 
 
 def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.streaming import flights as st
-
     out, ckpt = _stream_dirs(spark, "watermarked_daily_counts")
     st.stream_watermarked_daily_counts(_flight_stream(spark, tables_dir), out, ckpt)
     return st.watermarked_daily_counts_result(spark, out)
 
 
 def stream_dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.streaming import flights as st
-
     out, ckpt = _stream_dirs(spark, "dedup_records")
     st.stream_dedup_records(_flight_stream(spark, tables_dir), out, ckpt)
     return st.dedup_records_result(spark, out)
 
 
 def upsert_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.streaming import flights as st
-
     out, ckpt = _stream_dirs(spark, "flight_state")
     st.stream_upsert_flight_state(_flight_stream(spark, tables_dir), out, ckpt)
     return st.flight_state_result(spark, out)
 
 
 def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from flightdeck.streaming import feeds as sf
-
     out, ckpt = _stream_dirs(spark, "feed_ingest")
     deliveries = sf.read_delivery_stream(spark, tables_dir, glob="feed_files.parquet")
     sf.incremental_feed_ingest(deliveries, read_table(spark, tables_dir, "feed_lines"), out, ckpt)

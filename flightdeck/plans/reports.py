@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from flightdeck import schema as S
 from flightdeck.functions import predicates as P
-from flightdeck.functions.text import month_label, percent, ratio, reason_prefix, term, year_of
+from flightdeck.functions.parsing import parse_time
+from flightdeck.functions.text import minutes_between, month_label, percent, ratio, reason_prefix, term, year_of
 from flightdeck.operators.aggregates import (
     month_by_year,
     punctuality_aggs,
@@ -29,6 +30,12 @@ from flightdeck.operators.aggregates import (
     unpivot_years,
     with_total,
 )
+from flightdeck.operators.approx import approx_percentiles, distinct_count, heavy_hitters
+from flightdeck.operators.clustering import weighted_kmeans
+from flightdeck.operators.modeling import cancellation_forecast as forecast_from_monthly
+from flightdeck.operators.modeling import monthly_cancellations, score_late_departures
+from flightdeck.operators.sequences import longest_runs, rolling_day_counts
+from flightdeck.operators.versions import latest_version
 
 
 def _flag(cond):
@@ -127,8 +134,6 @@ def weekday_service_level(
 
 def delay_minutes_by_carrier(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
     """Count, mean and maximum delay in minutes of each airline's late departures."""
-    from flightdeck.functions.text import minutes_between
-
     delay = minutes_between("scheduled_dep", "actual_dep")
     return (
         flights.where(P.not_cancelled(marker) & P.late())
@@ -263,8 +268,6 @@ def late_departures_with_baseline(
 
     Works on raw records and returns them unchanged plus ``baseline``.
     """
-    from flightdeck.functions.parsing import parse_time
-
     sched = parse_time("scheduled_dep")
     rows = raw.where(
         P.foreign_dest(home)
@@ -468,8 +471,6 @@ def rolling_cancellation_rate(flights: DataFrame, days: int = 7, marker: str = S
     Flights are first counted per (airline, day); the rolling window then runs
     over those daily counts, so its partitions hold days, not flights.
     """
-    from flightdeck.operators.sequences import rolling_day_counts
-
     daily = (
         flights.where(F.col("carrier").isNotNull() & F.col("scheduled_dep").isNotNull())
         .groupBy("carrier", F.to_date("scheduled_dep").alias("day"))
@@ -495,10 +496,6 @@ def late_streaks_by_flight(raw: DataFrame, marker: str = S.CANCELLED) -> DataFra
     published one.  Cancelled records and records without a status are skipped;
     any other departure that was not late breaks a run.
     """
-    from flightdeck.functions.parsing import parse_time
-    from flightdeck.operators.sequences import longest_runs
-    from flightdeck.operators.versions import latest_version
-
     # Only the columns the streaks need go through the (sort-based) version
     # aggregate, which keeps its rows narrow.
     needed = raw.select("flight_no", "scheduled_dep", "actual_dep", "status", "received_at")
@@ -525,9 +522,6 @@ def late_streaks_by_flight(raw: DataFrame, marker: str = S.CANCELLED) -> DataFra
 
 def approx_delay_percentiles_by_carrier(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile delay minutes of late departures per airline."""
-    from flightdeck.functions.text import minutes_between
-    from flightdeck.operators.approx import approx_percentiles
-
     late_rows = flights.where(P.not_cancelled(marker) & P.late())
     return approx_percentiles(
         late_rows, "carrier", minutes_between("scheduled_dep", "actual_dep"), count_name="late_flights"
@@ -536,8 +530,6 @@ def approx_delay_percentiles_by_carrier(flights: DataFrame, marker: str = S.CANC
 
 def approx_distinct_routes_by_carrier(flights: DataFrame) -> DataFrame:
     """Distinct origin-destination airport pairs per airline (counted exactly; see ``distinct_count``)."""
-    from flightdeck.operators.approx import distinct_count
-
     rows = flights.where(F.col("origin_airport").isNotNull() & F.col("dest_airport").isNotNull())
     return distinct_count(
         rows, "carrier", ["origin_airport", "dest_airport"], count_name="flights", distinct_name="routes"
@@ -548,8 +540,6 @@ def approx_top_destinations(
     flights: DataFrame, share: float = 0.01, home: str = S.HOME_COUNTRY, unknown: str = S.UNKNOWN_CARRIER
 ) -> DataFrame:
     """Destination terms holding at least ``share`` of foreign-bound departures."""
-    from flightdeck.operators.approx import heavy_hitters
-
     return heavy_hitters(_foreign_known(flights, home, unknown), term("dest_country"), share, name="term")
 
 
@@ -560,8 +550,6 @@ def destination_hotspots(
     flights: DataFrame, k: int = 8, home: str = S.HOME_COUNTRY, unknown: str = S.UNKNOWN_CARRIER
 ) -> DataFrame:
     """Group distinct destination points into ``k`` hot spots with flight-weighted centres."""
-    from flightdeck.operators.clustering import weighted_kmeans
-
     points = valid_points(flights, home, unknown).groupBy(
         F.col("dest_lat").alias("lat"), F.col("dest_lon").alias("lon")
     ).agg(F.count(F.lit(1)).alias("w"))
@@ -578,8 +566,6 @@ def destination_hotspots(
 
 def late_departure_model(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
     """Train a late-departure model from airline, route, month and hour and score every departure."""
-    from flightdeck.operators.modeling import score_late_departures
-
     return score_late_departures(flights, marker)
 
 
@@ -587,8 +573,5 @@ def cancellation_forecast(
     flights: DataFrame, history_months: int = 12, home: str = S.HOME_COUNTRY, marker: str = S.CANCELLED
 ) -> DataFrame:
     """Next month's cancelled outbound flights per airline, from a linear trend of recent months."""
-    from flightdeck.operators.modeling import cancellation_forecast as forecast
-    from flightdeck.operators.modeling import monthly_cancellations
-
     monthly = monthly_cancellations(flights, P.is_cancelled_flag(marker), P.outbound(home))
-    return forecast(monthly, history_months)
+    return forecast_from_monthly(monthly, history_months)

@@ -1,4 +1,4 @@
-"""Plain-Python statements of order-dependent reports, used as test references."""
+"""Plain-Python statements of order-dependent reports, used as expected results in tests."""
 
 from __future__ import annotations
 

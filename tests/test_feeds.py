@@ -11,7 +11,7 @@ from flightdeck.sources import feeds
 STANDARD_HEADER = list(S.HEADER_TO_COLUMN)
 
 
-def reference_split(line, d):
+def plain_split(line, d):
     """Split one line by the field rules; None when malformed."""
     if line.endswith("\r"):
         line = line[:-1]
@@ -49,7 +49,7 @@ def reference_split(line, d):
                 return out
 
 
-def reference_ingest(files, lines):
+def plain_ingest(files, lines):
     """Records and rejected lines of delivered files, line by line in Python."""
     info = {f["file_id"]: f for f in files}
     positions, records, rejected = {}, [], []
@@ -57,12 +57,12 @@ def reference_ingest(files, lines):
         f = info[ln["file_id"]]
         text = ln["line"][:-1] if ln["line"].endswith("\r") else ln["line"]
         if f["has_header"] and ln["line_no"] == 1:
-            hdr = reference_split(ln["line"], f["delimiter"]) or []
+            hdr = plain_split(ln["line"], f["delimiter"]) or []
             positions[f["file_id"]] = [hdr.index(h) if h in hdr else -1 for h in STANDARD_HEADER]
             continue
         if text == "":
             continue
-        fields = reference_split(ln["line"], f["delimiter"])
+        fields = plain_split(ln["line"], f["delimiter"])
         if fields is None or len(fields) != 12:
             rejected.append((ln["file_id"], ln["line_no"], ln["line"]))
             continue
@@ -114,9 +114,9 @@ def _records(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_made_up_feed_matches_reference(spark):
+def test_made_up_feed_matches_plain_python(spark):
     files, lines = _made_up_feed(spark)
-    exp_records, exp_rejected = reference_ingest([r.asDict() for r in files.collect()], [r.asDict() for r in lines.collect()])
+    exp_records, exp_rejected = plain_ingest([r.asDict() for r in files.collect()], [r.asDict() for r in lines.collect()])
     assert _records(feeds.ingest_feed_files(files, lines)) == exp_records
     assert sorted(tuple(r) for r in feeds.quarantine_malformed_lines(files, lines).collect()) == exp_rejected
     recs = {(r[0], r[1]): r for r in exp_records}
@@ -155,11 +155,11 @@ def test_headerless_tab_files_read_header_as_data(spark):
     assert got[3]["_c2"] == "TAB\tDENTRO"
 
 
-def test_delivered_tables_match_reference(spark, data_root):
+def test_delivered_tables_match_plain_python(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     files = spark.read.parquet(os.path.join(tables, "feed_files.parquet"))
     lines = spark.read.parquet(os.path.join(tables, "feed_lines.parquet"))
-    exp_records, exp_rejected = reference_ingest([r.asDict() for r in files.collect()], [r.asDict() for r in lines.collect()])
+    exp_records, exp_rejected = plain_ingest([r.asDict() for r in files.collect()], [r.asDict() for r in lines.collect()])
     assert _records(feeds.ingest_feed_files(files, lines)) == exp_records
     assert sorted(tuple(r) for r in feeds.quarantine_malformed_lines(files, lines).collect()) == exp_rejected
 
@@ -169,5 +169,5 @@ def test_odd_delivered_tables(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     files = spark.read.parquet(os.path.join(tables, "feed_files.parquet"))
     lines = spark.read.parquet(os.path.join(tables, "feed_lines.parquet"))
-    exp_records, exp_rejected = reference_ingest([r.asDict() for r in files.collect()], [r.asDict() for r in lines.collect()])
+    exp_records, exp_rejected = plain_ingest([r.asDict() for r in files.collect()], [r.asDict() for r in lines.collect()])
     assert _records(feeds.ingest_feed_files(files, lines)) == exp_records

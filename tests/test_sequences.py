@@ -1,4 +1,4 @@
-"""Order-dependent reports against plain-Python references."""
+"""Order-dependent reports against plain-Python statements of them."""
 
 import datetime as dt
 import os
@@ -51,7 +51,7 @@ def test_late_streaks_on_tables(spark, data_root):
     assert got == brute.late_streaks(_as_dicts(raw))
 
 
-def test_latest_version_against_reference(spark, data_root):
+def test_latest_version_against_plain_python(spark, data_root):
     for folder in ("sf0.01", "odd"):
         raw = spark.read.parquet(os.path.join(data_root, folder, "flight_legs.parquet"))
         got = sorted((tuple(r) for r in latest_version(raw).collect()), key=repr)
