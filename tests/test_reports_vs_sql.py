@@ -6,6 +6,7 @@ import pytest
 
 from flightdeck.plans import jobs
 from flightdeck.plans import reports_sql as Q
+from flightdeck.sources import feeds_sql as FQ
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -65,6 +66,14 @@ CASES = {
     "normalize_flights": (jobs.normalize_flights, Q.NORMALIZE_FLIGHTS_SQL),
 }
 
+FEED_CASES = {
+    "ingest_feed_files": (jobs.ingest_feed_files, FQ.INGEST_FEED_FILES_SQL),
+    "quarantine_malformed_lines": (jobs.quarantine_malformed_lines, FQ.QUARANTINE_MALFORMED_LINES_SQL),
+    "ingest_headerless_tsv": (jobs.ingest_headerless_tsv, FQ.INGEST_HEADERLESS_TSV_SQL),
+    "feed_file_reconciliation": (jobs.feed_file_reconciliation, FQ.FEED_FILE_RECONCILIATION_SQL),
+    "duplicate_deliveries": (jobs.duplicate_deliveries, FQ.DUPLICATE_DELIVERIES_SQL),
+}
+
 # latest_flight_version may keep any of several records tied on received_at;
 # only the small odd-rows table has such ties, so it is compared on sf0.01.
 SF_ONLY = {"latest_flight_version": (jobs.latest_flight_version, Q.LATEST_FLIGHT_VERSION_SQL)}
@@ -93,3 +102,10 @@ def test_matches_sql_odd_rows(spark, data_root, name):
 def test_matches_sql_without_ties(spark, data_root, name):
     job, sql = SF_ONLY[name]
     _check(spark, os.path.join(data_root, "sf0.01"), job, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("name", sorted(FEED_CASES))
+def test_feeds_match_sql(spark, data_root, name, folder):
+    job, sql = FEED_CASES[name]
+    _check(spark, os.path.join(data_root, folder), job, sql)
