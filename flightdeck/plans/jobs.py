@@ -391,3 +391,18 @@ def late_departure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cancellation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cancellation_forecast(_typed(spark, tables_dir))
+
+
+# Further analyses ---------------------------------------------------------------
+
+
+def route_delay_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.route_delay_minutes(_typed(spark, tables_dir))
+
+
+def carrier_reason_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.carrier_reason_matrix(_typed(spark, tables_dir))
+
+
+def publication_lag_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.publication_lag_by_carrier(_typed(spark, tables_dir))

@@ -575,3 +575,66 @@ def cancellation_forecast(
     """Next month's cancelled outbound flights per airline, from a linear trend of recent months."""
     monthly = monthly_cancellations(flights, P.is_cancelled_flag(marker), P.outbound(home))
     return forecast_from_monthly(monthly, history_months)
+
+
+# ---------------------------------------------------------- further analyses
+
+
+def route_delay_minutes(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
+    """Count, mean and maximum delay in minutes of late departures per origin-destination pair."""
+    delay = minutes_between("scheduled_dep", "actual_dep")
+    return (
+        flights.where(P.not_cancelled(marker) & P.late())
+        .groupBy("origin_airport", "dest_airport")
+        .agg(
+            F.count(F.lit(1)).alias("late_flights"),
+            F.avg(delay).alias("avg_delay_min"),
+            F.max(delay).alias("max_delay_min"),
+        )
+    )
+
+
+def carrier_reason_matrix(
+    flights: DataFrame,
+    width: int = S.REASON_WIDTH,
+    home: str = S.HOME_COUNTRY,
+    unknown: str = S.UNKNOWN_CARRIER,
+    marker: str = S.CANCELLED,
+    missing: str = S.NO_REASON,
+) -> DataFrame:
+    """Late foreign-bound departures per airline and truncated reason, with the reason's share of the airline."""
+    rows = _reporting_departures(flights, home, unknown, marker).where(P.has_reason(missing) & P.late())
+    cells = rows.groupBy("carrier", reason_prefix("reason", width).alias("reason_prefix")).agg(
+        F.count(F.lit(1)).alias("flights")
+    )
+    per_carrier = cells.groupBy("carrier").agg(F.sum("flights").alias("_carrier_flights"))
+    return cells.join(per_carrier, "carrier").select(
+        "carrier", "reason_prefix", "flights", ratio("flights", "_carrier_flights").alias("share")
+    )
+
+
+def publication_lag_by_carrier(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long after departure each airline's records are published, per scheduled month.
+
+    ``records`` counts records with a readable scheduled time; ``median_lag_hours``
+    and ``p90_lag_hours`` are approximate percentiles (rank error at most
+    ``1 / accuracy`` of the group) of the hours from scheduled departure to
+    publication; ``late_published`` counts records published more than seven
+    days after departure.
+    """
+    lag = minutes_between("scheduled_dep", "received_at") / F.lit(60.0)
+    rows = flights.where(F.col("scheduled_dep").isNotNull())
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    agg = rows.groupBy("carrier", F.trunc(F.to_date("scheduled_dep"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("records"),
+        q.alias("_q"),
+        F.count_if(lag > F.lit(24.0 * 7)).alias("late_published"),
+    )
+    return agg.select(
+        "carrier",
+        "month",
+        "records",
+        F.col("_q")[0].alias("median_lag_hours"),
+        F.col("_q")[1].alias("p90_lag_hours"),
+        "late_published",
+    )

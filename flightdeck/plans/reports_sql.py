@@ -365,3 +365,18 @@ SELECT flight_no, carrier, sched AS scheduled_dep, actual AS actual_dep, status,
        origin_country, dest_airport, dest_country, lat AS dest_lat, lon AS dest_lon, received_at
 FROM t
 """
+
+ROUTE_DELAY_MINUTES_SQL = f"""{TYPED_FLIGHTS}
+SELECT origin_airport, dest_airport, count(*) AS late_flights,
+       avg(date_diff('microsecond', sched, actual) / 60000000.0) AS avg_delay_min,
+       max(date_diff('microsecond', sched, actual) / 60000000.0) AS max_delay_min
+FROM t WHERE is_not_cancelled AND is_late GROUP BY origin_airport, dest_airport
+"""
+
+CARRIER_REASON_MATRIX_SQL = f"""{TYPED_FLIGHTS}
+, c AS (
+  SELECT carrier, left(reason, 40) AS reason_prefix, count(*) AS flights
+  FROM t WHERE {_REPORTING} AND has_reason AND is_late GROUP BY ALL
+)
+SELECT carrier, reason_prefix, flights, flights::DOUBLE / sum(flights) OVER (PARTITION BY carrier) AS share FROM c
+"""

@@ -185,3 +185,26 @@ def test_hotspots_of_no_points_is_empty(spark):
     out = weighted_kmeans(empty, k=8)
     assert out.count() == 0
     assert out.columns == ["lat", "lon", "w", "cluster", "center_lat", "center_lon"]
+
+
+def test_publication_lag_percentiles_within_rank_error(spark, tables):
+    typed = normalize_flights(read_flights(spark, tables))
+    got = {(r["carrier"], r["month"]): r for r in reports.publication_lag_by_carrier(typed).collect()}
+    lags = typed.where(F.col("scheduled_dep").isNotNull()).select(
+        "carrier",
+        F.trunc(F.to_date("scheduled_dep"), "month").alias("month"),
+        (F.timestamp_diff("MICROSECOND", "scheduled_dep", "received_at") / 3.6e9).alias("lag"),
+    ).toPandas()
+    assert sum(r["records"] for r in got.values()) == len(lags)
+    for (carrier, month), grp in lags.groupby(["carrier", "month"], dropna=False):
+        key = (None if isinstance(carrier, float) else carrier, month)
+        row = got[key]
+        vals = sorted(grp["lag"])
+        n = len(vals)
+        assert row["records"] == n
+        assert row["late_published"] == sum(v > 168 for v in vals)
+        for q, name in ((0.5, "median_lag_hours"), (0.9, "p90_lag_hours")):
+            v = row[name]
+            lo = sum(x < v - 1e-9 for x in vals)
+            hi = sum(x <= v + 1e-9 for x in vals)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

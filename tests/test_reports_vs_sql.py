@@ -64,6 +64,8 @@ CASES = {
     "approx_top_destinations": (jobs.approx_top_destinations, Q.APPROX_TOP_DESTINATIONS_SQL),
     "approx_distinct_routes_by_carrier": (jobs.approx_distinct_routes_by_carrier, Q.APPROX_DISTINCT_ROUTES_BY_CARRIER_SQL),
     "normalize_flights": (jobs.normalize_flights, Q.NORMALIZE_FLIGHTS_SQL),
+    "route_delay_minutes": (jobs.route_delay_minutes, Q.ROUTE_DELAY_MINUTES_SQL),
+    "carrier_reason_matrix": (jobs.carrier_reason_matrix, Q.CARRIER_REASON_MATRIX_SQL),
 }
 
 FEED_CASES = {
