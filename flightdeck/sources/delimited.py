@@ -67,13 +67,14 @@ def flights_from_csv(df: DataFrame) -> DataFrame:
 
 
 def write_locale_csv(df: DataFrame, path: str, sep: str = ";", single_file: bool = False) -> None:
-    """Write a report as delimited text with a header and decimal commas, replacing earlier output.
+    """Write a report as delimited text with a header and decimal commas into a new folder ``path``.
 
     Fractional columns are written in plain decimal notation with ``,`` as the
     decimal mark; integers as plain digits.  Text is written as it is: padding
     kept, and a value holding the separator or a double quote is quoted with
     inner quotes doubled.  ``single_file`` gathers the output into one part
-    file and is meant for bounded reports such as a top ten.
+    file and is meant for bounded reports such as a top ten.  Existing output
+    is never removed: writing to a folder that already exists fails.
     """
 
     def formatted(field: T.StructField):
@@ -86,8 +87,7 @@ def write_locale_csv(df: DataFrame, path: str, sep: str = ";", single_file: bool
     if single_file:
         out = out.coalesce(1)
     (
-        out.write.mode("overwrite")
-        .option("header", True)
+        out.write.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
