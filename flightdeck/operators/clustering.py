@@ -57,7 +57,7 @@ def weighted_kmeans(
                 F.lit(None).cast("double").alias("center_lon"),
             )
         features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
-        model = KMeans(k=k, seed=seed, weightCol="w", maxIter=50, tol=0.0).fit(features)
+        model = KMeans(k=k, seed=seed, weightCol="w", maxIter=30, tol=1e-6).fit(features)
         centres = [(i, float(v[0]), float(v[1])) for i, v in enumerate(model.clusterCenters())]
         assigned = _assign(pts, centres, spark)
         for _ in range(max_refinements):
