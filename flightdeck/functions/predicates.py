@@ -68,7 +68,7 @@ def in_year(year: int = S.BASELINE_YEAR, ts: Column | str = "scheduled_dep") ->
     """Scheduled in one calendar year, written as a half-open timestamp range."""
     lo = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
     hi = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
-    t = _col(ts)
+    t = _col(ts).try_cast("timestamp_ntz")
     return (t >= lo) & (t < hi)
 
 

@@ -34,17 +34,27 @@ def reason_prefix(c: Column | str = "reason", width: int = S.REASON_WIDTH) -> Co
     return F.left(_col(c), F.lit(width))
 
 
+def clock_time(c: Column | str) -> Column:
+    """A departure time as ``timestamp_ntz``.
+
+    Unchanged for a typed column (the cast is removed by the optimizer, so
+    filters still reach the scan); for times kept as text it reads the text,
+    with ``NA`` and other unreadable text giving NULL.
+    """
+    return _col(c).try_cast("timestamp_ntz")
+
+
 def year_of(ts: Column | str = "scheduled_dep") -> Column:
-    return F.year(_col(ts))
+    return F.year(clock_time(ts))
 
 
 def month_of(ts: Column | str = "scheduled_dep") -> Column:
-    return F.month(_col(ts))
+    return F.month(clock_time(ts))
 
 
 def month_label(ts: Column | str = "scheduled_dep") -> Column:
     """Month as two-digit text, ``01`` to ``12``; NULL for a NULL time."""
-    return F.date_format(_col(ts), "MM")
+    return F.date_format(clock_time(ts), "MM")
 
 
 def percent(n: Column | str, d: Column | str) -> Column:
@@ -63,7 +73,7 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     The difference is taken on ``timestamp_ntz`` values directly, so the session
     time zone (and its daylight-saving gaps) plays no part.
     """
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    return F.timestamp_diff("MICROSECOND", clock_time(start), clock_time(end)) / F.lit(60_000_000.0)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import predicates as P
-from flightdeck.functions.text import ratio, year_of
+from flightdeck.functions.text import month_label, ratio, year_of
 
 
 def count_by(df: DataFrame, *keys: Column | str, name: str = "flights") -> DataFrame:
@@ -67,7 +67,7 @@ def month_by_year(df: DataFrame, ts: str = "scheduled_dep", years: Iterable[int]
     """
     year = year_of(ts)
     aggs = [F.count_if(F.coalesce(year == F.lit(y), F.lit(False))).alias(f"y{y}") for y in years]
-    return df.groupBy(F.date_format(F.col(ts), "MM").alias("month")).agg(*aggs)
+    return df.groupBy(month_label(ts).alias("month")).agg(*aggs)
 
 
 def with_total(df: DataFrame, total_df: DataFrame) -> DataFrame:

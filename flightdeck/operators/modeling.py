@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.functions.text import clock_time
+
 LATE_FEATURES = ("carrier", "route", "month", "hour")
 
 
@@ -36,17 +38,17 @@ def late_departure_features(flights: DataFrame, marker: str = "Cancelado") -> Da
     """Non-cancelled departures with both times readable, their features and late label."""
     rows = flights.where(
         (F.col("status") != F.lit(marker))
-        & F.col("scheduled_dep").isNotNull()
-        & F.col("actual_dep").isNotNull()
+        & clock_time("scheduled_dep").isNotNull()
+        & clock_time("actual_dep").isNotNull()
     )
     return rows.select(
         "flight_no",
         "scheduled_dep",
         F.coalesce("carrier", F.lit("(unknown)")).alias("carrier"),
         F.concat_ws("-", F.coalesce("origin_airport", F.lit("?")), F.coalesce("dest_airport", F.lit("?"))).alias("route"),
-        F.date_format("scheduled_dep", "MM").alias("month"),
-        F.date_format("scheduled_dep", "HH").alias("hour"),
-        (F.col("actual_dep") > F.col("scheduled_dep")).cast("double").alias("label"),
+        F.date_format(clock_time("scheduled_dep"), "MM").alias("month"),
+        F.date_format(clock_time("scheduled_dep"), "HH").alias("hour"),
+        (clock_time("actual_dep") > clock_time("scheduled_dep")).cast("double").alias("label"),
     )
 
 
@@ -109,7 +111,7 @@ def cancellation_forecast(monthly: DataFrame, history_months: int = 12) -> DataF
 
 def monthly_cancellations(flights: DataFrame, cancelled_flag, where) -> DataFrame:
     """``(carrier, month_start, cancelled)`` counts of the rows meeting ``where``."""
-    rows = flights.where(where & F.col("scheduled_dep").isNotNull() & F.col("carrier").isNotNull())
-    return rows.groupBy("carrier", F.trunc(F.to_date("scheduled_dep"), "month").alias("month_start")).agg(
+    rows = flights.where(where & clock_time("scheduled_dep").isNotNull() & F.col("carrier").isNotNull())
+    return rows.groupBy("carrier", F.trunc(F.to_date(clock_time("scheduled_dep")), "month").alias("month_start")).agg(
         F.count_if(cancelled_flag).alias("cancelled")
     )

@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 from flightdeck import schema as S
 from flightdeck.functions import predicates as P
 from flightdeck.functions.parsing import parse_time
-from flightdeck.functions.text import minutes_between, month_label, percent, ratio, reason_prefix, term, year_of
+from flightdeck.functions.text import (
+    clock_time,
+    minutes_between,
+    month_label,
+    month_of,
+    percent,
+    ratio,
+    reason_prefix,
+    term,
+    year_of,
+)
 from flightdeck.operators.aggregates import (
     month_by_year,
     punctuality_aggs,
@@ -92,8 +102,8 @@ def carrier_monthly_service_level(
         _reporting_departures(flights, home, unknown, marker)
         .groupBy(
             "carrier",
-            F.year("scheduled_dep").alias("year"),
-            F.month("scheduled_dep").alias("month"),
+            year_of("scheduled_dep").alias("year"),
+            month_of("scheduled_dep").alias("month"),
         )
         .agg(*punctuality_aggs())
     )
@@ -128,7 +138,7 @@ def weekday_service_level(
     marker: str = S.CANCELLED,
 ) -> DataFrame:
     """Punctuality by ISO day of week of the scheduled time (1 Monday .. 7 Sunday)."""
-    weekday = (F.weekday("scheduled_dep") + F.lit(1)).alias("weekday")
+    weekday = (F.weekday(clock_time("scheduled_dep")) + F.lit(1)).alias("weekday")
     return _reporting_departures(flights, home, unknown, marker).groupBy(weekday).agg(*punctuality_aggs())
 
 
@@ -148,7 +158,7 @@ def delay_minutes_by_carrier(flights: DataFrame, marker: str = S.CANCELLED) -> D
 
 def hourly_departure_profile(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
     """Departures, cancellations and late departures by scheduled hour of day."""
-    return flights.groupBy(F.hour("scheduled_dep").alias("hour")).agg(
+    return flights.groupBy(F.hour(clock_time("scheduled_dep")).alias("hour")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(P.is_cancelled_flag(marker)).alias("cancelled"),
         F.count_if(_flag(P.not_cancelled(marker) & P.late())).alias("late"),
@@ -249,7 +259,7 @@ def reason_share_by_year(
     """
     rows = _reporting_departures(flights, home, unknown, marker).where(P.has_reason(missing) & P.late())
     grouped = rows.groupBy(
-        F.year("scheduled_dep").alias("year"), reason_prefix("reason", width).alias("reason_prefix")
+        year_of("scheduled_dep").alias("year"), reason_prefix("reason", width).alias("reason_prefix")
     ).agg(F.count(F.lit(1)).alias("flights"))
     year_totals = grouped.groupBy("year").agg(F.sum("flights").alias("_year_flights"))
     return grouped.join(F.broadcast(year_totals), "year").select(
@@ -299,7 +309,7 @@ def carrier_status_counts(flights: DataFrame) -> DataFrame:
 def departures_by_year_month(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
     """Departures and cancellations per scheduled year and month, all routes."""
     return flights.groupBy(
-        F.year("scheduled_dep").alias("year"), F.month("scheduled_dep").alias("month")
+        year_of("scheduled_dep").alias("year"), month_of("scheduled_dep").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(P.is_cancelled_flag(marker)).alias("cancelled"),
@@ -314,7 +324,7 @@ def outbound_cancellation_share_by_month(
     flights_n = F.count(F.lit(1))
     return (
         flights.where(P.outbound(home))
-        .groupBy(F.year("scheduled_dep").alias("year"), month_label("scheduled_dep").alias("month"))
+        .groupBy(year_of("scheduled_dep").alias("year"), month_label("scheduled_dep").alias("month"))
         .agg(
             flights_n.alias("flights"),
             cancelled.alias("cancelled"),
@@ -472,8 +482,8 @@ def rolling_cancellation_rate(flights: DataFrame, days: int = 7, marker: str = S
     over those daily counts, so its partitions hold days, not flights.
     """
     daily = (
-        flights.where(F.col("carrier").isNotNull() & F.col("scheduled_dep").isNotNull())
-        .groupBy("carrier", F.to_date("scheduled_dep").alias("day"))
+        flights.where(F.col("carrier").isNotNull() & clock_time("scheduled_dep").isNotNull())
+        .groupBy("carrier", F.to_date(clock_time("scheduled_dep")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.count_if(P.is_cancelled_flag(marker)).alias("cancelled"),
@@ -623,9 +633,9 @@ def publication_lag_by_carrier(flights: DataFrame, accuracy: int = 10_000) -> Da
     days after departure.
     """
     lag = minutes_between("scheduled_dep", "received_at") / F.lit(60.0)
-    rows = flights.where(F.col("scheduled_dep").isNotNull())
+    rows = flights.where(clock_time("scheduled_dep").isNotNull())
     q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
-    agg = rows.groupBy("carrier", F.trunc(F.to_date("scheduled_dep"), "month").alias("month")).agg(
+    agg = rows.groupBy("carrier", F.trunc(F.to_date(clock_time("scheduled_dep")), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("records"),
         q.alias("_q"),
         F.count_if(lag > F.lit(24.0 * 7)).alias("late_published"),

@@ -27,7 +27,7 @@ def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flight_legs")
 
 
-def normalize_flights(raw: DataFrame, time_format: str | None = None) -> DataFrame:
+def normalize_flights(raw: DataFrame, time_format: str | None = None, cast: bool = True) -> DataFrame:
     """Type raw flight records: parsed departure times and numeric coordinates.
 
     Times become ``timestamp_ntz`` holding the written clock time; unreadable
@@ -35,11 +35,19 @@ def normalize_flights(raw: DataFrame, time_format: str | None = None) -> DataFra
     numbers.  Every other column, markers included, is copied unchanged, and
     the column order is kept.  ``time_format`` switches time parsing to an
     explicit pattern for feeds that do not write ISO date-times.
+
+    ``cast=False`` keeps the departure times as written, so punctuality
+    compares them as text: an ``NA`` actual time sorts after every date and
+    counts as late, as a text-only reading of the feed would report.  Calendar
+    parts (year, month, day) are still read from the text where it is a
+    date-time.
     """
 
     def typed(name: str):
         c = F.col(name)
         if name in S.TIME_COLUMNS:
+            if not cast:
+                return c
             parsed = parse_time(c) if time_format is None else parse_time_with_format(c, time_format)
             return parsed.alias(name)
         if name in S.COORDINATE_COLUMNS:

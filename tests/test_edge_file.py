@@ -149,3 +149,12 @@ def test_locale_csv_round_trip_of_awkward_values(spark, scratch):
     back = read_locale_csv(spark, out)
     got = sorted((r["name"], float(r["x"].replace(",", "."))) for r in back.collect())
     assert got == sorted([("a;b", 1 / 3), ('say "hi"', 0.00001), ("  padded  ", 0.5), ("dot.ted", 1.0)])
+
+
+def test_text_comparison_mode(spark, scratch):
+    path = _write(os.path.join(scratch, "edge.csv"), EDGE_LINES)
+    text_times = normalize_flights(flights_from_csv(scan_csv(spark, path)), cast=False)
+    beta = [r for r in rows(reports.service_level(text_times)) if r[0] == "BETA"][0]
+    assert beta[3] == 3  # an NA actual time sorts after every date, so it counts as late
+    clima = [r for r in rows(reports.delay_reasons(text_times)) if r[0] == "CLIMA"][0]
+    assert (clima[1], clima[2]) == (3, 2)

@@ -171,3 +171,40 @@ def test_odd_delivered_tables(spark, data_root, folder):
     lines = spark.read.parquet(os.path.join(tables, "feed_lines.parquet"))
     exp_records, exp_rejected = plain_ingest([r.asDict() for r in files.collect()], [r.asDict() for r in lines.collect()])
     assert _records(feeds.ingest_feed_files(files, lines)) == exp_records
+
+
+def _random_line(rng, d):
+    """A made-up line: 10 to 14 fields, some quoted, some broken on purpose."""
+    alphabet = ["a", "B", "ç", " ", d, '"', ",", ";", "\t", "1", "-", "."]
+    fields = []
+    for _ in range(rng.randint(10, 14)):
+        text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+        kind = rng.random()
+        if kind < 0.35:
+            fields.append('"' + text.replace('"', '""') + '"')
+        elif kind < 0.40:
+            fields.append('"' + text)  # quote left open
+        elif kind < 0.45:
+            fields.append('"' + text.replace('"', '""') + '"x')  # text after the closing quote
+        else:
+            fields.append(text.replace(d, "").lstrip('"'))
+    line = d.join(fields)
+    return line + ("\r" if rng.random() < 0.2 else "")
+
+
+def test_random_lines_match_plain_python(spark):
+    import random
+
+    rng = random.Random(7)
+    files, lines = [], []
+    for file_id, d in enumerate([",", ";", "\t"] * 3, start=1):
+        files.append((file_id, f"f{file_id}.csv", "2020-01-01 00:00:00", d, False, None))
+        lines += [(file_id, n, _random_line(rng, d)) for n in range(1, 60)]
+    files_df = spark.createDataFrame(
+        files, "file_id bigint, file_name string, delivered_at string, delimiter string, has_header boolean, declared_rows int"
+    ).withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
+    lines_df = spark.createDataFrame(lines, "file_id bigint, line_no int, line string")
+    exp_records, exp_rejected = plain_ingest([r.asDict() for r in files_df.collect()], [r.asDict() for r in lines_df.collect()])
+    assert _records(feeds.ingest_feed_files(files_df, lines_df)) == exp_records
+    assert sorted(tuple(r) for r in feeds.quarantine_malformed_lines(files_df, lines_df).collect()) == exp_rejected
+    assert len(exp_records) > 20 and len(exp_rejected) > 20

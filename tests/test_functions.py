@@ -108,3 +108,15 @@ def test_time_zone_does_not_change_results(spark):
     typed = df.select(parse_time("s").alias("s"), parse_time("a").alias("a"))
     assert typed.select(minutes_between("s", "a")).first()[0] == 120.0
     assert typed.select(F.year("s")).first()[0] == 2016
+
+
+def test_explicit_time_format_for_day_first_feeds(spark):
+    from flightdeck import schema as S
+    from flightdeck.sources.tables import normalize_flights
+
+    row = ("AAA 1", "ALFA", "14/03/2016 09:05", "16/10/2016 00:30", "Realizado", "NA", "SBAA", "Brasil",
+           "SCBB", "Chile", "1.5", "2,5", dt.datetime(2016, 3, 14, 12))
+    typed = normalize_flights(spark.createDataFrame([row], S.RAW_FLIGHT_SCHEMA), time_format="dd/MM/yyyy HH:mm").first()
+    assert typed["scheduled_dep"] == dt.datetime(2016, 3, 14, 9, 5)
+    assert typed["actual_dep"] == dt.datetime(2016, 10, 16, 0, 30)  # inside a DST gap of the session zone
+    assert (typed["dest_lat"], typed["dest_lon"]) == (1.5, None)
