@@ -47,15 +47,18 @@ def split_fields(line: Column, delimiter: Column, delimiters: Sequence[str] = DE
 
     The delimiter is prepended so that every field, the first included, is
     matched together with the delimiter before it; a line is well formed when
-    the whole of it is a sequence of such pairs.  Empty fields become NULL and
-    quoted fields lose their quotes.
+    the whole of it is a sequence of such pairs, which one pattern pass both
+    checks and splits.  Empty fields become NULL and quoted fields lose their
+    quotes.
     """
     result = None
     for d in delimiters:
         e = _escape(d)
         prefixed = F.concat(F.lit(d), line)
-        valid = prefixed.rlike(rf"^(?:{e}{_field(e)})+$")
         raw = F.regexp_extract_all(prefixed, F.lit(rf"{e}({_field(e)})"), 1)
+        # The matches tile the whole line exactly when it is well formed: any
+        # text the pattern had to skip is missing from the re-joined fields.
+        valid = F.concat(F.lit(d), F.array_join(raw, d)) == prefixed
         parsed = F.when(valid, raw)
         result = (
             F.when(delimiter == F.lit(d), parsed)

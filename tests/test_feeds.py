@@ -91,6 +91,7 @@ def _made_up_feed(spark):
         (1, 6, ",".join(rec[:5] + ['"ABERTA'] + rec[6:])),
         (1, 7, ",".join(rec[:5] + ['"FECHADA"X'] + rec[6:])),
         (1, 8, "," + ",".join(rec[1:])),
+        (1, 9, ",".join(rec[:11]) + ',"-70.5"\r\r'),  # one carriage return is removed; the other is text after a quote
         (2, 1, ";".join(order)),
         (2, 2, ";".join(rec[::-1])),
         (2, 3, ";;;;;;;;;;;"),
@@ -137,7 +138,7 @@ def test_lines_are_accounted_for_once(spark):
 def test_reconciliation_and_duplicates(spark):
     files, lines = _made_up_feed(spark)
     rec = {r["file_id"]: r for r in feeds.feed_file_reconciliation(files, lines).collect()}
-    assert (rec[1]["data_lines"], rec[1]["accepted"], rec[1]["rejected"], rec[1]["verdict"]) == (7, 3, 3, "mismatch")
+    assert (rec[1]["data_lines"], rec[1]["accepted"], rec[1]["rejected"], rec[1]["verdict"]) == (8, 3, 4, "mismatch")
     assert rec[2]["verdict"] == "missing"
     assert (rec[3]["data_lines"], rec[3]["verdict"]) == (3, "match")
     dup = feeds.duplicate_deliveries(files, lines).collect()
