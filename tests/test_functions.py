@@ -40,7 +40,7 @@ def test_parse_time_keeps_written_clock(spark):
 
 def test_parse_coordinate(spark):
     rows = [("-23.4356", -23.4356), ("-234356", -234356.0), ("1,5", None), ("NA", None), ("1e5", None),
-            ("NaN", None), (" 1.5", None), ("+3", 3.0), (None, None)]
+            ("NaN", None), (" 1.5", None), ("1.5\n", None), ("+3", 3.0), (None, None)]
     df = spark.createDataFrame([(r[0],) for r in rows], "s string")
     assert [r[0] for r in df.select(parse_coordinate("s")).collect()] == [r[1] for r in rows]
 
