@@ -71,12 +71,13 @@ def month_by_year(df: DataFrame, ts: str = "scheduled_dep", years: Iterable[int]
 
 
 def with_total(df: DataFrame, total_df: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row.
+    """Attach the columns of a one-row aggregate to every row.
 
-    ``total_df`` is a global aggregate, so it has exactly one row whatever the
-    input size; broadcasting it is safe at any scale.
+    Each column becomes an uncorrelated scalar subquery: Spark computes the
+    global aggregate once and passes the value to every task, with no join.
+    When the aggregate reads the same data as ``df``, Spark reuses that shuffle.
     """
-    return df.crossJoin(F.broadcast(total_df))
+    return df.select("*", *[total_df.select(c).scalar().alias(c) for c in total_df.columns])
 
 
 def top_k(

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.operators.aggregates import with_total
+
 
 def approx_percentiles(
     df: DataFrame,
@@ -58,17 +60,13 @@ def heavy_hitters(df: DataFrame, item: Column, share: float = 0.01, name: str =
     """Items holding at least ``share`` of all rows, with their counts.
 
     The per-item count is a partial aggregate, so the shuffle carries one row
-    per item and mapper; the threshold is a one-row total attached by a
-    broadcast of that single row.  Counts are exact, which the approximate
+    per item and mapper; the threshold compares with the total, attached as a
+    scalar subquery.  Counts are exact, which the approximate
     contract (a count within a small share of the total) allows.
     """
     counts = df.groupBy(item.alias(name)).agg(F.count(F.lit(1)).alias("flights"))
     n = counts.agg(F.sum("flights").alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(n))
-        .where(F.col("flights") >= F.lit(share) * F.col("_n"))
-        .select(name, "flights")
-    )
+    return with_total(counts, n).where(F.col("flights") >= F.lit(share) * F.col("_n")).select(name, "flights")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

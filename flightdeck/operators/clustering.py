@@ -7,7 +7,8 @@ centres; a few exact Lloyd steps written as DataFrame aggregates then make
 the result self-consistent: every point sits in a cluster with a nearest
 centre, and every centre is the weighted mean of its points.
 
-Only the ``k`` centres (a fixed, small parameter) ever reach the driver.
+Only the ``k`` centres (a fixed, small parameter) ever reach the driver, and
+they go back to the tasks as literals of the assignment expression.
 """
 
 from __future__ import annotations
@@ -18,13 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _assign(points: DataFrame, centres: list[tuple[int, float, float]], spark: SparkSession) -> DataFrame:
-    """Nearest centre of each point by squared degree distance; ties to the lower cluster id."""
-    c = spark.createDataFrame(centres, "cluster int, c_lat double, c_lon double")
-    d2 = (F.col("lat") - F.col("c_lat")) ** 2 + (F.col("lon") - F.col("c_lon")) ** 2
-    pairs = points.crossJoin(F.broadcast(c)).withColumn("_d2", d2)
-    best = pairs.groupBy("lat", "lon", "w").agg(F.min(F.struct("_d2", "cluster")).alias("_b"))
-    return best.select("lat", "lon", "w", F.col("_b.cluster").alias("cluster"))
+def _assign(points: DataFrame, centres: list[tuple[int, float, float]]) -> DataFrame:
+    """Nearest centre of each point by squared degree distance; ties to the lower cluster id.
+
+    The ``k`` centres are literals in the expression, so assignment is a plain
+    projection of each point: no join and no shuffle.
+    """
+    dists = F.array(
+        *[(F.col("lat") - F.lit(c_lat)) ** 2 + (F.col("lon") - F.lit(c_lon)) ** 2 for _, c_lat, c_lon in centres]
+    )
+    ids = F.array(*[F.lit(cid) for cid, _, _ in centres])
+    nearest = F.array_position(dists, F.array_min(dists)).cast("int")
+    return points.select("lat", "lon", "w", F.element_at(ids, nearest).alias("cluster"))
 
 
 def _centres(assigned: DataFrame) -> list[tuple[int, float, float]]:
@@ -59,10 +65,10 @@ def weighted_kmeans(
         features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
         model = KMeans(k=k, seed=seed, weightCol="w", maxIter=30, tol=1e-6).fit(features)
         centres = [(i, float(v[0]), float(v[1])) for i, v in enumerate(model.clusterCenters())]
-        assigned = _assign(pts, centres, spark)
+        assigned = _assign(pts, centres)
         for _ in range(max_refinements):
             new_centres = _centres(assigned)
-            reassigned = _assign(pts, new_centres, spark).cache()
+            reassigned = _assign(pts, new_centres).cache()
             stable = (
                 reassigned.alias("n")
                 .join(assigned.alias("o"), ["lat", "lon", "w"])
