@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,7 +50,6 @@ def weighted_kmeans(
     points: DataFrame, k: int = 8, seed: int = 7, max_refinements: int = 50
 ) -> DataFrame:
     """Cluster weighted points ``(lat, lon, w)``; returns them with ``cluster``, ``center_lat``, ``center_lon``."""
-    spark = points.sparkSession
     pts = points.select("lat", "lon", F.col("w").cast("double").alias("w")).cache()
     try:
         if pts.isEmpty():
@@ -79,9 +78,16 @@ def weighted_kmeans(
             assigned, centres = reassigned, new_centres
             if stable:
                 break
-        final = spark.createDataFrame(_centres(assigned), "cluster int, center_lat double, center_lon double")
-        return assigned.join(F.broadcast(final), "cluster").select(
-            "lat", "lon", "w", "cluster", "center_lat", "center_lon"
+        final = _centres(assigned)
+        lat_of = F.create_map(*[x for cid, c_lat, _ in final for x in (F.lit(cid), F.lit(c_lat))])
+        lon_of = F.create_map(*[x for cid, _, c_lon in final for x in (F.lit(cid), F.lit(c_lon))])
+        return assigned.select(
+            "lat",
+            "lon",
+            "w",
+            "cluster",
+            F.element_at(lat_of, F.col("cluster")).alias("center_lat"),
+            F.element_at(lon_of, F.col("cluster")).alias("center_lon"),
         )
     finally:
         pts.unpersist()

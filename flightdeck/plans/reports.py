@@ -190,7 +190,7 @@ def delay_reasons(
     baseline is the number of counted rows and percentages are true shares.
 
     Both counts come from one grouped pass; the baseline is a one-row sum of
-    that (already small) grouped table, attached by a broadcast of one row.
+    that (already small) grouped table, attached as a scalar subquery.
     """
     base = flights.where(
         P.foreign_dest(home) & P.known_carrier(unknown) & P.has_reason(missing) & P.late()
