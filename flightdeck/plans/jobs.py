@@ -406,3 +406,12 @@ def carrier_reason_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publication_lag_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.publication_lag_by_carrier(_typed(spark, tables_dir))
+
+
+def airport_departure_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.airport_departure_punctuality(_typed(spark, tables_dir))
+
+
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, lines = _feeds(spark, tables_dir)
+    return reports.feed_delivery_lag(feeds.ingest_feed_files(files, lines), files)

@@ -648,3 +648,37 @@ def publication_lag_by_carrier(flights: DataFrame, accuracy: int = 10_000) -> Da
         F.col("_q")[1].alias("p90_lag_hours"),
         "late_published",
     )
+
+
+def airport_departure_punctuality(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
+    """Punctuality of non-cancelled departures per origin airport and scheduled year and month."""
+    return (
+        flights.where(P.not_cancelled(marker))
+        .groupBy("origin_airport", year_of("scheduled_dep").alias("year"), month_of("scheduled_dep").alias("month"))
+        .agg(*punctuality_aggs())
+    )
+
+
+def feed_delivery_lag(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per delivered file: its accepted records, their latest scheduled departure, and the delivery lag.
+
+    ``records`` are raw records read from delivered files (with ``file_id``);
+    ``lag_hours`` is the time from the latest readable scheduled departure in
+    the file to the file's delivery.  Files without records are listed with
+    zero records and NULL times.
+    """
+    per_file = records.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"), F.max(parse_time("scheduled_dep")).alias("latest_scheduled")
+    )
+    return (
+        files.select("file_id", "file_name", "delivered_at")
+        .join(per_file, "file_id", "left")
+        .select(
+            "file_id",
+            "file_name",
+            "delivered_at",
+            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+            "latest_scheduled",
+            (minutes_between("latest_scheduled", "delivered_at") / F.lit(60.0)).alias("lag_hours"),
+        )
+    )

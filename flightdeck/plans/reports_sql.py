@@ -380,3 +380,8 @@ CARRIER_REASON_MATRIX_SQL = f"""{TYPED_FLIGHTS}
 )
 SELECT carrier, reason_prefix, flights, flights::DOUBLE / sum(flights) OVER (PARTITION BY carrier) AS share FROM c
 """
+
+AIRPORT_DEPARTURE_PUNCTUALITY_SQL = f"""{TYPED_FLIGHTS}
+SELECT origin_airport, CAST(year(sched) AS INTEGER) AS year, CAST(month(sched) AS INTEGER) AS month, {_PUNCTUALITY}
+FROM t WHERE is_not_cancelled GROUP BY ALL
+"""

@@ -105,3 +105,16 @@ SELECT n.file_name, n.deliveries, n.first_file_id, n.last_file_id,
        (SELECT count(DISTINCT c.pairs) FROM contents c WHERE c.file_name = n.file_name) = 1 AS identical
 FROM names n
 """
+
+FEED_DELIVERY_LAG_SQL = f"""
+WITH records AS ({INGEST_FEED_FILES_SQL}),
+per_file AS (
+  SELECT file_id, count(*) AS records,
+         max(CASE WHEN regexp_matches(scheduled_dep, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_cast(scheduled_dep AS TIMESTAMP) END) AS latest_scheduled
+  FROM records GROUP BY file_id
+)
+SELECT f.file_id, f.file_name, f.delivered_at, coalesce(p.records, 0) AS records, p.latest_scheduled,
+       date_diff('microsecond', p.latest_scheduled, f.delivered_at) / 60000000.0 / 60.0 AS lag_hours
+FROM feed_files f LEFT JOIN per_file p USING (file_id)
+"""

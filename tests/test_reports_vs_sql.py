@@ -66,6 +66,7 @@ CASES = {
     "normalize_flights": (jobs.normalize_flights, Q.NORMALIZE_FLIGHTS_SQL),
     "route_delay_minutes": (jobs.route_delay_minutes, Q.ROUTE_DELAY_MINUTES_SQL),
     "carrier_reason_matrix": (jobs.carrier_reason_matrix, Q.CARRIER_REASON_MATRIX_SQL),
+    "airport_departure_punctuality": (jobs.airport_departure_punctuality, Q.AIRPORT_DEPARTURE_PUNCTUALITY_SQL),
 }
 
 FEED_CASES = {
@@ -74,6 +75,7 @@ FEED_CASES = {
     "ingest_headerless_tsv": (jobs.ingest_headerless_tsv, FQ.INGEST_HEADERLESS_TSV_SQL),
     "feed_file_reconciliation": (jobs.feed_file_reconciliation, FQ.FEED_FILE_RECONCILIATION_SQL),
     "duplicate_deliveries": (jobs.duplicate_deliveries, FQ.DUPLICATE_DELIVERIES_SQL),
+    "feed_delivery_lag": (jobs.feed_delivery_lag, FQ.FEED_DELIVERY_LAG_SQL),
 }
 
 # latest_flight_version may keep any of several records tied on received_at;
