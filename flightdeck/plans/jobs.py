@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.operators import approx, versions
 from flightdeck.plans import filters, pipeline, quality, reports
 from flightdeck.sources import feeds
-from flightdeck.streaming import feeds as sf
-from flightdeck.streaming import flights as st
 from flightdeck.sources import tables as stored
 from flightdeck.sources.tables import read_flights, read_table, register_views
+from flightdeck.streaming import feeds as sf
+from flightdeck.streaming import flights as st
 from flightdeck.workspace import work_dir
 
 
@@ -301,8 +301,9 @@ def export_service_level_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.export_service_level_csv(_typed(spark, tables_dir), out_dir)
 
 
-# Example of a user query over the registered flight tables: late departures
-# and cancellations per airline, newest scheduled year first.
+# Example of a user query over the registered flight tables: departures,
+# cancellations and late departures per airline and scheduled year, with the
+# unknown-airline marker passed as a bound parameter.
 AD_HOC_EXAMPLE = """
 SELECT carrier,
        year(try_cast(scheduled_dep AS TIMESTAMP_NTZ)) AS year,
