@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightdeck import schema as S
 
-# Composed Latin letters with accents and the base letters they reduce to, in
-# matching order.  Spark has no Unicode normalizer, so composed accents are
-# translated and decomposed ones (combining marks) are removed by pattern.
-ACCENTED_LETTERS = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ"
-BASE_LETTERS = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy"
+# Spark has no Unicode normalizer, so accents are removed in two steps:
+# combining marks (decomposed accents) by pattern, and precomposed Latin
+# letters by translation to their base letter.  The translation table is
+# derived by rule: every letter of the Latin blocks below whose canonical
+# decomposition is an ASCII letter followed only by combining marks.
+_LATIN_BLOCKS = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
+
+
+def _precomposed_latin() -> tuple[str, str]:
+    accented, base = [], []
+    for lo, hi in _LATIN_BLOCKS:
+        for cp in range(lo, hi):
+            ch = chr(cp)
+            parts = unicodedata.normalize("NFD", ch)
+            if len(parts) > 1 and parts[0].isascii() and all(unicodedata.combining(m) for m in parts[1:]):
+                accented.append(ch)
+                base.append(parts[0])
+    return "".join(accented), "".join(base)
+
+
+ACCENTED_LETTERS, BASE_LETTERS = _precomposed_latin()
 
 _SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 

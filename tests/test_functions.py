@@ -120,3 +120,8 @@ def test_explicit_time_format_for_day_first_feeds(spark):
     assert typed["scheduled_dep"] == dt.datetime(2016, 3, 14, 9, 5)
     assert typed["actual_dep"] == dt.datetime(2016, 10, 16, 0, 30)  # inside a DST gap of the session zone
     assert (typed["dest_lat"], typed["dest_lon"]) == (1.5, None)
+
+
+def test_canonical_name_beyond_latin1(spark):
+    df = spark.createDataFrame([("Őrség",), ("Việt Nam",), ("São Tomé e Príncipe",)], "c string")
+    assert [r[0] for r in df.select(canonical_name("c")).collect()] == ["orseg", "viet nam", "sao tome e principe"]
