@@ -125,3 +125,15 @@ def test_explicit_time_format_for_day_first_feeds(spark):
 def test_canonical_name_beyond_latin1(spark):
     df = spark.createDataFrame([("Őrség",), ("Việt Nam",), ("São Tomé e Príncipe",)], "c string")
     assert [r[0] for r in df.select(canonical_name("c")).collect()] == ["orseg", "viet nam", "sao tome e principe"]
+
+
+def test_plain_decimal_text_round_trips_across_magnitudes(spark):
+    import random
+
+    rng = random.Random(11)
+    values = [5e-324, 2.2250738585072014e-308, 1e-300, 1e300, 1.7976931348623157e308, 1e7, 9999999.999, 0.001]
+    values += [rng.choice([-1, 1]) * rng.random() * 10 ** rng.randint(-320, 300) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    out = [r[0] for r in df.select(plain_decimal_text("v")).collect()]
+    assert all("E" not in s for s in out)
+    assert [float(s) for s in out] == values
