@@ -68,7 +68,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .select("doc_id", F.sha2("content", 256).alias("text_sha256"))
     )
     groups = survivors.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return groups.where("group_size > 1")
+    # Written out, the groups are no part of a later join's plan, and Spark can split the rows of a hot text there.
+    return stored(groups.where("group_size > 1"), "duplicate-groups")
 
 
 def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -93,7 +94,7 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents, all columns unchanged, with one row left of each group of equal texts."""
     digest, keep_id, names = "__text_sha256", "__keep_id", docs.columns
-    groups = stored(duplicate_groups(docs, doc_id, text), "duplicate-groups").withColumnsRenamed({"text_sha256": digest, "keep_id": keep_id})
+    groups = duplicate_groups(docs, doc_id, text).withColumnsRenamed({"text_sha256": digest, "keep_id": keep_id})
     marked = docs.withColumn(digest, F.sha2(normalised(F.col(text)), 256)).join(groups.select(digest, keep_id, F.lit(True).alias("__shared")), digest, "left")
     alone = marked.where(F.col("__shared").isNull())
     first = marked.where(F.col("__shared") & F.col(doc_id).eqNullSafe(F.col(keep_id))).dropDuplicates([digest])
