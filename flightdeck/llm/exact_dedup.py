@@ -2,8 +2,8 @@
 
 Texts are grouped by length, then by a hash of their beginning, and only texts
 whose group still has company get a digest of their full content.  Which
-groups those are travels as a bitmap of fixed size, so no text leaves its
-task.  A bit that another group has set too only costs a digest.
+groups those are reaches the texts as a bitmap of fixed size, so texts without
+company never leave their task.
 """
 
 from __future__ import annotations
@@ -11,14 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.llm.key_filter import may_match
 from flightdeck.llm.stored import stored
 
 #: Characters of the normalised text in the second step's hash.
 PREFIX_CHARS = 256
-#: Parts of the bitmap of surviving groups, of 4 KB each: 8 MB at most.
-BITMAP_PARTS = 2048
-_PART_BITS = 32768
-
 #: Reference: one row per document with the document that stays for its text.
 EXACT_DUPLICATES_SQL = """
 WITH texts AS (
@@ -44,34 +41,29 @@ def _rough_key(content: Column) -> Column:
     return F.xxhash64(F.length(content), F.substring(content, 1, PREFIX_CHARS))
 
 
-def _surviving_groups(texts: DataFrame) -> DataFrame:
-    """Bitmap of the rough keys that several texts share: ``part`` and ``bits``."""
+def _surviving_keys(texts: DataFrame) -> DataFrame:
+    """Rough keys that several texts share."""
     measured = stored(texts.select(F.length("content").alias("length"), _rough_key(F.col("content")).alias("rough")), "text-lengths")
     lengths = measured.groupBy("length").count().where("count > 1").select("length")
     shared = measured.join(lengths, "length", "left_semi").groupBy("length", "rough").count().where("count > 1")
-    place = F.pmod("rough", F.lit(BITMAP_PARTS * _PART_BITS))
-    return shared.groupBy((place / _PART_BITS).cast("int").alias("part")).agg(
-        F.bitmap_construct_agg(place % _PART_BITS).alias("bits")
-    )
+    return stored(shared.select("rough"), "shared-beginnings")
 
 
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts that several rows share: ``text_sha256``, ``keep_id`` (smallest id, null only if all are null) and ``group_size``."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("content"))
-    place = F.pmod(_rough_key(F.col("content")), F.lit(BITMAP_PARTS * _PART_BITS))
-    bit = place % _PART_BITS
-    byte = F.conv(F.hex(F.substring(F.col("bits"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    survivors = (
-        texts.withColumn("part", (place / _PART_BITS).cast("int"))
-        .join(F.broadcast(_surviving_groups(texts)), "part")
-        .where(F.getbit(byte, (bit % 8).cast("int")) == 1)
-        .select("doc_id", F.sha2("content", 256).alias("text_sha256"))
-    )
-    groups = survivors.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    shared = may_match(texts, _rough_key(F.col("content")), _surviving_keys(texts), "shared").where("shared")
+    groups = shared.groupBy(F.sha2("content", 256).alias("text_sha256")).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     # Written out, the groups are no part of a later join's plan, and Spark can split the rows of a hot text there.
     return stored(groups.where("group_size > 1"), "duplicate-groups")
 
 
+def first_of_each(rows: DataFrame, key: Column, doc_id: str) -> DataFrame:
+    """For each key the whole row with the smallest id; rows without an id come last."""
+    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id))
+    return rows.groupBy(key.alias("__key")).agg(F.min_by(F.struct(*rows.columns), order).alias("__row")).select("__row.*")
+
+
 def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of its normalised text.
 
@@ -92,10 +84,13 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, all columns unchanged, with one row left of each group of equal texts."""
-    digest, keep_id, names = "__text_sha256", "__keep_id", docs.columns
-    groups = duplicate_groups(docs, doc_id, text).withColumnsRenamed({"text_sha256": digest, "keep_id": keep_id})
-    marked = docs.withColumn(digest, F.sha2(normalised(F.col(text)), 256)).join(groups.select(digest, keep_id, F.lit(True).alias("__shared")), digest, "left")
-    alone = marked.where(F.col("__shared").isNull())
-    first = marked.where(F.col("__shared") & F.col(doc_id).eqNullSafe(F.col(keep_id))).dropDuplicates([digest])
-    return alone.select(names).unionByName(first.select(names))
+    """The documents, all columns unchanged, with the smallest id's row left of each group of equal texts.
+
+    Texts whose length and beginning no other shares stay where they are.  Of
+    the others each task keeps one row per text before anything is shuffled,
+    so that a text with very many copies moves a few times only.
+    """
+    content = normalised(F.col(text))
+    keys = _surviving_keys(docs.select(content.alias("content")))
+    rows = may_match(docs, _rough_key(content), keys, "__shared")
+    return rows.where("NOT __shared").select(docs.columns).unionByName(first_of_each(rows.where("__shared").select(docs.columns), F.sha2(content, 256), doc_id))
