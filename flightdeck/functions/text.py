@@ -10,26 +10,19 @@ from pyspark.sql import functions as F
 from flightdeck import schema as S
 
 # Spark has no Unicode normalizer, so accents are removed in two steps:
-# combining marks (decomposed accents) by pattern, and precomposed Latin
-# letters by translation to their base letter.  The translation table is
-# derived by rule: every letter of the Latin blocks below whose canonical
-# decomposition is an ASCII letter followed only by combining marks.
-_LATIN_BLOCKS = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
-
-
-def _precomposed_latin() -> tuple[str, str]:
-    accented, base = [], []
-    for lo, hi in _LATIN_BLOCKS:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            parts = unicodedata.normalize("NFD", ch)
-            if len(parts) > 1 and parts[0].isascii() and all(unicodedata.combining(m) for m in parts[1:]):
-                accented.append(ch)
-                base.append(parts[0])
-    return "".join(accented), "".join(base)
-
-
-ACCENTED_LETTERS, BASE_LETTERS = _precomposed_latin()
+# combining marks (decomposed accents) by pattern, and precomposed letters by
+# translation to their base letter.  The translation table is derived by rule:
+# every character of the Basic Multilingual Plane whose canonical decomposition
+# is one character followed only by marks.
+
+
+def _precomposed_letters() -> tuple[str, str]:
+    split = ((chr(cp), unicodedata.normalize("NFD", chr(cp))) for cp in range(0xC0, 0xFFFE) if not 0xD800 <= cp < 0xE000)
+    pairs = [(ch, parts[0]) for ch, parts in split if len(parts) > 1 and all(unicodedata.category(m)[0] == "M" for m in parts[1:])]
+    return "".join(ch for ch, _ in pairs), "".join(base for _, base in pairs)
+
+
+ACCENTED_LETTERS, BASE_LETTERS = _precomposed_letters()
 
 _SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 

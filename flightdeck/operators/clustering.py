@@ -47,7 +47,7 @@ def _centres(assigned: DataFrame) -> list[tuple[int, float, float]]:
 
 
 def weighted_kmeans(
-    points: DataFrame, k: int = 8, seed: int = 7, max_refinements: int = 50
+    points: DataFrame, k: int = 8, seed: int = 7
 ) -> DataFrame:
     """Cluster weighted points ``(lat, lon, w)``; returns them with ``cluster``, ``center_lat``, ``center_lon``."""
     pts = points.select("lat", "lon", F.col("w").cast("double").alias("w")).cache()
@@ -65,7 +65,10 @@ def weighted_kmeans(
         model = KMeans(k=k, seed=seed, weightCol="w", maxIter=30, tol=1e-6).fit(features)
         centres = [(i, float(v[0]), float(v[1])) for i, v in enumerate(model.clusterCenters())]
         assigned = _assign(pts, centres)
-        for _ in range(max_refinements):
+        stable, seen = False, set()
+        # Each change lowers the total distance, so the refinement ends; centres that return differ by rounding only.
+        while not stable and tuple(centres) not in seen:
+            seen.add(tuple(centres))
             new_centres = _centres(assigned)
             reassigned = _assign(pts, new_centres).cache()
             stable = (
@@ -76,8 +79,6 @@ def weighted_kmeans(
             )
             assigned.unpersist()
             assigned, centres = reassigned, new_centres
-            if stable:
-                break
         final = _centres(assigned)
         lat_of = F.create_map(*[x for cid, c_lat, _ in final for x in (F.lit(cid), F.lit(c_lat))])
         lon_of = F.create_map(*[x for cid, _, c_lon in final for x in (F.lit(cid), F.lit(c_lon))])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import datetime
+import warnings
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +17,22 @@ from flightdeck.functions.text import clock_time
 LATE_FEATURES = ("carrier", "route", "month", "hour")
 
 
-def late_departure_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    """Logistic regression on one-hot airline, route, month and hour.
+def late_departure_pipeline(reg_param: float = 0.01, max_iter: int = 500, buckets: int = 1 << 16) -> Pipeline:
+    """Logistic regression on hashed airline, route, month and hour.
 
-    Categories are indexed with ``keep`` for unseen values, so scoring new
-    airlines or routes works; the model is a single distributed fit.
+    Hashing needs no list of the values, so nothing is gathered before the
+    fit, and new airlines or routes can be scored.
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in LATE_FEATURES
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in LATE_FEATURES],
-        outputCols=[f"{c}_vec" for c in LATE_FEATURES],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in LATE_FEATURES], outputCol="features")
-    lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    hasher = FeatureHasher(inputCols=list(LATE_FEATURES), outputCol="features", numFeatures=buckets)
+    return Pipeline(stages=[hasher, LogisticRegression(labelCol="label", regParam=reg_param, maxIter=max_iter)])
+
+
+def fit_late_departures(data: DataFrame, max_iter: int = 500) -> PipelineModel:
+    """Fit the late-departure model, with a warning if it stops before it has converged."""
+    model = late_departure_pipeline(max_iter=max_iter).fit(data)
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        warnings.warn(f"the late-departure model had not converged after {max_iter} iterations")
+    return model
 
 
 def late_departure_features(flights: DataFrame, marker: str = "Cancelado") -> DataFrame:
@@ -59,7 +60,7 @@ def score_late_departures(flights: DataFrame, marker: str = "Cancelado") -> Data
     ``late_probability``.
     """
     data = late_departure_features(flights, marker)
-    model = late_departure_pipeline().fit(data)
+    model = fit_late_departures(data)
     scored = model.transform(data)
     return scored.select(
         "flight_no",
@@ -73,39 +74,38 @@ def score_late_departures(flights: DataFrame, marker: str = "Cancelado") -> Data
     )
 
 
-def cancellation_forecast(monthly: DataFrame, history_months: int = 12) -> DataFrame:
+def cancellation_forecast(monthly: DataFrame, history_months: int | None = None, as_of: datetime.date | None = None) -> DataFrame:
     """Forecast next month's cancellations per airline by a linear trend.
 
-    ``monthly`` holds ``(carrier, month_start, cancelled)``.  Months without
-    cancellations inside an airline's observed span count as 0.  Over each
-    airline's last ``history_months`` months a least-squares line is fitted
-    with Spark's ``regr_slope`` and ``regr_intercept`` aggregates and
-    evaluated one month past the last; the forecast is never negative.
+    ``monthly`` holds ``(carrier, month_start, cancelled)``.  All airlines are
+    forecast for one month: the one after ``as_of``, by default the newest
+    month of the table.  Months without cancellations from an airline's first
+    one on count as 0, those after its last flight too.  A least-squares line
+    over them, or over the last ``history_months`` if given, is fitted with
+    Spark's ``regr_slope`` and ``regr_intercept`` aggregates and evaluated one
+    month on; the forecast is never negative.
     """
-    month_no = (F.year("month_start") * 12 + F.month("month_start") - 1).alias("month_no")
-    m = monthly.select("carrier", month_no, F.col("cancelled").cast("double").alias("cancelled"))
-    span = m.groupBy("carrier").agg(F.min("month_no").alias("_lo"), F.max("month_no").alias("_hi"))
-    grid = span.select(
-        "carrier", "_hi", F.explode(F.sequence(F.greatest("_lo", F.col("_hi") - (history_months - 1)), "_hi")).alias("month_no")
-    )
-    filled = grid.join(m, ["carrier", "month_no"], "left").select(
-        "carrier", "month_no", "_hi", F.coalesce("cancelled", F.lit(0.0)).alias("cancelled")
-    )
-    fit = filled.groupBy("carrier", "_hi").agg(
+    month_no = F.year("month_start") * 12 + F.month("month_start") - 1
+    m = monthly.select("carrier", month_no.alias("month_no"), F.col("cancelled").cast("double").alias("cancelled"))
+    last = F.lit(as_of.year * 12 + as_of.month - 1) if as_of else m.agg(F.max("month_no")).scalar()
+    m = m.withColumn("_last", last).where(F.col("month_no") <= F.col("_last"))
+    first = F.min("month_no") if history_months is None else F.greatest(F.min("month_no"), F.col("_last") - (history_months - 1))
+    grid = m.groupBy("carrier", "_last").agg(first.alias("_first")).select("carrier", "_last", F.explode(F.sequence("_first", "_last")).alias("month_no"))
+    filled = grid.join(m.drop("_last"), ["carrier", "month_no"], "left").withColumn("cancelled", F.coalesce("cancelled", F.lit(0.0)))
+    fit = filled.groupBy("carrier", "_last").agg(
         F.regr_slope("cancelled", "month_no").alias("slope"),
         F.regr_intercept("cancelled", "month_no").alias("intercept"),
         F.avg("cancelled").alias("mean"),
         F.count(F.lit(1)).alias("history_months"),
     )
-    nxt = F.col("_hi") + 1
+    nxt = F.col("_last") + 1
     trend = F.col("intercept") + F.col("slope") * nxt
-    forecast = F.greatest(F.lit(0.0), F.coalesce(trend, F.col("mean")))
     return fit.select(
         "carrier",
         F.make_date((nxt / 12).cast("int"), (nxt % 12 + 1).cast("int"), F.lit(1)).alias("forecast_month"),
         "history_months",
-        F.col("mean").alias("recent_mean"),
-        forecast.alias("forecast_cancelled"),
+        F.col("mean").alias("monthly_mean"),
+        F.greatest(F.lit(0.0), F.coalesce(trend, F.col("mean"))).alias("forecast_cancelled"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.parsing import parse_time
@@ -30,14 +30,14 @@ def latest_version(
     """The most recently published record per flight key, all columns unchanged.
 
     Records without a flight number or with an unreadable scheduled time are
-    left out.  The winner is the maximum of a struct led by ``version_col``:
-    a plain aggregate, so Spark combines partial maxima on every mapper before
-    shuffling and a hot key never gathers its rows into one task.  Records
-    tied on ``version_col`` are ordered by their remaining fields, so the
-    choice is deterministic; exact repeats collapse to one.
+    left out.  The first row of each key is taken by ``row_number``; Spark
+    limits every task to its own first row per key before it shuffles
+    (``WindowGroupLimit``), so a key with very many records moves one row per
+    task.  Records tied on ``version_col`` are ordered by their remaining
+    fields, so the choice is deterministic; exact repeats collapse to one.
     """
     cols = df.columns
     rest = [c for c in cols if c != version_col]
     valid = df.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull())
-    newest = valid.groupBy(*key).agg(F.max(F.struct(version_col, *rest)).alias("_v"))
-    return newest.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(version_col), *[F.desc(c) for c in rest if c not in key])
+    return valid.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").select(*cols)

@@ -8,6 +8,7 @@ them under the session's checkpoint folder (see
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -268,7 +269,10 @@ def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.ingest_feed_files(*_feeds(spark, tables_dir))
+    """Write the raw flights table from all delivered files and return it as written."""
+    path = os.path.join(pipeline.new_run_dir(work_dir(spark, "ingest_feed_files")), "raw_flights")
+    feeds.ingest_feed_files(*_feeds(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,91 +295,106 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every report of the run written under a fresh run folder; returns the manifest."""
-    out_dir = pipeline.new_run_dir(work_dir(spark, "run_all_reports"))
-    return pipeline.run_all(read_flights(spark, tables_dir), out_dir)
+    """Every report of the run, written anew at one location; returns the manifest."""
+    return pipeline.run_all(read_flights(spark, tables_dir), work_dir(spark, "run_all_reports"))
 
 
 def export_service_level_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_dir = pipeline.new_run_dir(work_dir(spark, "export_service_level_csv"))
-    return pipeline.export_service_level_csv(_typed(spark, tables_dir), out_dir)
+    return pipeline.export_service_level_csv(_typed(spark, tables_dir), work_dir(spark, "export_service_level_csv"))
 
 
-# Example of a user query over the registered flight tables: departures,
-# cancellations and late departures per airline and scheduled year, with the
-# unknown-airline marker passed as a bound parameter.
-AD_HOC_EXAMPLE = """
-SELECT carrier,
-       year(try_cast(scheduled_dep AS TIMESTAMP_NTZ)) AS year,
+# Examples of user queries over the registered tables.  The first joins flights
+# with both reference lists: departures, cancellations and late departures per
+# airline country and destination airport's country.  The second joins the
+# delivery tables: lines received per delimiter.  Values are bound parameters.
+FLIGHTS_BY_COUNTRY_SQL = """
+SELECT c.country AS carrier_country,
+       a.country AS dest_country,
        count(*) AS flights,
-       count_if(status = 'Cancelado') AS cancelled,
-       count_if(try_cast(actual_dep AS TIMESTAMP_NTZ) > try_cast(scheduled_dep AS TIMESTAMP_NTZ)) AS late
-FROM flight_legs
-WHERE carrier IS NOT NULL AND carrier <> :unknown
-GROUP BY carrier, year(try_cast(scheduled_dep AS TIMESTAMP_NTZ))
+       count_if(f.status = :cancelled) AS cancelled,
+       count_if(try_cast(f.actual_dep AS TIMESTAMP_NTZ) > try_cast(f.scheduled_dep AS TIMESTAMP_NTZ)) AS late
+FROM flight_legs f
+JOIN carriers c ON c.carrier_code = left(f.flight_no, 3)
+JOIN airports a ON a.airport_code = f.dest_airport
+GROUP BY c.country, a.country
+"""
+DELIVERED_LINES_SQL = """
+SELECT d.delimiter, count(DISTINCT d.file_id) AS files, count(l.line_no) AS lines
+FROM feed_files d
+LEFT JOIN feed_lines l ON l.file_id = d.file_id
+GROUP BY d.delimiter
 """
 
 
 def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the stored tables as views and run an example user query over them."""
+    """Register the stored tables as views and run both example queries; one result with a row per group."""
     register_views(spark, tables_dir)
-    return pipeline.ad_hoc_sql(spark, AD_HOC_EXAMPLE, {"unknown": "NAO INFORMADO"})
+    flights = pipeline.ad_hoc_sql(spark, FLIGHTS_BY_COUNTRY_SQL, {"cancelled": "Cancelado"})
+    delivered = pipeline.ad_hoc_sql(spark, DELIVERED_LINES_SQL)
+    return flights.unionByName(delivered, allowMissingColumns=True)
 
 
 # Streams ------------------------------------------------------------------------
 #
-# Each job runs its stream over everything published so far (an available-now
-# trigger) into a fresh folder and returns the resulting table.
+# Each job runs its stream over everything published since its last call, one
+# stored file to a batch, and returns the resulting table.
+
+
+def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Output and checkpoint of a stream over ``tables_dir``: the same ones at every call, so that it resumes."""
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    return st.stream_locations(work_dir(spark, "streams", source), name)
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    return st.stream_locations(pipeline.new_run_dir(work_dir(spark, "streams")), name)
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A stored table as a stream source: a pattern finds a single file and a folder of part files alike."""
+    return os.path.join(tables_dir, "{" + name + ".parquet}")
 
 
 def _flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.read_flight_stream(spark, tables_dir, glob="flight_legs.parquet")
+    return st.read_flight_stream(spark, _stream_path(tables_dir, "flight_legs"), max_files_per_trigger=1)
 
 
 def stream_flights_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "flights_by_month")
+    out, ckpt = _stream_dirs(spark, tables_dir, "flights_by_month")
     st.stream_flights_by_month(_flight_stream(spark, tables_dir), out, ckpt)
     return st.flights_by_month_result(spark, out)
 
 
 def stream_carrier_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "carrier_punctuality")
+    out, ckpt = _stream_dirs(spark, tables_dir, "carrier_punctuality")
     st.stream_carrier_punctuality(_flight_stream(spark, tables_dir), out, ckpt)
     return st.carrier_punctuality_result(spark, out)
 
 
 def stream_daily_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "daily_departures")
+    out, ckpt = _stream_dirs(spark, tables_dir, "daily_departures")
     st.stream_daily_departures(_flight_stream(spark, tables_dir), out, ckpt)
     return st.daily_departures_result(spark, out)
 
 
 def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "watermarked_daily_counts")
+    out, ckpt = _stream_dirs(spark, tables_dir, "watermarked_daily_counts")
     st.stream_watermarked_daily_counts(_flight_stream(spark, tables_dir), out, ckpt)
     return st.watermarked_daily_counts_result(spark, out)
 
 
 def stream_dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "dedup_records")
+    out, ckpt = _stream_dirs(spark, tables_dir, "dedup_records")
     st.stream_dedup_records(_flight_stream(spark, tables_dir), out, ckpt)
     return st.dedup_records_result(spark, out)
 
 
 def upsert_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "flight_state")
+    out, ckpt = _stream_dirs(spark, tables_dir, "flight_state")
     st.stream_upsert_flight_state(_flight_stream(spark, tables_dir), out, ckpt)
     return st.flight_state_result(spark, out)
 
 
 def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "feed_ingest")
-    deliveries = sf.read_delivery_stream(spark, tables_dir, glob="feed_files.parquet")
-    sf.incremental_feed_ingest(deliveries, read_table(spark, tables_dir, "feed_lines"), out, ckpt)
+    out, ckpt = _stream_dirs(spark, tables_dir, "feed_ingest")
+    deliveries = sf.read_delivery_stream(spark, _stream_path(tables_dir, "feed_files"), max_files_per_trigger=1)
+    sf.incremental_feed_ingest(deliveries, lambda: read_table(spark, tables_dir, "feed_lines"), out, ckpt)
     return sf.ingested_records(spark, out)
 
 

@@ -82,8 +82,12 @@ def service_level(
 
     Ties are broken by airline name, ascending.
     """
-    table = carrier_punctuality(flights, home, unknown, marker)
-    return top_k(table, "service_level", ["carrier"], k=k, ascending=worst)
+    return rank_service_levels(carrier_punctuality(flights, home, unknown, marker), worst, k)
+
+
+def rank_service_levels(airlines: DataFrame, worst: bool = True, k: int = 10) -> DataFrame:
+    """The ``k`` lowest or highest service levels of a :func:`carrier_punctuality` table."""
+    return top_k(airlines, "service_level", ["carrier"], k=k, ascending=worst)
 
 
 def route_punctuality(flights: DataFrame, marker: str = S.CANCELLED) -> DataFrame:
@@ -580,9 +584,9 @@ def late_departure_model(flights: DataFrame, marker: str = S.CANCELLED) -> DataF
 
 
 def cancellation_forecast(
-    flights: DataFrame, history_months: int = 12, home: str = S.HOME_COUNTRY, marker: str = S.CANCELLED
+    flights: DataFrame, history_months: int | None = None, home: str = S.HOME_COUNTRY, marker: str = S.CANCELLED
 ) -> DataFrame:
-    """Next month's cancelled outbound flights per airline, from a linear trend of recent months."""
+    """Next month's cancelled outbound flights per airline, from a linear trend of its monthly history."""
     monthly = monthly_cancellations(flights, P.is_cancelled_flag(marker), P.outbound(home))
     return forecast_from_monthly(monthly, history_months)
 

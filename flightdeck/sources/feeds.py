@@ -2,8 +2,9 @@
 
 A delivery is a row of ``feed_files`` (its delimiter and whether line 1 is a
 header) plus its lines in ``feed_lines``.  Lines are parsed with Spark's
-built-in regular expressions, one pattern per known delimiter, so parsing
-stays inside generated code and every file is read with its own settings.
+built-in regular expressions, so parsing stays inside generated code and every
+file is read with its own settings.  The common delimiters have a constant
+pattern each; for any other character the pattern is built from the file's row.
 
 Field rules: one trailing carriage return is removed; a field that starts
 with a double quote runs to the next lone quote, doubled quotes inside giving
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from flightdeck import schema as S
 
+#: Delimiters with a constant, so precompiled, pattern; all others work too.
 DELIMITERS = (",", ";", "\t")
 N_FIELDS = len(S.FLIGHT_COLUMNS)
 
@@ -51,20 +53,23 @@ def split_fields(line: Column, delimiter: Column, delimiters: Sequence[str] = DE
     checks and splits.  Empty fields become NULL and quoted fields lose their
     quotes.
     """
-    result = None
-    for d in delimiters:
-        e = _escape(d)
-        prefixed = F.concat(F.lit(d), line)
-        raw = F.regexp_extract_all(prefixed, F.lit(rf"{e}({_field(e)})"), 1)
+
+    def parsed(d: Column, pattern: Column) -> Column:
+        prefixed = F.concat(d, line)
+        raw = F.regexp_extract_all(prefixed, pattern, 1)
         # The matches tile the whole line exactly when it is well formed: any
         # text the pattern had to skip is missing from the re-joined fields.
-        valid = F.concat(F.lit(d), F.array_join(raw, d)) == prefixed
-        parsed = F.when(valid, raw)
-        result = (
-            F.when(delimiter == F.lit(d), parsed)
-            if result is None
-            else result.when(delimiter == F.lit(d), parsed)
-        )
+        whole = F.concat(d, F.aggregate(raw, F.lit(None).cast("string"), lambda a, b: F.coalesce(F.concat(a, d, b), b)))
+        return F.when(whole == prefixed, raw)
+
+    written = F.regexp_replace(delimiter, r"([^\p{L}\p{N}])", r"\\$1")
+    parts = _field("\0").split("\0")
+    field = F.concat(F.lit(parts[0]), *[x for part in parts[1:] for x in (written, F.lit(part))])
+    other = ~delimiter.isin(list(delimiters))
+    result = F.when(other, parsed(delimiter, F.concat(written, F.lit("("), field, F.lit(")"))))
+    for d in delimiters:
+        e = _escape(d)
+        result = result.when(delimiter == F.lit(d), parsed(F.lit(d), F.lit(rf"{e}({_field(e)})")))
     return F.transform(result, _unquote)
 
 

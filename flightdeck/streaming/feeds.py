@@ -14,7 +14,10 @@ scan skip every other file's lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,24 +42,33 @@ RAW_RECORDS_SCHEMA = T.StructType(
 )
 
 
-def read_delivery_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, glob: str | None = None
-) -> DataFrame:
+def read_delivery_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(FEED_FILES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
 def incremental_feed_ingest(
-    deliveries: DataFrame, lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    deliveries: DataFrame,
+    read_lines: Callable[[], DataFrame],
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Append the records of each newly delivered file to the raw flights table at ``out_dir``."""
+    """Append the records of each newly delivered file to the raw flights table at ``out_dir``.
+
+    ``read_lines`` is called for every batch, so that lines which landed after
+    the stream began are seen.  A delivery's lines must land before its row.
+    Within a batch, records are appended in order of delivery.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(ingest_feed_files(batch, lines), out_dir, batch_id)
+        records = ingest_feed_files(batch, read_lines())
+        delivered = batch.select(F.col("file_id").cast("bigint").alias("file_id"), "delivered_at")
+        order = ["delivered_at", "file_id", "line_no"]
+        ordered = records.join(delivered, "file_id").repartitionByRange(*order).sortWithinPartitions(*order)
+        write_batch_output(ordered.select(*records.columns), out_dir, batch_id)
 
     writer = deliveries.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

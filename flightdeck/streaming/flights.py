@@ -29,15 +29,14 @@ from flightdeck.sources.tables import normalize_flights
 from flightdeck.streaming.sinks import read_all_batches, read_latest_batch, write_batch_output
 
 
-def read_flight_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, glob: str | None = None
-) -> DataFrame:
-    """Published flight records as a stream: every new Parquet file under ``path`` is new input."""
+def read_flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Published flight records as a stream: every new Parquet file under ``path`` is new input.
+
+    Files are taken in the order in which they were written.
+    """
     reader = spark.readStream.schema(S.RAW_FLIGHT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 

@@ -132,17 +132,18 @@ def test_forecast_matches_least_squares(spark):
     # Made-up monthly cancellation counts: a rising airline, a flat one with a
     # gap month, and one with a single month of history.
     rows = [("UP", dt.date(2017, m, 1), 2 * m) for m in range(1, 7)]
-    rows += [("FLAT", dt.date(2016, m, 1), 5) for m in (10, 11)] + [("FLAT", dt.date(2017, 1, 1), 5)]
+    rows += [("FLAT", dt.date(2016, m, 1), 5) for m in (10, 11)] + [("FLAT", dt.date(2017, 1, 1), 5)]  # stops flying early
     rows += [("ONE", dt.date(2017, 3, 1), 4)]
     monthly = spark.createDataFrame(rows, "carrier string, month_start date, cancelled long")
-    got = {r["carrier"]: r for r in cancellation_forecast(monthly, history_months=12).collect()}
-    assert got["UP"]["forecast_month"] == dt.date(2017, 7, 1)
+    got = {r["carrier"]: r for r in cancellation_forecast(monthly).collect()}
+    assert {r["forecast_month"] for r in got.values()} == {dt.date(2017, 7, 1)}
     slope, intercept = np.polyfit(np.arange(6), [2.0 * m for m in range(1, 7)], 1)
     assert abs(got["UP"]["forecast_cancelled"] - (intercept + slope * 6)) < 1e-9
-    flat = np.array([5.0, 5.0, 0.0, 5.0])  # Oct, Nov, Dec (no cancellations), Jan
-    s2, i2 = np.polyfit(np.arange(4), flat, 1)
-    assert abs(got["FLAT"]["forecast_cancelled"] - max(0.0, i2 + s2 * 4)) < 1e-9
-    assert got["ONE"]["forecast_cancelled"] == 4.0
+    flat = np.array([5.0, 5.0, 0.0, 5.0, 0.0, 0.0, 0.0, 0.0, 0.0])  # October to June, no cancellations in December and from February on
+    s2, i2 = np.polyfit(np.arange(9), flat, 1)
+    assert abs(got["FLAT"]["forecast_cancelled"] - max(0.0, i2 + s2 * 9)) < 1e-9
+    in_march = {r["carrier"]: r for r in cancellation_forecast(monthly, as_of=dt.date(2017, 3, 1)).collect()}
+    assert in_march["ONE"]["forecast_cancelled"] == 4.0 and in_march["ONE"]["forecast_month"] == dt.date(2017, 4, 1)
 
 
 def test_watermark_drops_records_older_than_two_days(spark, scratch):

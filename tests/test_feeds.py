@@ -209,3 +209,19 @@ def test_random_lines_match_plain_python(spark):
     assert _records(feeds.ingest_feed_files(files_df, lines_df)) == exp_records
     assert sorted(tuple(r) for r in feeds.quarantine_malformed_lines(files_df, lines_df).collect()) == exp_rejected
     assert len(exp_records) > 20 and len(exp_rejected) > 20
+
+
+def test_any_single_character_delimits(spark):
+    from flightdeck.sources.feeds import ingest_feed_files
+
+    # Made-up deliveries: the same record under several delimiters, with a quoted field that holds the delimiter.
+    files, lines = [], []
+    for k, d in enumerate([",", "|", "^", "]", "\\", "x", "-"]):
+        files.append((k, f"f{k}", d, False))
+        lines.append((k, 1, d.join([f'"a{d}""b"', *map(str, range(1, 10)), "", "9"])))
+        lines.append((k, 2, d.join(['"open', *map(str, range(11))])))
+    files = spark.createDataFrame(files, "file_id long, file_name string, delimiter string, has_header boolean")
+    lines = spark.createDataFrame(lines, "file_id long, line_no int, line string")
+    got = {r[0]: tuple(r)[1:] for r in ingest_feed_files(files, lines).collect()}
+    for k, d in enumerate([",", "|", "^", "]", "\\", "x", "-"]):
+        assert got[k] == (1, f'a{d}"b', *map(str, range(1, 10)), None, "9")

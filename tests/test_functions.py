@@ -137,3 +137,14 @@ def test_plain_decimal_text_round_trips_across_magnitudes(spark):
     out = [r[0] for r in df.select(plain_decimal_text("v")).collect()]
     assert all("E" not in s for s in out)
     assert [float(s) for s in out] == values
+
+
+def test_accents_of_every_script_fold_alike(spark):
+    import unicodedata
+
+    from flightdeck.functions.text import canonical_name
+
+    names = ["Китай", "Ελλάδα", "Ǿland", "Türkiye"]
+    rows = [(unicodedata.normalize(form, name), name) for name in names for form in ("NFC", "NFD")]
+    got = spark.createDataFrame(rows, "written string, name string").select("name", canonical_name("written")).distinct().collect()
+    assert len(got) == len(names)

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flightdeck.operators.versions import latest_version
-from flightdeck.plans import reports
+from flightdeck.plans import jobs, reports
 from flightdeck.sources.feeds import ingest_feed_files
 from flightdeck.sources.tables import normalize_flights
 from flightdeck.streaming import feeds as stream_feeds
@@ -94,7 +94,47 @@ def test_incremental_feed_ingest_resumes(spark, data_root, scratch):
             "recursiveFileLookup", True
         )
         deliveries = reader.parquet(landing + "/" + glob) if glob else reader.parquet(landing)
-        stream_feeds.incremental_feed_ingest(deliveries, lines, out, ckpt)
+        stream_feeds.incremental_feed_ingest(deliveries, lambda: lines, out, ckpt)
     got = stream_feeds.ingested_records(spark, out)
     assert got.groupBy("file_id", "line_no").count().where("count > 1").count() == 0
     assert sorted_rows(_rows(got)) == sorted_rows(_rows(ingest_feed_files(files, lines)))
+
+
+def _append(df, folder, order, parts):
+    """Add ``df`` to the folder table as part files that follow ``order``, one written after another."""
+    ranked = df.withColumn("_slice", F.ntile(parts).over(Window.orderBy(order))).cache()
+    for i in range(1, parts + 1):
+        ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_stream_jobs_read_folder_tables_and_resume(spark, data_root, scratch):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
+    middle = raw.selectExpr("percentile(unix_micros(cast(received_at AS timestamp)), 0.5)").first()[0]
+    early = F.unix_micros(F.col("received_at").cast("timestamp")) <= middle
+    table = os.path.join(scratch, "flight_legs.parquet")
+    for new in (raw.where(early), raw.where(~early)):
+        _append(new, table, F.col("received_at"), 3)
+        so_far = spark.read.parquet(table)
+        typed = normalize_flights(so_far)
+        assert _rows(jobs.stream_flights_by_month(spark, scratch)) == _rows(reports.flights_by_month(typed))
+        assert_same_rows(_rows(jobs.stream_carrier_punctuality(spark, scratch)), _rows(reports.carrier_punctuality(typed)))
+        days = typed.where("scheduled_dep IS NOT NULL")
+        assert jobs.stream_daily_departures(spark, scratch).agg(F.sum("flights")).first()[0] == days.count()
+        assert sorted_rows(_rows(jobs.stream_dedup_records(spark, scratch))) == sorted_rows(_rows(so_far.distinct()))
+        assert sorted_rows(_rows(jobs.upsert_flight_state(spark, scratch))) == sorted_rows(_rows(latest_version(so_far)))
+    # Records published long after their day are dropped once later files have moved the watermark.
+    counted = jobs.stream_watermarked_daily_counts(spark, scratch).agg(F.sum("flights")).first()[0]
+    assert 0 < counted < days.count()
+
+
+def test_feed_lines_that_land_during_the_stream_are_loaded(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.01")
+    files = spark.read.parquet(os.path.join(tables, "feed_files.parquet"))
+    lines = spark.read.parquet(os.path.join(tables, "feed_lines.parquet"))
+    middle = files.selectExpr("percentile_approx(file_id, 0.5)").first()[0]
+    for first in (True, False):
+        now = F.col("file_id") <= middle if first else F.col("file_id") > middle
+        lines.where(now).write.mode("append").parquet(os.path.join(scratch, "feed_lines.parquet"))
+        files.where(now).write.mode("append").parquet(os.path.join(scratch, "feed_files.parquet"))
+        got = jobs.incremental_feed_ingest(spark, scratch)
+    assert sorted_rows(_rows(got)) == sorted_rows(_rows(ingest_feed_files(files, lines)))
