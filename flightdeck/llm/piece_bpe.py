@@ -25,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Byte ``b`` is written as the character ``chr(FIRST_CHARACTER + b)``: letters that the library treats like any other.
 FIRST_CHARACTER = 0x4E00
+#: Ids decoded in one step.
+DECODED_AT_ONCE = 1 << 19
 _CHARACTERS = {b: FIRST_CHARACTER + b for b in range(256)}
 
 
@@ -79,8 +81,20 @@ def rank_table(path: str) -> IdTable:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(path: str) -> list[bytes]:
-    return read_ranks(path)
+def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens one after another, and where each token's begin; the last bound ends them."""
+    tokens = read_ranks(path)
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+
+
+def _decode(ids: np.ndarray, bounds: np.ndarray, path: str) -> pa.Array:
+    """Bytes of the ids between each two bounds."""
+    data, starts = _token_bytes(path)
+    lengths = starts[ids + 1] - starts[ids]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    decoded = data[np.repeat(starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])]
+    offsets = ends[bounds].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(decoded)])
 
 
 def encode_text(text: Column, rank_file: str) -> Column:
@@ -97,11 +111,15 @@ def encode_text(text: Column, rank_file: str) -> Column:
 
 
 def decode_ids(ids: Column, rank_file: str) -> Column:
-    """Bytes that token ids stand for; null for a null array."""
+    """Bytes that token ids stand for; a null array has none."""
 
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
-        token = _token_bytes(rank_file).__getitem__
-        return pa.array([None if ids is None else b"".join(map(token, ids)) for ids in arrays.to_pylist()], pa.binary())
+        bounds, values, decoded, row = arrays.offsets.to_numpy(), arrays.values.to_numpy(zero_copy_only=False), [], 0
+        while row < len(arrays):  # some texts at a time, so that memory doesn't grow with the batch
+            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + DECODED_AT_ONCE, "right")) - 1)
+            decoded.append(_decode(values[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row], rank_file))
+            row = end
+        return pa.concat_arrays(decoded) if decoded else pa.array([], pa.binary())
 
     return decode(ids)

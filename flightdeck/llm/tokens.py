@@ -59,7 +59,7 @@ class IdTable:
     returns.  The table starts afresh after ``max_words``.
     """
 
-    def __init__(self, encode_word: Callable[[str], list[int]], bits: int = 21, max_words: int = 2_000_000):
+    def __init__(self, encode_word: Callable[[str], list[int]], bits: int = 20, max_words: int = 1_000_000):
         self.encode_word, self.bits, self.max_words = encode_word, np.uint64(bits), max_words
         self._reset()
 
