@@ -42,10 +42,14 @@ def _rough_key(content: Column) -> Column:
 
 
 def _surviving_keys(texts: DataFrame) -> DataFrame:
-    """Rough keys that several texts share."""
-    measured = stored(texts.select(F.length("content").alias("length"), _rough_key(F.col("content")).alias("rough")), "text-lengths")
-    lengths = measured.groupBy("length").count().where("count > 1").select("length")
-    shared = measured.join(lengths, "length", "left_semi").groupBy("length", "rough").count().where("count > 1")
+    """Rough keys that several texts share.
+
+    One scan yields length and beginning, so one aggregate takes both steps:
+    copies are summed in their task first, and a common length is spread by
+    the beginnings.
+    """
+    measured = texts.select(F.length("content").alias("length"), _rough_key(F.col("content")).alias("rough"))
+    shared = measured.groupBy("length", "rough").count().where("count > 1")
     return stored(shared.select("rough"), "shared-beginnings")
 
 
