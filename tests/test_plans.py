@@ -38,3 +38,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "carrier" in read_schema and "status" in read_schema
     assert "reason" not in read_schema and "dest_lat" not in read_schema
+
+
+def test_current_versions_are_limited_before_the_shuffle(spark, data_root):
+    plan = _plan(jobs.latest_flight_version(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange hashpartitioning")
