@@ -41,3 +41,16 @@ def latest_version(
     valid = df.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull())
     newest_first = Window.partitionBy(*key).orderBy(F.desc(version_col), *[F.desc(c) for c in rest if c not in key])
     return valid.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").select(*cols)
+
+
+def version_history(df: DataFrame, key: Sequence[str] = FLIGHT_KEY, version_col: str = "received_at") -> DataFrame:
+    """Every distinct record of a flight with its ``version``, from 1, and ``valid_to``, when the next one replaced it.
+
+    Records published at the same time share both; ``valid_to`` of the newest
+    is NULL.  Only distinct publication times go through a window.
+    """
+    records = df.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull()).distinct()
+    in_order = Window.partitionBy(*key).orderBy(version_col)
+    times = records.select(*key, version_col).distinct()
+    times = times.withColumn("version", F.row_number().over(in_order).cast("bigint")).withColumn("valid_to", F.lead(version_col).over(in_order))
+    return records.join(times, [*key, version_col]).select(*df.columns, "version", "valid_to")

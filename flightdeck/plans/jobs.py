@@ -435,3 +435,15 @@ def airport_departure_punctuality(spark: SparkSession, tables_dir: str) -> DataF
 def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = _feeds(spark, tables_dir)
     return reports.feed_delivery_lag(feeds.ingest_feed_files(files, lines), files)
+
+
+def reason_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.reason_trend_by_month(_typed(spark, tables_dir))
+
+
+def arrival_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.arrival_punctuality(read_table(spark, tables_dir, "aircraft_legs"), read_table(spark, tables_dir, "carriers"))
+
+
+def flight_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.version_history(read_flights(spark, tables_dir))

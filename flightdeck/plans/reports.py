@@ -686,3 +686,32 @@ def feed_delivery_lag(records: DataFrame, files: DataFrame) -> DataFrame:
             (minutes_between("latest_scheduled", "delivered_at") / F.lit(60.0)).alias("lag_hours"),
         )
     )
+
+
+def reason_trend_by_month(
+    flights: DataFrame,
+    width: int = S.REASON_WIDTH,
+    home: str = S.HOME_COUNTRY,
+    unknown: str = S.UNKNOWN_CARRIER,
+    marker: str = S.CANCELLED,
+    missing: str = S.NO_REASON,
+) -> DataFrame:
+    """Late foreign-bound departures per scheduled month and truncated reason, to see causes rise and fall."""
+    rows = _reporting_departures(flights, home, unknown, marker).where(P.has_reason(missing) & P.late())
+    return rows.groupBy(
+        year_of("scheduled_dep").alias("year"),
+        month_of("scheduled_dep").alias("month"),
+        reason_prefix("reason", width).alias("reason_prefix"),
+    ).agg(F.count(F.lit(1)).alias("flights"))
+
+
+def arrival_punctuality(legs: DataFrame, carriers: DataFrame) -> DataFrame:
+    """How punctually each airline's legs arrive, and how many late departures made up the time on the way."""
+    left_late = F.col("actual_dep") > F.col("scheduled_dep")
+    arrived = legs.groupBy("carrier_code").agg(
+        *punctuality_aggs("actual_arr", "scheduled_arr"),
+        F.count_if(left_late).alias("late_departures"),
+        F.count_if(left_late & (F.col("actual_arr") <= F.col("scheduled_arr"))).alias("made_up"),
+    )
+    named = arrived.join(carriers.select("carrier_code", "carrier_name"), "carrier_code", "left")
+    return named.select("carrier_code", "carrier_name", *arrived.columns[1:])

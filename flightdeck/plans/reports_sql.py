@@ -385,3 +385,31 @@ AIRPORT_DEPARTURE_PUNCTUALITY_SQL = f"""{TYPED_FLIGHTS}
 SELECT origin_airport, CAST(year(sched) AS INTEGER) AS year, CAST(month(sched) AS INTEGER) AS month, {_PUNCTUALITY}
 FROM t WHERE is_not_cancelled GROUP BY ALL
 """
+
+REASON_TREND_BY_MONTH_SQL = f"""{TYPED_FLIGHTS}
+SELECT CAST(year(sched) AS INTEGER) AS year, CAST(month(sched) AS INTEGER) AS month, left(reason, 40) AS reason_prefix,
+       count(*) AS flights
+FROM t WHERE {_REPORTING} AND has_reason AND is_late GROUP BY ALL
+"""
+
+ARRIVAL_PUNCTUALITY_SQL = """
+SELECT l.carrier_code, any_value(c.carrier_name) AS carrier_name,
+       count(*) FILTER (actual_arr = scheduled_arr) AS on_time,
+       count(*) FILTER (actual_arr < scheduled_arr) AS early,
+       count(*) FILTER (actual_arr > scheduled_arr) AS late,
+       (count(*) FILTER (actual_arr <= scheduled_arr))::DOUBLE / count(*) AS service_level,
+       count(*) AS flights,
+       count(*) FILTER (actual_dep > scheduled_dep) AS late_departures,
+       count(*) FILTER (actual_dep > scheduled_dep AND actual_arr <= scheduled_arr) AS made_up
+FROM aircraft_legs l LEFT JOIN carriers c ON c.carrier_code = l.carrier_code
+GROUP BY l.carrier_code
+"""
+
+FLIGHT_VERSION_HISTORY_SQL = f"""{TYPED_FLIGHTS}
+, records AS (SELECT DISTINCT {RAW_COLUMNS} FROM t WHERE flight_no IS NOT NULL AND sched IS NOT NULL)
+SELECT *, dense_rank() OVER flight AS version,
+       min(received_at) OVER (PARTITION BY flight_no, scheduled_dep ORDER BY received_at
+                              RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to
+FROM records
+WINDOW flight AS (PARTITION BY flight_no, scheduled_dep ORDER BY received_at)
+"""

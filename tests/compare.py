@@ -9,7 +9,7 @@ import os
 import duckdb
 
 
-def duckdb_rows(tables_dir: str, sql: str, tables=("flight_legs", "airports", "carriers", "feed_files", "feed_lines")):
+def duckdb_rows(tables_dir: str, sql: str, tables=("flight_legs", "airports", "carriers", "feed_files", "feed_lines", "aircraft_legs")):
     con = duckdb.connect()
     for t in tables:
         path = os.path.join(tables_dir, f"{t}.parquet")

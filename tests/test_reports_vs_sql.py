@@ -25,6 +25,9 @@ CASES = {
     "reason_prefix_groups": (jobs.reason_prefix_groups, Q.REASON_PREFIX_GROUPS_SQL),
     "reason_share_by_year": (jobs.reason_share_by_year, Q.REASON_SHARE_BY_YEAR_SQL),
     "late_departures_with_baseline": (jobs.late_departures_with_baseline, Q.LATE_DEPARTURES_WITH_BASELINE_SQL),
+    "reason_trend_by_month": (jobs.reason_trend_by_month, Q.REASON_TREND_BY_MONTH_SQL),
+    "arrival_punctuality": (jobs.arrival_punctuality, Q.ARRIVAL_PUNCTUALITY_SQL),
+    "flight_version_history": (jobs.flight_version_history, Q.FLIGHT_VERSION_HISTORY_SQL),
     "cancellation_rate_by_carrier": (jobs.cancellation_rate_by_carrier, Q.CANCELLATION_RATE_BY_CARRIER_SQL),
     "carrier_status_counts": (jobs.carrier_status_counts, Q.CARRIER_STATUS_COUNTS_SQL),
     "departures_by_year_month": (jobs.departures_by_year_month, Q.DEPARTURES_BY_YEAR_MONTH_SQL),
