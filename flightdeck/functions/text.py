@@ -78,13 +78,22 @@ def ratio(n: Column | str, d: Column | str) -> Column:
     return F.try_divide(_col(n).cast("double"), _col(d))
 
 
-def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Minutes from ``start`` to ``end`` (wall-clock timestamps), fractional.
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (wall-clock timestamps).
 
-    The difference is taken on ``timestamp_ntz`` values directly, so the session
-    time zone (and its daylight-saving gaps) plays no part.
+    The difference of two ``timestamp_ntz`` values is an interval that knows no
+    time zone; ``timestamp_diff`` would read both in the session's zone, where
+    hours are missing or double when daylight-saving time begins or ends.
     """
-    return F.timestamp_diff("MICROSECOND", clock_time(start), clock_time(end)) / F.lit(60_000_000.0)
+    interval = clock_time(end) - clock_time(start)
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), interval) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole = (days.cast("bigint") * 24 + hours) * 60 + minutes
+    return whole * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Minutes from ``start`` to ``end`` (wall-clock timestamps), fractional."""
+    return micros_between(start, end) / F.lit(60_000_000.0)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

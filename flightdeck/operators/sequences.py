@@ -1,9 +1,9 @@
-"""Order-dependent operators: rolling windows and runs of consecutive events.
+"""Order-dependent operators: rolling windows, runs of consecutive events and looking back.
 
-Both are written so that no window ever holds the raw rows of a whole key.
-Rolling rates run over per-day counts, and run lengths are found per day
-first and then stitched across days, so a key holding a large share of the
-rows is spread over as many tasks as it has days.
+All are written so that no window ever holds the raw rows of a whole key.
+Rolling rates run over per-day counts; run lengths and earlier values are
+found per day or month first and then carried across these, so a key holding
+a large share of the rows is spread over as many tasks as it has of them.
 """
 
 from __future__ import annotations
@@ -94,3 +94,32 @@ def longest_runs(
         F.sum("_flagged").cast("bigint").alias("flagged"),
         F.max(F.greatest("_inner", "_span")).cast("bigint").alias("longest_run"),
     ).withColumnRenamed("_k", key)
+
+
+def last_before(df: DataFrame, key: str, segment: Column, order: list[str], value: Column, name: str, distance: str) -> DataFrame:
+    """Add to each row the newest non-null ``value`` of its key's earlier rows, and how many rows back that is.
+
+    Rows are ordered by ``order`` within each key, without ties; ``segment``
+    must be a non-decreasing function of that order.  Both new columns are
+    NULL where no earlier row has a value.  Windows hold the rows of one
+    segment; what a segment's first rows look back to comes from a table with
+    one row per segment.
+    """
+    inside = Window.partitionBy(key, "_seg").orderBy(*order)
+    earlier_rows = inside.rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.when(F.col("_value").isNotNull(), F.struct(F.col("_place").alias("place"), F.col("_value").alias("value")))
+    rows = df.withColumn("_seg", segment).withColumn("_value", value).withColumn("_place", F.row_number().over(inside).cast("bigint"))
+    marked = rows.withColumn("_mark", mark)
+
+    segments = marked.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_rows"), F.max_by("_mark", "_mark.place").alias("_last"))
+    earlier_segments = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier_segments), F.lit(0)))
+    last = F.when(F.col("_last").isNotNull(), F.struct((F.col("_last.place") + F.col("_offset")).alias("place"), F.col("_last.value").alias("value")))
+    segments = segments.withColumn("_last", last).withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier_segments))
+
+    looked = marked.withColumn("_here", F.last("_mark", ignorenulls=True).over(earlier_rows))
+    joined = looked.join(segments.select(key, "_seg", "_offset", "_carried"), [key, "_seg"])
+    here = F.col("_here").isNotNull()
+    back = F.when(here, F.col("_place") - F.col("_here.place")).otherwise(F.col("_place") + F.col("_offset") - F.col("_carried.place"))
+    found = F.when(here, F.col("_here.value")).otherwise(F.col("_carried.value"))
+    return joined.select(*df.columns, found.alias(name), back.alias(distance))

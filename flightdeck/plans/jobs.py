@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import approx, versions
-from flightdeck.plans import filters, pipeline, quality, reports
+from flightdeck.plans import aircraft, clean, filters, pipeline, quality, reports
 from flightdeck.sources import feeds
 from flightdeck.sources import tables as stored
 from flightdeck.sources.tables import read_flights, read_table, register_views
@@ -447,3 +447,26 @@ def arrival_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.version_history(read_flights(spark, tables_dir))
+
+
+def monthly_figures_revised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_figures_revised(read_flights(spark, tables_dir))
+
+
+def airport_hub_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.airport_hub_rank(read_flights(spark, tables_dir), pipeline.new_run_dir(work_dir(spark, "airport_hub_rank")))
+
+
+def aircraft_turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.aircraft_turnarounds(read_table(spark, tables_dir, "aircraft_legs"))
+
+
+def knock_on_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.knock_on_delays(read_table(spark, tables_dir, "aircraft_legs"))
+
+
+def clean_flight_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean flight table from all records, and those set aside, and return it as written."""
+    records = clean.all_records(read_flights(spark, tables_dir), *_feeds(spark, tables_dir))
+    lists = (read_table(spark, tables_dir, name) for name in ("airports", "carriers"))
+    return clean.write_clean_flights(records, *lists, pipeline.new_run_dir(work_dir(spark, "clean_flight_table")))

@@ -19,14 +19,14 @@ from flightdeck.functions.parsing import (
     parse_coordinate,
     parse_time,
 )
-from flightdeck.functions.text import canonical_name, hours_between, strip_space
+from flightdeck.functions.text import canonical_name, hours_between, micros_between, strip_space
 from flightdeck.operators.aggregates import count_by
 
 
 def late_published_records(raw: DataFrame, days: int = 7) -> DataFrame:
     """Records published more than ``days`` days after their scheduled departure."""
     sched = parse_time("scheduled_dep")
-    lag_micros = F.timestamp_diff("MICROSECOND", sched, F.col("received_at"))
+    lag_micros = micros_between(sched, "received_at")
     return raw.where(lag_micros > F.lit(days * 86_400_000_000)).select(
         "flight_no",
         "carrier",

@@ -13,6 +13,7 @@ in no punctuality bucket but still counts as a flight.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -44,6 +45,7 @@ from flightdeck.operators.approx import approx_percentiles, distinct_count, heav
 from flightdeck.operators.clustering import weighted_kmeans
 from flightdeck.operators.modeling import cancellation_forecast as forecast_from_monthly
 from flightdeck.operators.modeling import monthly_cancellations, score_late_departures
+from flightdeck.operators.network import hub_scores
 from flightdeck.operators.sequences import longest_runs, rolling_day_counts
 from flightdeck.operators.versions import latest_version
 
@@ -715,3 +717,54 @@ def arrival_punctuality(legs: DataFrame, carriers: DataFrame) -> DataFrame:
     )
     named = arrived.join(carriers.select("carrier_code", "carrier_name"), "carrier_code", "left")
     return named.select("carrier_code", "carrier_name", *arrived.columns[1:])
+
+
+def airport_hub_rank(flights: DataFrame, work_dir: str, damping: float = 0.85, marker: str = S.CANCELLED) -> DataFrame:
+    """Departures, arrivals and network score of every airport; flights from central airports count for more.
+
+    ``work_dir`` takes the interim tables of :func:`flightdeck.operators.network.hub_scores`.
+    """
+    flown = flights.where(P.not_cancelled(marker) & F.col("origin_airport").isNotNull() & F.col("dest_airport").isNotNull())
+    routes = flown.groupBy(F.col("origin_airport").alias("origin"), F.col("dest_airport").alias("dest")).agg(F.count(F.lit(1)).alias("flights"))
+    path = os.path.join(work_dir, "routes")
+    routes.write.parquet(path)
+    routes = flights.sparkSession.read.parquet(path)
+    ends = F.inline(
+        F.array(
+            F.struct(F.col("origin").alias("place"), F.col("flights").alias("out"), F.lit(0).cast("bigint").alias("in")),
+            F.struct(F.col("dest").alias("place"), F.lit(0).cast("bigint").alias("out"), F.col("flights").alias("in")),
+        )
+    )
+    traffic = routes.select(ends).groupBy("place").agg(F.sum("out").alias("departures"), F.sum("in").alias("arrivals"))
+    scored = traffic.join(hub_scores(routes, work_dir, damping), "place")
+    return scored.select(F.col("place").alias("airport_code"), "departures", "arrivals", "score")
+
+
+def monthly_figures_revised(records: DataFrame, days: int = 30, marker: str = S.CANCELLED) -> DataFrame:
+    """Flights, cancellations and late departures of each month as known ``days`` days after it, and now.
+
+    ``records`` are raw.  Both states of a flight come from one aggregate, in
+    which a record is a small number, so that nothing is sorted.
+    """
+    scheduled, actual = parse_time("scheduled_dep"), parse_time("actual_dep")
+    cancelled = F.when(P.is_cancelled_flag(marker), 1).otherwise(0)
+    late = F.when(P.not_cancelled(marker) & (actual > scheduled), 2).otherwise(0)
+    month = F.trunc(F.to_date(scheduled), "month")
+    cutoff = F.date_add(F.add_months(month, 1), days).cast("timestamp_ntz")
+    known = records.where(F.col("flight_no").isNotNull() & scheduled.isNotNull()).select(
+        "flight_no", "scheduled_dep", "received_at", month.alias("_month"), (cancelled + late).alias("_state"), (F.col("received_at") <= cutoff).alias("_by_then")
+    )
+    flights = known.groupBy("flight_no", "scheduled_dep", "_month").agg(
+        F.max_by("_state", F.when(F.col("_by_then"), F.col("received_at"))).alias("_then"),
+        F.max_by("_state", "received_at").alias("_now"),
+    )
+    figures = [
+        figure
+        for moment in ("then", "now")
+        for figure in (
+            F.count(f"_{moment}").alias(f"flights_{moment}"),
+            F.count_if(F.col(f"_{moment}").bitwiseAND(1) > 0).alias(f"cancelled_{moment}"),
+            F.count_if(F.col(f"_{moment}").bitwiseAND(2) > 0).alias(f"late_{moment}"),
+        )
+    ]
+    return flights.groupBy(F.year("_month").alias("year"), F.month("_month").alias("month")).agg(*figures)

@@ -413,3 +413,49 @@ SELECT *, dense_rank() OVER flight AS version,
 FROM records
 WINDOW flight AS (PARTITION BY flight_no, scheduled_dep ORDER BY received_at)
 """
+
+MONTHLY_FIGURES_REVISED_SQL = f"""{TYPED_FLIGHTS}
+, k AS (
+  SELECT flight_no, scheduled_dep, received_at, date_trunc('month', sched) AS m, is_cancelled, is_not_cancelled AND is_late AS is_late,
+         received_at <= date_trunc('month', sched) + INTERVAL 1 MONTH + INTERVAL 30 DAY AS by_then
+  FROM t WHERE flight_no IS NOT NULL AND sched IS NOT NULL
+), states AS (
+  SELECT m, bool_or(by_then) AS known_then,
+         arg_max(is_cancelled, received_at) FILTER (by_then) AS cancelled_then, arg_max(is_late, received_at) FILTER (by_then) AS late_then,
+         arg_max(is_cancelled, received_at) AS cancelled_now, arg_max(is_late, received_at) AS late_now
+  FROM k GROUP BY flight_no, scheduled_dep, m
+)
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+       count(*) FILTER (known_then) AS flights_then, count(*) FILTER (cancelled_then) AS cancelled_then, count(*) FILTER (late_then) AS late_then,
+       count(*) AS flights_now, count(*) FILTER (cancelled_now) AS cancelled_now, count(*) FILTER (late_now) AS late_now
+FROM states GROUP BY ALL
+"""
+
+_LEGS_IN_ORDER = """
+WITH legs AS (
+  SELECT *, lag(leg_id) OVER a AS previous_leg_id, lag(dest_airport) OVER a AS previous_dest,
+         lag(scheduled_arr) OVER a AS planned_landing, lag(actual_arr) OVER a AS landing, row_number() OVER a AS place
+  FROM aircraft_legs WHERE aircraft IS NOT NULL AND scheduled_dep IS NOT NULL
+  WINDOW a AS (PARTITION BY aircraft ORDER BY scheduled_dep, leg_id)
+)
+"""
+
+AIRCRAFT_TURNAROUNDS_SQL = f"""{_LEGS_IN_ORDER}
+SELECT leg_id, previous_leg_id, aircraft, origin_airport AS airport,
+       date_diff('microsecond', planned_landing, scheduled_dep) / 60000000.0 AS planned_min,
+       date_diff('microsecond', landing, actual_dep) / 60000000.0 AS actual_min
+FROM legs WHERE origin_airport = previous_dest
+"""
+
+KNOCK_ON_DELAYS_SQL = f"""{_LEGS_IN_ORDER}
+, k AS (
+  SELECT *, coalesce(actual_dep > scheduled_dep AND origin_airport = previous_dest
+                     AND landing > scheduled_dep - INTERVAL 30 MINUTE, false) AS knocked_on
+  FROM legs
+), r AS (
+  SELECT *, max(place) FILTER (NOT knocked_on) OVER (PARTITION BY aircraft ORDER BY place) AS root FROM k
+)
+SELECT r.leg_id, r.aircraft, s.leg_id AS root_leg_id, s.origin_airport AS root_airport, r.place - r.root AS steps,
+       date_diff('microsecond', r.scheduled_dep, r.actual_dep) / 60000000.0 AS delay_min
+FROM r JOIN r s ON s.aircraft = r.aircraft AND s.place = r.root WHERE r.knocked_on
+"""

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck import schema as S
 from flightdeck.functions import predicates as P
 from flightdeck.functions.parsing import parse_time
+from flightdeck.functions.text import micros_between
 from flightdeck.operators.aggregates import month_by_year, punctuality_aggs
 from flightdeck.sources.tables import normalize_flights
 from flightdeck.streaming.sinks import read_all_batches, read_latest_batch, write_batch_output
@@ -176,7 +177,7 @@ def stream_watermarked_daily_counts(
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     # The written clock time as an instant on the UTC time line, so one-day
     # windows are calendar days whatever the session time zone.
-    event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, parse_time("scheduled_dep")))
+    event = F.timestamp_micros(micros_between(epoch, parse_time("scheduled_dep")))
     rows = records.select(event.alias("event_time")).where(F.col("event_time").isNotNull())
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("window.start")) / F.lit(86_400_000_000)).cast("int"))
     counts = (

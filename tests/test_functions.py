@@ -148,3 +148,14 @@ def test_accents_of_every_script_fold_alike(spark):
     rows = [(unicodedata.normalize(form, name), name) for name in names for form in ("NFC", "NFD")]
     got = spark.createDataFrame(rows, "written string, name string").select("name", canonical_name("written")).distinct().collect()
     assert len(got) == len(names)
+
+
+def test_minutes_between_ignores_daylight_saving(spark):
+    """Clocks in the session's zone skipped the first hour of 18 October 2015 and repeated one on 21 February 2016."""
+    from flightdeck.functions.text import micros_between, minutes_between
+
+    times = [("2015-10-17T21:30:00", "2015-10-18T00:35:00", 185.0), ("2016-02-20T23:30:00", "2016-02-21T01:00:00", 90.0),
+             ("2015-10-18T00:35:00", "2015-10-17T21:30:30", -184.5), ("2015-01-01T00:00:00", "2016-01-02T00:00:00.000001", 366 * 1440 + 1 / 6e7)]
+    df = spark.createDataFrame(times, "s string, e string, m double").select(parse_time("s").alias("s"), parse_time("e").alias("e"), "m")
+    for row in df.select(minutes_between("s", "e").alias("got"), micros_between("s", "e").alias("micros"), "m").collect():
+        assert row.got == row.m and row.micros == round(row.m * 6e7)

@@ -70,6 +70,8 @@ CASES = {
     "route_delay_minutes": (jobs.route_delay_minutes, Q.ROUTE_DELAY_MINUTES_SQL),
     "carrier_reason_matrix": (jobs.carrier_reason_matrix, Q.CARRIER_REASON_MATRIX_SQL),
     "airport_departure_punctuality": (jobs.airport_departure_punctuality, Q.AIRPORT_DEPARTURE_PUNCTUALITY_SQL),
+    "aircraft_turnarounds": (jobs.aircraft_turnarounds, Q.AIRCRAFT_TURNAROUNDS_SQL),
+    "knock_on_delays": (jobs.knock_on_delays, Q.KNOCK_ON_DELAYS_SQL),
 }
 
 FEED_CASES = {
@@ -81,9 +83,12 @@ FEED_CASES = {
     "feed_delivery_lag": (jobs.feed_delivery_lag, FQ.FEED_DELIVERY_LAG_SQL),
 }
 
-# latest_flight_version may keep any of several records tied on received_at;
-# only the small odd-rows table has such ties, so it is compared on sf0.01.
-SF_ONLY = {"latest_flight_version": (jobs.latest_flight_version, Q.LATEST_FLIGHT_VERSION_SQL)}
+# Any of several records tied on received_at may be a flight's current one;
+# only the small odd-rows table has such ties, so these are compared on sf0.01.
+SF_ONLY = {
+    "latest_flight_version": (jobs.latest_flight_version, Q.LATEST_FLIGHT_VERSION_SQL),
+    "monthly_figures_revised": (jobs.monthly_figures_revised, Q.MONTHLY_FIGURES_REVISED_SQL),
+}
 
 
 def _check(spark, tables_dir, job, sql):
