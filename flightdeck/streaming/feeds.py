@@ -68,7 +68,7 @@ def incremental_feed_ingest(
         delivered = batch.select(F.col("file_id").cast("bigint").alias("file_id"), "delivered_at")
         order = ["delivered_at", "file_id", "line_no"]
         ordered = records.join(delivered, "file_id").repartitionByRange(*order).sortWithinPartitions(*order)
-        write_batch_output(ordered.select(*records.columns), out_dir, batch_id)
+        write_batch_output(ordered.select(*records.columns), out_dir, batch_id, summary=lambda loaded: loaded)
 
     writer = deliveries.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -27,7 +27,7 @@ from flightdeck.functions.parsing import parse_time
 from flightdeck.functions.text import micros_between
 from flightdeck.operators.aggregates import month_by_year, punctuality_aggs
 from flightdeck.sources.tables import normalize_flights
-from flightdeck.streaming.sinks import read_all_batches, read_latest_batch, write_batch_output
+from flightdeck.streaming.sinks import newest_rows, read_all_batches, read_latest_batch, write_batch_output
 
 
 def read_flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,6 +62,14 @@ def _complete_mode_job(result: DataFrame, out_dir: str, checkpoint_dir: str, ava
     return _run(writer, checkpoint_dir, available_now)
 
 
+def _changes_job(result: DataFrame, key: list[str], out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Stateful aggregate of which every batch writes the rows it changed; the newest row of each key counts."""
+    writer = result.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id, summary=lambda changes: newest_rows(changes, key))
+    )
+    return _run(writer, checkpoint_dir, available_now)
+
+
 # Month-by-year outbound counts --------------------------------------------------------
 
 FLIGHTS_BY_MONTH_SCHEMA = T.StructType(
@@ -141,20 +149,11 @@ def stream_daily_departures(
         F.count_if(P.is_cancelled_flag(marker)).alias("cancelled"),
         F.count_if(F.coalesce(P.not_cancelled(marker) & P.late(), F.lit(False))).alias("late"),
     )
-    writer = daily.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id)
-    )
-    return _run(writer, checkpoint_dir, available_now)
-
-
-def _newest_per_key(changes: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
-    newest = changes.groupBy(*key).agg(F.max(F.struct("batch_id", *[c for c in cols if c not in key])).alias("_v"))
-    return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in cols if c not in key])
+    return _changes_job(daily, ["day"], out_dir, checkpoint_dir, available_now)
 
 
 def daily_departures_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_all_batches(spark, out_dir, DAILY_SCHEMA)
-    return _newest_per_key(changes, ["day"], [f.name for f in DAILY_SCHEMA.fields])
+    return newest_rows(read_all_batches(spark, out_dir, DAILY_SCHEMA), ["day"]).drop("batch_id")
 
 
 # Watermarked daily counts -------------------------------------------------------------
@@ -186,15 +185,11 @@ def stream_watermarked_daily_counts(
         .agg(F.count(F.lit(1)).alias("flights"))
         .select(day.alias("day"), "flights")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id)
-    )
-    return _run(writer, checkpoint_dir, available_now)
+    return _changes_job(counts, ["day"], out_dir, checkpoint_dir, available_now)
 
 
 def watermarked_daily_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_all_batches(spark, out_dir, WATERMARKED_SCHEMA)
-    return _newest_per_key(changes, ["day"], ["day", "flights"])
+    return newest_rows(read_all_batches(spark, out_dir, WATERMARKED_SCHEMA), ["day"]).drop("batch_id")
 
 
 # Exact-repeat removal -----------------------------------------------------------------
@@ -232,10 +227,7 @@ def stream_upsert_flight_state(records: DataFrame, out_dir: str, checkpoint_dir:
     valid = records.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull())
     state = valid.groupBy("flight_no", "scheduled_dep").agg(F.max(F.struct("received_at", *rest)).alias("_v"))
     current = state.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
-    writer = current.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id)
-    )
-    return _run(writer, checkpoint_dir, available_now)
+    return _changes_job(current, ["flight_no", "scheduled_dep"], out_dir, checkpoint_dir, available_now)
 
 
 def flight_state_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from flightdeck.sources.feeds import ingest_feed_files
 from flightdeck.sources.tables import normalize_flights
 from flightdeck.streaming import feeds as stream_feeds
 from flightdeck.streaming import flights as st
+from flightdeck.streaming import sinks
 from tests.compare import assert_same_rows
 
 
@@ -74,8 +75,9 @@ def test_unfinished_batch_attempt_is_ignored(spark, data_root, scratch):
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
     out, ckpt = st.stream_locations(scratch, "month")
     # An attempt that stopped before finishing: files but no success marker.
-    raw.limit(5).write.parquet(os.path.join(out, "batch=00000000000000000000", "attempt=stopped"))
-    os.remove(os.path.join(out, "batch=00000000000000000000", "attempt=stopped", "_SUCCESS"))
+    stopped = os.path.join(out, "group=000000000000000000", "batch=00000000000000000000", "attempt=stopped")
+    raw.limit(5).write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
     records = spark.readStream.schema(raw.schema).option("pathGlobFilter", "flight_legs.parquet").parquet(os.path.join(data_root, "sf0.001"))
     st.stream_flights_by_month(records, out, ckpt)
     assert _rows(st.flights_by_month_result(spark, out)) == _rows(reports.flights_by_month(normalize_flights(raw)))
@@ -138,3 +140,26 @@ def test_feed_lines_that_land_during_the_stream_are_loaded(spark, data_root, scr
         files.where(now).write.mode("append").parquet(os.path.join(scratch, "feed_files.parquet"))
         got = jobs.incremental_feed_ingest(spark, scratch)
     assert sorted_rows(_rows(got)) == sorted_rows(_rows(ingest_feed_files(files, lines)))
+
+
+def test_many_batches_are_read_from_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "GROUP", 5)
+    newest = {}
+
+    def write(n):
+        rows = [(n % 3, n), (n % 4, n)] if n % 3 != n % 4 else [(n % 3, n)]
+        batch = spark.createDataFrame(rows, "key int, value int").coalesce(1)
+        sinks.write_batch_output(batch, scratch, n, summary=lambda changes: sinks.newest_rows(changes, ["key"]))
+        newest.update(dict(rows))
+
+    for n in range(23):
+        write(n)
+        if n == 10:
+            # A run that stopped while summing up the second group left no success marker; the batch runs again.
+            summary = os.path.join(scratch, "group=000000000000000001", "summary")
+            os.remove(os.path.join(summary, os.listdir(summary)[0], "_SUCCESS"))
+            write(n)
+    summaries, batches = sinks.output_folders(spark, scratch)
+    assert (len(summaries), len(batches)) == (4, 3)
+    changes = sinks.read_all_batches(spark, scratch, spark.createDataFrame([], "key int, value int").schema)
+    assert {r.key: r.value for r in sinks.newest_rows(changes, ["key"]).collect()} == newest
