@@ -4,7 +4,9 @@ Texts are ordered by hash, so that equal texts lie side by side and every
 shard is a random sample.  Neighbours are summed into at most ``RUNS`` runs;
 over their sizes a binary search finds the smallest capacity with which
 ``shards`` shards suffice, each trial filling shards greedily from the left.
-The search works on one bounded array inside a single expression.
+Within that capacity the shards then take even parts; only a group of equal
+texts above it makes a shard larger.  The search works on one bounded array
+inside a single expression.
 """
 
 from __future__ import annotations
@@ -23,43 +25,68 @@ DOCUMENT_BYTES = 8
 
 
 def _fill(runs: Column, capacity: Column) -> Column:
-    """Greedy filling from the left: ``load`` of the open shard and the ``starts`` of all shards."""
-    begin = F.struct(F.lit(0).cast("bigint").alias("load"), F.array(F.lit(0)).alias("starts"))
+    """First run of each shard in greedy filling from the left; a run above the capacity has a shard of its own."""
+    begin = F.struct((capacity + 1).alias("load"), F.array().cast("array<int>").alias("starts"))
 
     def put(shard: Column, run: Column) -> Column:
         load = shard["load"] + run["size"]
         opened = F.struct(run["size"].alias("load"), F.concat(shard["starts"], F.array(run["run"])).alias("starts"))
         return F.when(load > capacity, opened).otherwise(F.struct(load.alias("load"), shard["starts"].alias("starts")))
 
-    return F.aggregate(runs, begin, put)
+    return F.aggregate(runs, begin, put)["starts"]
+
+
+def _fill_evenly(runs: Column, shards: int, capacity: Column, ends: Column) -> Column:
+    """First run of each shard when each takes an even part of what is left, within the capacity.
+
+    ``ends`` are the last runs of the shards filled greedily from the right:
+    the runs after ``ends[k]`` fit into ``k`` shards.
+    """
+    # A run above the capacity fills one shard, so it counts as one when the rest is shared out.
+    rest = F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + F.least(run["size"], capacity))
+    begin = F.struct((capacity + 1).alias("load"), F.array().cast("array<int>").alias("starts"), rest.alias("rest"), F.size(runs).alias("runs"))
+
+    def put(shard: Column, run: Column) -> Column:
+        load, unopened = shard["load"] + run["size"], shards - F.size(shard["starts"])
+        fits = run["run"] > F.coalesce(F.get(ends, unopened), F.lit(-1))
+        even = (shard["load"] + run["size"] / 2) * (unopened + 1) >= shard["load"] + shard["rest"]
+        opens = (load > capacity) | (shard["runs"] <= unopened) | (fits & even)
+        return F.struct(
+            F.when(opens, run["size"]).otherwise(load).alias("load"),
+            F.when(opens, F.concat(shard["starts"], F.array(run["run"]))).otherwise(shard["starts"]).alias("starts"),
+            (shard["rest"] - F.least(run["size"], capacity)).alias("rest"),
+            (shard["runs"] - 1).alias("runs"),
+        )
+
+    return F.aggregate(runs, begin, put)["starts"]
 
 
 def shard_starts(runs: DataFrame, shards: int) -> DataFrame:
-    """One row, ``starts``: the first run of each shard under the smallest feasible capacity.
+    """One row, ``starts``: the first run of each shard, no shard being larger than the best cut needs.
 
-    ``runs`` has the columns ``run`` and ``size``.
+    ``runs`` has the columns ``run`` (from 0) and ``size``.  A run too large for
+    an even share has a shard of its own, and the others share the rest; with
+    at least as many runs as shards, none is empty.
     """
     listed = runs.agg(
         F.sort_array(F.collect_list(F.struct(F.col("run").cast("int").alias("run"), F.col("size")))).alias("runs"),
-        F.coalesce(F.max("size"), F.lit(0)).alias("largest"),
-        F.coalesce(F.sum("size"), F.lit(0)).alias("total"),
+        # An even share plus the largest run always suffices.
+        (F.ceil(F.coalesce(F.sum("size"), F.lit(0)) / shards) + F.coalesce(F.max("size"), F.lit(0))).cast("bigint").alias("enough"),
     )
-    # An even share plus the largest run always suffices; neither an even share less one nor less than the largest run does.
-    share = F.ceil(F.col("total") / shards).cast("bigint")
-    bounds = F.struct(F.greatest("largest", share).alias("low"), (share + F.col("largest")).alias("high"))
-    steps = F.sequence(F.lit(1), F.length(F.bin("largest")) + 1)
+    bounds = F.struct(F.lit(0).cast("bigint").alias("low"), F.col("enough").alias("high"))
+    steps = F.sequence(F.lit(1), F.length(F.bin("enough")))
 
     def halve(range_: Column, _: Column) -> Column:
         middle = F.floor((range_["low"] + range_["high"]) / 2).cast("bigint")
-        enough = F.size(_fill(F.col("runs"), middle)["starts"]) <= shards
+        enough = F.size(_fill(F.col("runs"), middle)) <= shards
         lower = F.struct(range_["low"].alias("low"), middle.alias("high"))
         upper = F.struct(F.least(middle + 1, range_["high"]).alias("low"), range_["high"].alias("high"))
         return F.when(enough, lower).otherwise(upper)
 
-    capacity = F.aggregate(steps, bounds, halve)["high"]
-    # As a lambda's argument the capacity is searched once, not for each run.
-    filled = F.transform(F.array(capacity), lambda found: _fill(F.col("runs"), found))[0]
-    return listed.select(filled["starts"].alias("starts"))
+    # As lambdas' arguments the capacity and the ends are found once, not for each run.
+    capacity = F.array(F.aggregate(steps, bounds, halve)["high"])
+    filled = F.transform(capacity, lambda c: F.transform(F.array(_fill(F.reverse("runs"), c)), lambda ends: _fill_evenly(F.col("runs"), shards, c, ends))[0])[0]
+    return listed.select(filled.alias("starts"))
 
 
 def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

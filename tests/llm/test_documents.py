@@ -29,6 +29,19 @@ def test_shard_capacity_is_the_smallest(spark):
         assert len(starts) <= 4 and max(loads) == _smallest_capacity(sizes, 4)
 
 
+def test_large_groups_leave_no_shard_empty(spark):
+    choose = random.Random(6)
+    small = [choose.randint(1, 50) for _ in range(2000)]
+    for large in ([sum(small) // 2], [sum(small), 1500, sum(small) // 3], [1200] * 30):
+        sizes = small.copy()
+        for size in large:
+            sizes.insert(choose.randrange(len(sizes)), size)
+        starts = sharding.shard_starts(spark.createDataFrame(list(enumerate(sizes)), "run int, size long"), 24).first().starts
+        loads = [sum(sizes[a:b]) for a, b in zip(starts, [*starts[1:], len(sizes)])]
+        others = [load for load in loads if load < 5000]
+        assert len(loads) == 24 and sum(loads) == sum(sizes) and min(others) > 0.5 * np.mean(others)
+
+
 def test_shards_keep_equal_texts_together(spark, odd_docs):
     got = sharding.assign_shards(odd_docs, 4).collect()
     slots, shards = defaultdict(list), defaultdict(set)
