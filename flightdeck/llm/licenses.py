@@ -1,24 +1,27 @@
 """License texts and notices inside documents, found by how well known wordings compress them.
 
-Lines with a legal cue begin a candidate block.  The block is compressed with
-each known wording as a raw zstandard dictionary; the wordings that shrink it
-most are then compared with it word by word, and the closest one is reported
-with every difference, as long as these are few.
+Every legal cue in the words of a text opens a candidate, whatever the line
+breaks.  For each known wording the block that it would cover around the cue is
+compressed with the wording as a raw zstandard dictionary; the wordings that
+shrink theirs most are then compared word by word, and the closest one is
+reported with every difference, as long as these are few.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A line that may begin a license text or notice.
-CUE = r"(?i)licen[sc]e|copyright|permission to use|permission is hereby|redistribution and use"
+#: Words that license texts and notices contain; line breaks and comment signs may stand between them.
+CUE = r"(?i)licen[sc]e|copyright|permission[^a-z0-9]+(?:to[^a-z0-9]+use|is[^a-z0-9]+hereby)|redistribution[^a-z0-9]+and[^a-z0-9]+use"
 #: Wordings compared word by word: those that shrink the block most.
 FINALISTS = 3
 #: Missing and added words that a match may have, as a share of the wording's words.
@@ -90,61 +93,115 @@ FOUND_SCHEMA = pa.schema(
     ]
 )
 
-_words = regex.compile(r"[\p{L}\p{N}][\p{L}\p{N}.\-]*[\p{L}\p{N}]|[\p{L}\p{N}]").findall
+_word = regex.compile(r"[\p{L}\p{N}][\p{L}\p{N}.\-]*[\p{L}\p{N}]|[\p{L}\p{N}]")
+_cue = regex.compile(CUE)
+
+
+class _Words(NamedTuple):
+    """Lower-case words of a text, where each starts and ends, and the cues: number and first letters of the word."""
+
+    words: list[str]
+    starts: list[int]
+    ends: list[int]
+    cues: list[tuple[int, str]]
+
+
+def _read(text: str) -> _Words:
+    matches = [(m.group().lower(), *m.span()) for m in _word.finditer(text)]
+    words, starts, ends = ([m[k] for m in matches] for k in range(3))
+    return _Words(words, starts, ends, [(bisect_right(starts, m.start()) - 1, m.group()[:5].lower()) for m in _cue.finditer(text)])
+
+
+class _Wording(NamedTuple):
+    license: str
+    words: list[str]
+    distinct: frozenset[str]
+    cues: list[tuple[int, str]]
+    compressor: object
+
+    @property
+    def allowed(self) -> int:
+        """Missing and added words that a match may have."""
+        return int(len(self.words) * MAX_DIFFERENCE)
 
 
 @lru_cache(maxsize=1)
-def _wordings() -> list[tuple[str, list[str], object]]:
+def _wordings() -> list[_Wording]:
     import zstandard
 
-    def compressor(text: str):
-        return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+    def compressor(words: list[str]):
+        return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
-    return [(license, _words(text.lower()), compressor(" ".join(_words(text.lower())))) for license, text in WORDINGS]
+    read = [(license, _read(text)) for license, text in WORDINGS]
+    return [_Wording(license, r.words, frozenset(r.words), r.cues, compressor(r.words)) for license, r in read]
 
 
-def _differences(wording: list[str], block: list[str]) -> tuple[list[str], list[str], int]:
-    """Words of the wording that the block lacks, words that it adds in between, and where the match ends."""
-    matches = [m for m in SequenceMatcher(None, wording, block, autojunk=False).get_matching_blocks() if m.size]
-    if not matches:
-        return wording, [], 0
-    begin, end = matches[0].b, matches[-1].b + matches[-1].size
-    in_wording = {k for m in matches for k in range(m.a, m.a + m.size)}
-    in_block = {k for m in matches for k in range(m.b, m.b + m.size)}
-    missing = [w for k, w in enumerate(wording) if k not in in_wording]
-    return missing, [block[k] for k in range(begin, end) if k not in in_block], end
+class _Match(NamedTuple):
+    """Where a wording matches, and the numbers of its words that are missing and of the text's words that are added."""
 
+    begin: int
+    end: int
+    missing: list[int]
+    added: list[int]
 
-def find_licenses(text: str) -> list[dict]:
-    """Licenses of one text in order: ``line`` (from 0), ``license``, ``reduction``, ``missing_words`` and ``added_words``."""
+
+def _compare(wording: list[str], words: list[str], first: int, last: int) -> _Match | None:
+    """The wording's match within ``words[first:last]``, leaving out common words far from the rest."""
+    blocks = [m for m in SequenceMatcher(None, wording, words[first:last], autojunk=False).get_matching_blocks() if m.size]
+    # The run of blocks with the most matching words less the words between them.
+    best, value, opened = (0, 0, 0), 0, 0
+    for k, block in enumerate(blocks):
+        gap = block.b - blocks[k - 1].b - blocks[k - 1].size if k else 0
+        if value <= gap:
+            value, opened, gap = 0, k, 0
+        value += block.size - gap
+        best = max(best, (value, opened, k + 1), key=lambda b: b[0])
+    blocks = blocks[best[1] : best[2]]
+    if not blocks:
+        return None
+    begin, end = first + blocks[0].b, first + blocks[-1].b + blocks[-1].size
+    in_wording = {k for m in blocks for k in range(m.a, m.a + m.size)}
+    in_words = {first + k for m in blocks for k in range(m.b, m.b + m.size)}
+    return _Match(begin, end, [k for k in range(len(wording)) if k not in in_wording], [k for k in range(begin, end) if k not in in_words])
+
+
+def _closest(read: _Words, cue: tuple[int, str], first: int) -> tuple[_Wording, float, _Match] | None:
+    """The wording that matches longest around a cue, not before word ``first``, with its reduction."""
     import zstandard
 
-    plain, cue, lines, found, next_line = zstandard.ZstdCompressor(), regex.compile(CUE), text.split("\n"), [], 0
-    longest = max(len(wording) for _, wording, _ in _wordings())
-    for number, line in enumerate(lines):
-        if number < next_line or not cue.search(line):
+    plain, (at, kind), words = zstandard.ZstdCompressor(), cue, read.words
+    longest = max(len(w.words) for w in _wordings()) * 2
+    near, ranked = set(words[max(first, at - longest) : at + longest]), []
+    for wording in _wordings():
+        if len(wording.distinct - near) > wording.allowed:
+            continue
+        for place in {place for place, other in wording.cues if other == kind}:
+            begin = at - place
+            block = " ".join(words[max(first, begin) : begin + len(wording.words)]).encode()
+            ranked.append((1 - len(wording.compressor.compress(block)) / len(plain.compress(block)), begin, wording))
+    ranked.sort(key=lambda r: (-r[0], r[1]))
+    best, most = None, 0
+    for reduction, begin, wording in ranked[:FINALISTS]:
+        match = _compare(wording.words, words, max(first, begin - wording.allowed), begin + len(wording.words) + wording.allowed)
+        if not match or not match.begin <= at < match.end:
             continue
-        block, line_ends = [], []
-        for following in lines[number:]:
-            block += _words(following.lower())
-            line_ends.append(len(block))
-            if len(block) > longest * (1 + MAX_DIFFERENCE):
-                break
-        ranked = []
-        for license, wording, compressor in _wordings():
-            # A longer line may lead up to the notice, so the block reaches to the line's end at least.
-            part = " ".join(block[: max(line_ends[0], len(wording))]).encode()
-            ranked.append((1 - len(compressor.compress(part)) / len(plain.compress(part)), license, wording))
-        ranked.sort(key=lambda r: -r[0])
-        best = None
-        for reduction, license, wording in ranked[:FINALISTS]:
-            missing, added, end = _differences(wording, block[: max(line_ends[0], len(wording) + int(len(wording) * MAX_DIFFERENCE))])
-            share = (len(missing) + len(added)) / len(wording)
-            if share <= MAX_DIFFERENCE and (best is None or (share, -len(wording)) < best[0]):
-                best = (share, -len(wording)), end, {"line": number, "license": license, "reduction": reduction, "missing_words": missing, "added_words": added}
-        if best:
-            found.append(best[2])
-            next_line = number + 1 + sum(end < best[1] for end in line_ends)
+        differences = len(match.missing) + len(match.added)
+        if differences <= wording.allowed and len(wording.words) - differences > most:
+            best, most = (wording, reduction, match), len(wording.words) - differences
+    return best
+
+
+def find_licenses(text: str) -> list[dict]:
+    """Licenses of one text in order: ``line`` (from 0), ``license``, ``reduction``, ``missing_words`` and ``added_words``."""
+    read, found, first = _read(text), [], 0
+    for cue in read.cues:
+        closest = _closest(read, cue, first) if cue[0] >= first else None
+        if closest:
+            wording, reduction, match = closest
+            missing, added = [wording.words[k] for k in match.missing], [read.words[k] for k in match.added]
+            line = text.count("\n", 0, read.starts[match.begin])
+            found.append({"line": line, "license": wording.license, "reduction": reduction, "missing_words": missing, "added_words": added})
+            first = match.end
     return found
 
 

@@ -76,6 +76,19 @@ def test_licenses(spark, odd_docs):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def _found(text):
+    return [r["license"] for r in licenses.find_licenses(text)]
+
+
+def test_licenses_whatever_the_line_breaks():
+    # Made-up documents around well-known notices.
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    gnu = "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version. */"
+    assert _found("# " + mozilla) == ["MPL-2.0"] and _found("int a;\n\n" + gnu) == ["GPL-3.0-or-later"]
+    assert _found("Released under the MIT License. Licensed under CC BY 4.0. The rest is licensed under the Apache License, Version 2.0.") == ["MIT", "CC-BY-4.0", "Apache-2.0"]
+    assert [r["line"] for r in licenses.find_licenses("a\nb " + mozilla + "\n" + gnu)] == [1, 4]
+
+
 def test_escaped_text_holds_no_control_string():
     template, choose = chat.ChatTemplate(50257), random.Random(3)
     parts = ["<", "[", "\\", "|turn|>", "s>", "/s>", "INST]", "|end|>", "a", "</s>"]
