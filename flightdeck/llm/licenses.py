@@ -2,9 +2,10 @@
 
 Every legal cue in the words of a text opens a candidate, whatever the line
 breaks.  For each known wording the block that it would cover around the cue is
-compressed with the wording as a raw zstandard dictionary; the wordings that
-shrink theirs most are then compared word by word, and the closest one is
-reported with every difference, as long as these are few.
+compressed with the wording as a raw zstandard dictionary.  The wordings are
+then compared word by word, those that shrink theirs most first, until none that
+is left can match longer; the longest match is reported with every difference,
+as long as these are few.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from pyspark.sql import functions as F
 
 #: Words that license texts and notices contain; line breaks and comment signs may stand between them.
 CUE = r"(?i)licen[sc]e|copyright|permission[^a-z0-9]+(?:to[^a-z0-9]+use|is[^a-z0-9]+hereby)|redistribution[^a-z0-9]+and[^a-z0-9]+use"
-#: Wordings compared word by word: those that shrink the block most.
-FINALISTS = 3
 #: Missing and added words that a match may have, as a share of the wording's words.
 MAX_DIFFERENCE = 0.1
 
@@ -181,7 +180,9 @@ def _closest(read: _Words, cue: tuple[int, str], first: int) -> tuple[_Wording,
             ranked.append((1 - len(wording.compressor.compress(block)) / len(plain.compress(block)), begin, wording))
     ranked.sort(key=lambda r: (-r[0], r[1]))
     best, most = None, 0
-    for reduction, begin, wording in ranked[:FINALISTS]:
+    for reduction, begin, wording in ranked:
+        if len(wording.words) <= most:
+            continue
         match = _compare(wording.words, words, max(first, begin - wording.allowed), begin + len(wording.words) + wording.allowed)
         if not match or not match.begin <= at < match.end:
             continue

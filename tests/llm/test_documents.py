@@ -89,6 +89,21 @@ def test_licenses_whatever_the_line_breaks():
     assert [r["line"] for r in licenses.find_licenses("a\nb " + mozilla + "\n" + gnu)] == [1, 4]
 
 
+def test_short_notices_in_long_lines():
+    # Made-up prose, partly of words that license texts use too.
+    choose, legal = random.Random(7), " ".join(text for _, text in licenses.WORDINGS if len(text) > 200).split()
+    for license, text in licenses.WORDINGS:
+        for share in (0, 0.5, 1):
+            prose = [choose.choice(legal) if choose.random() < share else choose.choice("the river town had made of old stone and its".split()) for _ in range(500)]
+            assert license in _found(" ".join(prose) + ". " + text)
+
+
+def test_adjacent_licenses():
+    every = [license for license, _ in licenses.WORDINGS]
+    for between in (" ", " and so on ", "\n"):
+        assert _found(between.join(text for _, text in licenses.WORDINGS)) == every
+
+
 def test_escaped_text_holds_no_control_string():
     template, choose = chat.ChatTemplate(50257), random.Random(3)
     parts = ["<", "[", "\\", "|turn|>", "s>", "/s>", "INST]", "|end|>", "a", "</s>"]
