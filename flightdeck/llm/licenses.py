@@ -5,7 +5,7 @@ breaks.  For each known wording the block that it would cover around the cue is
 compressed with the wording as a raw zstandard dictionary.  The wordings are
 then compared word by word, those that shrink theirs most first, until none that
 is left can match longer; the longest match is reported with every difference,
-as long as these are few.
+as long as these are few and none makes it another license.
 """
 
 from __future__ import annotations
@@ -25,6 +25,23 @@ from pyspark.sql import functions as F
 CUE = r"(?i)licen[sc]e|copyright|permission[^a-z0-9]+(?:to[^a-z0-9]+use|is[^a-z0-9]+hereby)|redistribution[^a-z0-9]+and[^a-z0-9]+use"
 #: Missing and added words that a match may have, as a share of the wording's words.
 MAX_DIFFERENCE = 0.1
+#: Names, or parts of them, that tell licenses apart: a match may neither lack nor add one.
+NAMES = frozenset(
+    "affero agpl alike apache attribution bsd commercial commons creative derivatives gnu gpl isc later lesser lgpl "
+    "mit mozilla mpl noderivatives noderivs noncommercial sharealike".split()
+)
+#: Words of further conditions, which a match may not add.
+CONDITIONS = frozenset(["advertising", "except", "must", "not", "only", "unless"])
+#: Any word right after one of these counts as a name too, such as a version number.
+BEFORE_NAMES = frozenset(["gnu", "v", "version"])
+#: What follows a match when the text is another license: later versions, or further conditions.
+_OR_LATER = r"\+|\W*(?:or|and)\W+(?:\w+\W+){0,6}?(?:later|newer|higher|greater)\b"
+CONTINUED = {
+    "GPL-2.0-only": _OR_LATER,
+    "GPL-3.0-only": _OR_LATER,
+    "BSD-2-Clause": r"\W*(?:3|iii|c\)(?!\W*\d)|neither|all\W+advertising|the\W+names?\W+of)(?!\w)",
+    "MIT": r"\W*except\W+as\W+contained\W+in\W+this\W+notice\b",
+}
 
 _WARRANTY = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
@@ -33,19 +50,37 @@ _WARRANTY = (
     "TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
 )
 
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+    "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
+    "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+    "Software. "
+)
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+    "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution. "
+)
+
+_ENDORSE = "may be used to endorse or promote products derived from this software without specific prior written permission."
+_NO_ENDORSEMENT = "Neither the name of the copyright holder nor the names of its contributors " + _ENDORSE
+
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+    "Free Software Foundation, "
+)
+_ANY_LATER = "either version {} of the License, or (at your option) any later version."
+
 #: Wordings by SPDX identifier: full texts, file headers and short notices.
 WORDINGS: tuple[tuple[str, str], ...] = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
-        "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
-        "Software. " + _WARRANTY,
-    ),
+    ("MIT", _MIT + _WARRANTY),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -59,14 +94,7 @@ WORDINGS: tuple[tuple[str, str], ...] = (
         "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     ),
-    (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
-        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
-        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
-        "materials provided with the distribution.",
-    ),
+    ("BSD-2-Clause", _BSD),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     (
         "GPL-3.0-or-later",
@@ -79,6 +107,42 @@ WORDINGS: tuple[tuple[str, str], ...] = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("JSON", _MIT + "The Software shall be used for Good, not Evil. " + _WARRANTY),
+    (
+        "X11",
+        _MIT + _WARRANTY + " Except as contained in this notice, the name of the copyright holder shall not be used in advertising or otherwise "
+        "to promote the sale, use or other dealings in this Software without prior written authorization from the copyright holder.",
+    ),
+    ("BSD-3-Clause", _BSD + "3. " + _NO_ENDORSEMENT),
+    ("BSD-3-Clause", _BSD + "3. The name of the author " + _ENDORSE.replace("may be", "may not be")),
+    (
+        "BSD-4-Clause",
+        _BSD + "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+        "This product includes software developed by the organization. 4. " + _NO_ENDORSEMENT,
+    ),
+    ("GPL-2.0-or-later", _GNU.format("program", "General Public License") + _ANY_LATER.format("2")),
+    ("LGPL-2.0-or-later", _GNU.format("library", "Library General Public License") + _ANY_LATER.format("2")),
+    ("LGPL-2.1-or-later", _GNU.format("library", "Lesser General Public License") + _ANY_LATER.format("2.1")),
+    ("LGPL-3.0-or-later", _GNU.format("program", "Lesser General Public License") + _ANY_LATER.format("3")),
+    ("AGPL-3.0-or-later", _GNU.format("program", "Affero General Public License") + _ANY_LATER.format("3")),
+    ("GPL-2.0-only", _GNU.format("program", "General Public License") + "version 2 of the License."),
+    ("GPL-2.0-only", _GNU.format("program", "General Public License version 2").removesuffix(", ") + "."),
+    ("GPL-3.0-only", _GNU.format("program", "General Public License") + "version 3 of the License."),
+    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-or-later", "This work is licensed under the GNU General Public License, version 2 or later."),
+    ("GPL-3.0-or-later", "This work is licensed under the GNU General Public License, version 3 or later."),
+    ("GPL-2.0-or-later", "This work is licensed under the GNU General Public License, version 2 or any later version."),
+    ("GPL-2.0-or-later", "This work is licensed under the GNU General Public License, version 2, or (at your option) any later version."),
+    ("GPL-3.0-or-later", "This work is licensed under the GNU General Public License, version 3 or any later version."),
+    ("GPL-3.0-or-later", "This work is licensed under the GNU General Public License, version 3, or (at your option) any later version."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 )
 
 FOUND_SCHEMA = pa.schema(
@@ -94,6 +158,7 @@ FOUND_SCHEMA = pa.schema(
 
 _word = regex.compile(r"[\p{L}\p{N}][\p{L}\p{N}.\-]*[\p{L}\p{N}]|[\p{L}\p{N}]")
 _cue = regex.compile(CUE)
+_continued = {license: regex.compile("(?i)" + pattern) for license, pattern in CONTINUED.items()}
 
 
 class _Words(NamedTuple):
@@ -164,7 +229,18 @@ def _compare(wording: list[str], words: list[str], first: int, last: int) -> _Ma
     return _Match(begin, end, [k for k in range(len(wording)) if k not in in_wording], [k for k in range(begin, end) if k not in in_words])
 
 
-def _closest(read: _Words, cue: tuple[int, str], first: int) -> tuple[_Wording, float, _Match] | None:
+def _is_name(words: list[str], k: int) -> bool:
+    return not NAMES.isdisjoint(words[k].split("-")) or (k > 0 and words[k - 1] in BEFORE_NAMES)
+
+
+def _is_other(wording: _Wording, text: str, read: _Words, match: _Match) -> bool:
+    """Whether the differences, or what follows the match, make the text another license."""
+    if any(_is_name(wording.words, k) for k in match.missing) or any(_is_name(read.words, k) or read.words[k] in CONDITIONS for k in match.added):
+        return True
+    return wording.license in _continued and bool(_continued[wording.license].match(text, read.ends[match.end - 1]))
+
+
+def _closest(text: str, read: _Words, cue: tuple[int, str], first: int) -> tuple[_Wording, float, _Match] | None:
     """The wording that matches longest around a cue, not before word ``first``, with its reduction."""
     import zstandard
 
@@ -187,7 +263,7 @@ def _closest(read: _Words, cue: tuple[int, str], first: int) -> tuple[_Wording,
         if not match or not match.begin <= at < match.end:
             continue
         differences = len(match.missing) + len(match.added)
-        if differences <= wording.allowed and len(wording.words) - differences > most:
+        if differences <= wording.allowed and len(wording.words) - differences > most and not _is_other(wording, text, read, match):
             best, most = (wording, reduction, match), len(wording.words) - differences
     return best
 
@@ -196,7 +272,7 @@ def find_licenses(text: str) -> list[dict]:
     """Licenses of one text in order: ``line`` (from 0), ``license``, ``reduction``, ``missing_words`` and ``added_words``."""
     read, found, first = _read(text), [], 0
     for cue in read.cues:
-        closest = _closest(read, cue, first) if cue[0] >= first else None
+        closest = _closest(text, read, cue, first) if cue[0] >= first else None
         if closest:
             wording, reduction, match = closest
             missing, added = [wording.words[k] for k in match.missing], [read.words[k] for k in match.added]

@@ -89,6 +89,25 @@ def test_licenses_whatever_the_line_breaks():
     assert [r["line"] for r in licenses.find_licenses("a\nb " + mozilla + "\n" + gnu)] == [1, 4]
 
 
+def test_similar_licenses_are_told_apart():
+    # Made-up documents with well-known wordings.
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    for what, name, version, license in (
+        ("program", "General Public License", "2", "GPL-2.0-or-later"), ("program", "General Public License", "3", "GPL-3.0-or-later"), ("library", "General Public License", "3", "GPL-3.0-or-later"),
+        ("library", "Lesser General Public License", "2.1", "LGPL-2.1-or-later"), ("program", "Lesser General Public License", "3", "LGPL-3.0-or-later"), ("program", "Affero General Public License", "3", "AGPL-3.0-or-later"),
+    ):
+        assert _found("Copyright 2020 A. Nobody\n" + gnu.format(what, name, version)) == [license]
+    assert _found(gnu.format("program", "General Public License", "4")) == _found(gnu.format("program", "Other General Public License", "3")) == []
+    bsd = dict(licenses.WORDINGS)["BSD-2-Clause"]
+    assert _found(bsd + "This software is provided as is.") == ["BSD-2-Clause"]
+    assert _found(bsd + "* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.") == ["BSD-3-Clause"]
+    assert _found(bsd + "3. Redistributions must be blue.") == []
+    version_3 = "This work is licensed under the GNU General Public License, version 3"
+    assert _found(version_3 + ". Or so.") == ["GPL-3.0-only"] and _found(version_3 + ", or (at your option) any later version.") == ["GPL-3.0-or-later"]
+    apache = [text for license, text in licenses.WORDINGS if license == "Apache-2.0"][1]
+    assert _found(apache) == ["Apache-2.0"] and _found(apache.replace("Version 2.0", "Version 1.1")) == []
+
+
 def test_short_notices_in_long_lines():
     # Made-up prose, partly of words that license texts use too.
     choose, legal = random.Random(7), " ".join(text for _, text in licenses.WORDINGS if len(text) > 200).split()
