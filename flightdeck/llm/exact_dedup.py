@@ -41,22 +41,31 @@ def _rough_key(content: Column) -> Column:
     return F.xxhash64(F.length(content), F.substring(content, 1, PREFIX_CHARS))
 
 
-def _surviving_keys(texts: DataFrame) -> DataFrame:
-    """Rough keys that several texts share.
+def mark_shared_lengths(rows: DataFrame, content: Column, name: str) -> DataFrame:
+    """``rows`` with the boolean ``name``: false only if no other row's content has the same length.
 
-    One scan yields length and beginning, so one aggregate takes both steps:
-    copies are summed in their task first, and a common length is spread by
-    the beginnings.
+    Lengths are counted in each task first, so that a common one moves a few times only.
     """
-    measured = texts.select(F.length("content").alias("length"), _rough_key(F.col("content")).alias("rough"))
-    shared = measured.groupBy("length", "rough").count().where("count > 1")
-    return stored(shared.select("rough"), "shared-beginnings")
+    lengths = rows.select(F.length(content).alias("length")).groupBy("length").count().where("count > 1")
+    return may_match(rows, F.length(content), stored(lengths.select("length"), "shared-lengths"), name)
+
+
+def _mark_shared(rows: DataFrame, content: Column, name: str) -> DataFrame:
+    """``rows`` with the boolean ``name``: false only if no other row's content has the same length and beginning.
+
+    Beginnings are hashed only where the length is shared.
+    """
+    rows = mark_shared_lengths(rows, content, "__same_length")
+    rough = F.when(F.col("__same_length"), _rough_key(content))
+    keys = rows.where("__same_length").select(_rough_key(content).alias("rough")).groupBy("rough").count().where("count > 1")
+    marked = may_match(rows, rough, stored(keys.select("rough"), "shared-beginnings"), name)
+    return marked.withColumn(name, F.col("__same_length") & F.col(name)).drop("__same_length")
 
 
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts that several rows share: ``text_sha256``, ``keep_id`` (smallest id, null only if all are null) and ``group_size``."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("content"))
-    shared = may_match(texts, _rough_key(F.col("content")), _surviving_keys(texts), "shared").where("shared")
+    shared = _mark_shared(texts, F.col("content"), "shared").where("shared")
     groups = shared.groupBy(F.sha2("content", 256).alias("text_sha256")).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     # Written out, the groups are no part of a later join's plan, and Spark can split the rows of a hot text there.
     return stored(groups.where("group_size > 1"), "duplicate-groups")
@@ -95,6 +104,5 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     so that a text with very many copies moves a few times only.
     """
     content = normalised(F.col(text))
-    keys = _surviving_keys(docs.select(content.alias("content")))
-    rows = may_match(docs, _rough_key(content), keys, "__shared")
+    rows = _mark_shared(docs, content, "__shared")
     return rows.where("NOT __shared").select(docs.columns).unionByName(first_of_each(rows.where("__shared").select(docs.columns), F.sha2(content, 256), doc_id))
