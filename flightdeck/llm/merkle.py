@@ -1,6 +1,7 @@
 """Fingerprints of documents as Merkle trees, built with Spark's own functions.
 
-Paragraphs are cut into passages at sentence ends; passages hash into
+Paragraphs are cut into passages at sentence ends, the beginning of each text
+into words, so that short texts have parts to compare too; passages hash into
 sections and sections into the root.  Equal roots mean equal texts, and where
 roots differ, only sections that differ need a look at their passages.
 
@@ -15,16 +16,23 @@ from pyspark.sql import functions as F
 
 #: Longest passage in characters: text without sentence ends is cut there.
 PASSAGE_CHARS = 64
+#: Characters at the beginning of every text that are cut into words: a text of two passages or less is all words.
+WORDS_CHARS = 2 * PASSAGE_CHARS
 #: Passages hashed into one section.
 SECTION_PASSAGES = 16
 
 #: Up to a sentence end or line break, or as many characters as a passage may have; covers every character.
 PASSAGES = rf"(?s).{{1,{PASSAGE_CHARS}}}?(?:(?<=[.!?])\s|\n|\z)|.{{1,{PASSAGE_CHARS}}}"
+#: Words with the white space after them, long ones in parts; covers every character.
+WORDS = r"\S{1,8}\s?|\s"
 
 
 def passages(text: Column) -> Column:
-    """The text cut into passages; joined, they are the text again.  A null or empty text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGES), F.lit(0))
+    """The text cut into words at its beginning, then passages; joined, they are the text again.  A null or empty text has none."""
+    text = F.coalesce(text, F.lit(""))
+    words = F.regexp_extract_all(F.substring(text, 1, WORDS_CHARS), F.lit(WORDS), F.lit(0))
+    rest = F.regexp_extract_all(F.substring(text, WORDS_CHARS + 1, 2**31 - 1), F.lit(PASSAGES), F.lit(0))
+    return F.concat(words, rest)
 
 
 def fingerprint(text: Column) -> Column:

@@ -76,6 +76,13 @@ def test_licenses(spark, odd_docs):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_unchanged_half_of_a_short_text_counts(spark):
+    rows = [("a few words stay here as they are", "a few words stay "), ("two words", "two "), ("0123456789abcdefghijklmnopqrstuvwxyzABCD", "0123456789abcdefghij")]
+    pairs = spark.createDataFrame([(one, half + "but nothing of the rest"[: len(one) - len(half)]) for one, half in rows], "a string, b string")
+    near = merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b")))
+    assert all(0.2 < r.near < 1 for r in pairs.select(near.alias("near")).collect())
+
+
 def _found(text):
     return [r["license"] for r in licenses.find_licenses(text)]
 
