@@ -16,10 +16,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from flightdeck.llm.words import span_hashes, text_runs
+from flightdeck.llm.words import mix, text_runs
 
 #: Packed ids are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
+#: Bytes of a word that fit into two 64-bit integers beside its length.
+SHORT = 15
+#: Bytes of the longest word whose ids are kept.
+LONGEST = 128
+_KEPT = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 _ASCII_SPACE = np.array([b in b" \t\n\r\x0b\x0c" for b in range(256)])
 _ASCII_LETTER = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
@@ -52,60 +57,96 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _short_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words of at most ``SHORT`` bytes as two integers that hold all their bytes and their number."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    eight = np.ndarray(len(data) + 8, "<u8", padded, strides=(1,))  # the eight bytes from every place on
+    low = eight[starts] & _KEPT[np.minimum(lengths, 8)]
+    high = eight[np.minimum(starts + 8, len(data))] & _KEPT[np.maximum(lengths - 8, 0)]
+    return low, high | lengths.astype(np.uint64) << np.uint64(56)
+
+
 class IdTable:
-    """Ids of words, kept in numpy arrays under two hash positions each.
+    """Ids of words that were met before.
 
-    A word that loses both its positions to others is encoded again when it
-    returns.  The table starts afresh after ``max_words``.
+    Words of up to ``SHORT`` bytes stand in numpy arrays, each at one of two
+    places, and are compared in full; one that loses both places to others is
+    encoded again when it returns.  Longer words are kept by their text, those
+    over ``LONGEST`` bytes not at all.  The table starts afresh after
+    ``max_words`` words or ``max_ids`` ids.
     """
 
-    def __init__(self, encode_word: Callable[[str], list[int]], bits: int = 20, max_words: int = 1_000_000):
-        self.encode_word, self.bits, self.max_words = encode_word, np.uint64(bits), max_words
+    def __init__(self, encode_word: Callable[[str], list[int]], bits: int = 20, max_words: int = 1_000_000, max_ids: int = 1 << 23):
+        self.encode_word, self.bits, self.max_words, self.max_ids = encode_word, np.uint64(bits), max_words, max_ids
         self._reset()
 
     def _reset(self) -> None:
-        size = 1 << int(self.bits)
-        self.keys, self.entries = np.zeros((2, size), np.uint64), np.zeros((2, size), np.int32)
-        self.ids, self.starts, self.words = np.zeros(1 << 16, ID_TYPE), np.zeros(1 << 14, np.int64), 0
-
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return hashes >> (np.uint64(64) - self.bits), hashes & np.uint64((1 << int(self.bits)) - 1)
-
-    def _add(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
-        encoded = [self.encode_word(word) for word in words]
-        ends = self.starts[self.words] + np.cumsum([len(ids) for ids in encoded])
+        self.entries = np.zeros((2, 1 << int(self.bits)), np.int32)
+        self.low, self.high = np.zeros((2, 1 << 14), np.uint64)
+        self.ids, self.starts = np.zeros(1 << 16, ID_TYPE), np.zeros(1 << 14, np.int64)
+        self.words = 1  # entry 0 is no word: no word has zero bytes
+        self.long: dict[bytes, int] = {}
+
+    def _add(self, words: list[bytes]) -> int:
+        """Encode words and give them the next entries; returns the first one."""
+        encoded = [self.encode_word(word.decode()) for word in words]
+        first, self.words = self.words, self.words + len(words)
+        ends = self.starts[first] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.starts) <= self.words + len(words):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[self.starts[self.words] : ends[-1]] = [i for ids in encoded for i in ids]
-        self.starts[self.words + 1 : self.words + len(words) + 1] = ends
-        entries = np.arange(self.words, self.words + len(words), dtype=np.int32)
-        self.words += len(words)
-        first, second = self._places(hashes)
-        free = self.keys[0][first] == 0
-        for k, at, chosen in ((0, first, free), (1, second, ~free)):
-            self.keys[k][at[chosen]], self.entries[k][at[chosen]] = hashes[chosen], entries[chosen]
-        return entries
+        while len(self.starts) <= self.words:
+            self.starts, self.low, self.high = (np.concatenate([a, np.zeros_like(a)]) for a in (self.starts, self.low, self.high))
+        self.ids[self.starts[first] : ends[-1]] = [i for ids in encoded for i in ids]
+        self.starts[first + 1 : self.words + 1] = ends
+        return first
+
+    def _find_short(self, text: bytes, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        low, high = _short_words(data, starts, lengths)
+        hashes = mix(low * np.uint64(0x9E3779B97F4A7C15) + high)
+        places = hashes >> (np.uint64(64) - self.bits), hashes & np.uint64((1 << int(self.bits)) - 1)
+        found = self.entries[0][places[0]]
+        missing = np.flatnonzero((self.low[found] != low) | (self.high[found] != high))
+        found[missing] = self.entries[1][places[1][missing]]
+        missing = missing[(self.low[found[missing]] != low[missing]) | (self.high[found[missing]] != high[missing])]
+        if len(missing):
+            new: dict[bytes, int] = {}
+            which = [new.setdefault(text[a : a + n], len(new)) for a, n in zip(starts[missing].tolist(), lengths[missing].tolist())]
+            first = self._add(list(new))
+            found[missing] = np.array(which, np.int32) + first
+            _, one_of = np.unique(which, return_index=True)
+            at = missing[one_of]
+            self.low[first : self.words], self.high[first : self.words] = low[at], high[at]
+            free = self.entries[0][places[0][at]] == 0
+            self.entries[0][places[0][at[free]]] = found[at[free]]
+            self.entries[1][places[1][at[~free]]] = found[at[~free]]
+        return found
+
+    def _find_long(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[int]:
+        words = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        new = [word for word in dict.fromkeys(words) if word not in self.long]
+        if new:
+            first = self._add(new)
+            self.long.update(zip(new, range(first, self.words)))
+        found = [self.long[word] for word in words]
+        for word in new:
+            if len(word) > LONGEST:
+                del self.long[word]
+        return found
 
     def _find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        (hashes,) = span_hashes(data, starts, ends)
-        first, second = self._places(hashes)
-        found = np.where(self.keys[0][first] == hashes, self.entries[0][first], -1)
-        missing = np.flatnonzero(found < 0)
-        again = self.keys[1][second[missing]] == hashes[missing]
-        found[missing[again]] = self.entries[1][second[missing[again]]]
-        missing = missing[~again]
-        if len(missing):
-            new, one_of, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-            text, at = data.tobytes(), missing[one_of]
-            found[missing] = self._add(new, [text[a:b].decode() for a, b in zip(starts[at], ends[at])])[which]
+        lengths, text = ends - starts, data.tobytes()
+        long = np.flatnonzero(lengths > SHORT)
+        if not len(long):
+            return self._find_short(text, data, starts, lengths)
+        found, short = np.zeros(len(starts), np.int32), np.flatnonzero(lengths <= SHORT)
+        found[short] = self._find_short(text, data, starts[short], lengths[short])
+        found[long] = self._find_long(text, starts[long], ends[long])
         return found
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of texts: the first one's index, all their ids, and bounds of each text's ids.  Null counts as empty."""
         for row, data, offsets in text_runs(texts):
-            if self.words > self.max_words:
+            if self.words > self.max_words or self.starts[self.words] > self.max_ids:
                 self._reset()
             cuts = word_cuts(data, offsets)
             found = self._find(data, cuts, np.append(cuts[1:], len(data)))

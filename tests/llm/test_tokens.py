@@ -19,7 +19,7 @@ PIECES = [" ", "  ", "\n", "a", "the", "'s", ".", ",", "é", "1", "²", "<|endof
 @pytest.fixture(scope="module")
 def texts():
     choose = random.Random(1)
-    return ["".join(choose.choices(PIECES, k=choose.randint(0, 9))) for _ in range(20000)] + [None]
+    return ["".join(choose.choices(PIECES, k=choose.randint(0, 9))) for _ in range(20000)] + [None, *_alternating_words()] * 2
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,15 @@ def library_ids(tokenizer_dir):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def _alternating_words():
+    """Made-up words of the letters a and b that many sums of letter values can't tell apart, and runs of one letter."""
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate({97: 98, 98: 97})
+    turned = word.translate({97: 98, 98: 97})
+    return [word, turned, f"{word} {turned}", *("a" * n for n in range(1, 40)), "\x00", "\x00\x00", "a\x00", "a" * 8 + "\x00", "x" * 100_000, *("b" * n + "é" for n in range(1, 20))]
+
+
 def _encoded(table, texts):
     return [ids[a:b].tolist() for _, ids, bounds in table.encode(pa.array(texts)) for a, b in zip(bounds, bounds[1:])]
 
