@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.llm.tokens import tokenizer_table
+from flightdeck.llm.tokens import decode_tokens, tokenizer_bytes, tokenizer_table
 
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -55,19 +55,17 @@ class ChatTemplate:
         return self._pattern(r"\\").sub(r"\1\2", text)
 
 
-def _encode_all(tokenizer_file: str, texts: list[str]) -> list[np.ndarray]:
-    runs = tokenizer_table(tokenizer_file).encode(pa.array(texts, pa.large_string()))
-    return [ids[a:b] for _, ids, bounds in runs for a, b in zip(bounds, bounds[1:])]
-
-
 def _format(batches: Iterator[pa.RecordBatch], tokenizer_file: str, template: ChatTemplate) -> Iterator[pa.RecordBatch]:
     start, says, end = (np.array([template.first_marker_id + k]) for k in range(3))
     for batch in batches:
-        for conv_id, turns in zip(batch.column("conv_id"), batch.column("turns").to_pylist()):
-            parts = _encode_all(tokenizer_file, [template.escape(turn[k]) for turn in turns for k in ("role", "text")])
+        conversations = batch.column("turns").to_pylist()
+        texts = [template.escape(turn[k]) for turns in conversations for turn in turns for k in ("role", "text")]
+        runs = tokenizer_table(tokenizer_file).encode(pa.array(texts, pa.large_string()))
+        parts = (ids[a:b] for _, ids, bounds in runs for a, b in zip(bounds, bounds[1:]))
+        for conv_id, turns in zip(batch.column("conv_id"), conversations):
             segments, learned = [], []
-            for turn, role, text in zip(turns, parts[::2], parts[1::2]):
-                segments += [start, role, says, text, end]
+            for turn in turns:
+                segments += [start, next(parts), says, next(parts), end]
                 learned += [False, False, False, turn["role"] == template.learned_role, False]
             ends = np.cumsum([len(s) for s in segments])
             # +1 where a learned segment begins, -1 where it ends: the running sum is the mask.
@@ -96,25 +94,28 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, template: ChatTe
 
 
 def _read(batches: Iterator[pa.RecordBatch], tokenizer_file: str, template: ChatTemplate) -> Iterator[pa.RecordBatch]:
-    from tokenizers import Tokenizer
-
-    tokenizer, first = Tokenizer.from_file(tokenizer_file), template.first_marker_id
-
-    def decode(ids: np.ndarray) -> str:
-        return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
+    first, vocabulary = template.first_marker_id, tokenizer_bytes(tokenizer_file)
+    schema = pa.schema([("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))), ("learned_text", pa.string()), ("formatted_chars", pa.int64())])
     for batch in batches:
         rows = []
         for conv_id, ids, mask in zip(*(batch.column(name) for name in ("conv_id", "ids", "loss_mask"))):
             ids, mask = ids.values.to_numpy(), mask.values.to_numpy()
-            at = np.flatnonzero(ids >= first).reshape(-1, 3)
-            written = [(decode(ids[a + 1 : b]), decode(ids[b + 1 : c])) for a, b, c in at]
+            markers = np.flatnonzero(ids >= first)
+            # Without the markers, which have no bytes, id k of the conversation is id k minus the markers before it.
+            data, at = decode_tokens(ids[ids < first], vocabulary)
+            data = data.tobytes()
+
+            def decode(begin: int, end: int, skipped: int) -> str:
+                return data[at[begin - skipped] : at[end - skipped]].decode("utf-8", "replace")
+
+            spans = enumerate(markers.reshape(-1, 3).tolist())
+            written = [(decode(a + 1, b, 3 * k + 1), decode(b + 1, c, 3 * k + 2)) for k, (a, b, c) in spans]
             chars = sum(len(role) + len(text) + sum(map(len, template.markers)) for role, text in written)
             edges = np.flatnonzero(np.diff(np.concatenate([[0], mask, [0]]))).reshape(-1, 2)
-            learned = "".join(template.unescape(decode(ids[a:b])) for a, b in edges)
+            skipped = np.searchsorted(markers, edges[:, 0])
+            learned = "".join(template.unescape(decode(a, b, n)) for (a, b), n in zip(edges.tolist(), skipped.tolist()))
             turns = [{"role": template.unescape(role), "text": template.unescape(text)} for role, text in written]
             rows.append({"conv_id": conv_id.as_py(), "turns": turns, "learned_text": learned, "formatted_chars": chars})
-        schema = pa.schema([("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))), ("learned_text", pa.string()), ("formatted_chars", pa.int64())])
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 

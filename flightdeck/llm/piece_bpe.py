@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightdeck.llm.tokens import IdTable
+from flightdeck.llm.tokens import IdTable, decode_tokens, joined_bytes
 
 #: How a text is split before merging: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,17 +82,12 @@ def rank_table(path: str) -> IdTable:
 
 @lru_cache(maxsize=2)
 def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all tokens one after another, and where each token's begin; the last bound ends them."""
-    tokens = read_ranks(path)
-    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+    return joined_bytes(read_ranks(path))
 
 
 def _decode(ids: np.ndarray, bounds: np.ndarray, path: str) -> pa.Array:
     """Bytes of the ids between each two bounds."""
-    data, starts = _token_bytes(path)
-    lengths = starts[ids + 1] - starts[ids]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    decoded = data[np.repeat(starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])]
+    decoded, ends = decode_tokens(ids, _token_bytes(path))
     offsets = ends[bounds].astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(decoded)])
 

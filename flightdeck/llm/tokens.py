@@ -187,3 +187,30 @@ def tokenizer_table(tokenizer_file: str) -> IdTable:
         return tokenizer.encode(word, add_special_tokens=False).ids
 
     return IdTable(encode_word)
+
+
+def joined_bytes(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens one after another, and where each token's begin; the last bound ends them."""
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+
+
+def decode_tokens(ids: np.ndarray, vocabulary: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that ids stand for, and where each id's begin; the last bound ends them."""
+    data, starts = vocabulary
+    lengths = starts[ids + 1] - starts[ids]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return data[np.repeat(starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
+
+@lru_cache(maxsize=2)
+def tokenizer_bytes(tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of every id of a byte-level BPE file of the ``tokenizers`` library, as ``joined_bytes`` gives them."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    special = tokenizer.get_added_tokens_decoder()
+    bytes_of = {ord(character): b for b, character in _byte_characters().items()}
+    tokens = [b""] * (max(tokenizer.get_vocab().values()) + 1)
+    for token, i in tokenizer.get_vocab().items():
+        tokens[i] = token.encode() if i in special else token.translate(bytes_of).encode("latin-1")
+    return joined_bytes(tokens)

@@ -7,11 +7,14 @@ of all words come from one cumulative sum, so no Python code runs per word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 #: Bytes hashed at once; bounds the temporary arrays (about 50 bytes for each byte of text).
 RUN_BYTES = 1 << 20
@@ -58,12 +61,12 @@ def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = end
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the bytes from each start to its end, once for each given array of ends."""
-    n = len(data)
+def _span_hashes(values: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the values from each start to its end, once for each given array of ends."""
+    n = len(values)
     up, down = _power_tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:], dtype=np.uint64)
+    np.cumsum(values * up[:n], out=sums[1:], dtype=np.uint64)
     return [mix((sums[end] - sums[starts]) * down[starts] + np.uint64(k)) for k, end in enumerate(ends)]
 
 
@@ -99,10 +102,65 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefix_
         after[:n] = inside[1:]
         after[offsets[1:] - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
-        hashes, *prefixes = span_hashes(data, starts, ends, *[np.minimum(ends, starts + prefix_bytes)] * bool(prefix_bytes))
+        hashes, *prefixes = _span_hashes(_BYTE_VALUES[data], starts, ends, *[np.minimum(ends, starts + prefix_bytes)] * bool(prefix_bytes))
         yield HashedWords(row, np.searchsorted(starts, offsets), hashes, prefixes[0] if prefixes else None)
 
 
+#: Writing systems that put no spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_APART, _WORD, _ALONE = 0, 1, 2
+
+
+@lru_cache(maxsize=1)
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point: whether it separates words, belongs to one or is one, and a random value."""
+    kinds, characters = np.full(0x110000, _APART, np.uint8), "".join(map(chr, range(0x110000)))
+    for kind, pattern in ((_WORD, r"[\p{L}\p{M}\p{N}]"), (_ALONE, rf"[{UNSPACED}&&[\p{{L}}\p{{M}}\p{{N}}]]")):
+        for found in regex.finditer(f"(?V1){pattern}+", characters):
+            kinds[found.start() : found.end()] = kind
+    return kinds, np.random.default_rng(7).integers(1, 1 << 63, 0x110000, dtype=np.uint64)
+
+
+def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of texts, accents composed, and where each text's begin."""
+    written = data.tobytes()
+    if written.isascii():
+        return data, offsets
+    try:
+        text = written.decode()
+        plain = unicodedata.is_normalized("NFC", text)
+    except UnicodeDecodeError:
+        plain = False
+    if plain:
+        bounds = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    else:
+        texts = [unicodedata.normalize("NFC", written[a:b].decode("utf-8", "replace")) for a, b in zip(offsets, offsets[1:])]
+        text, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+    return np.frombuffer(text.encode("utf-32-le"), "<u4"), bounds
+
+
+def hashed_language_words(texts: pa.Array) -> Iterator[HashedWords]:
+    """Hash the words of texts in any language, a null counting as empty, in runs of about ``RUN_BYTES``.
+
+    A word is a run of letters, marks and digits; every other character
+    separates words, whatever its form.  In scripts without spaces between
+    words each character is a word.
+    """
+    kinds, values = _character_tables()
+    for row, data, offsets in text_runs(texts):
+        characters, bounds = _characters(data, offsets)
+        kind = kinds[characters]
+        alone, inside = kind == _ALONE, np.zeros(len(kind) + 2, bool)
+        inside[1:-1] = kind == _WORD
+        first, last = ~inside[:-2], ~inside[2:]
+        first[bounds[:-1][bounds[:-1] < len(kind)]] = True
+        last[bounds[1:][bounds[1:] > 0] - 1] = True
+        starts = np.flatnonzero(alone | inside[1:-1] & first)
+        ends = np.flatnonzero(alone | inside[1:-1] & last) + 1
+        (hashes,) = _span_hashes(values[characters], starts, ends)
+        yield HashedWords(row, np.searchsorted(starts, bounds), hashes, None)
+
+
 def shingles(words: HashedWords, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words and, as bounds, which text each belongs to.
 
