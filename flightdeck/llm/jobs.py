@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import chat, curve_packing, exact_dedup, licenses, near_duplicates, piece_bpe, sharding, token_files, toxicity
+from flightdeck.llm import chat, curve_packing, exact_dedup, lexical_search, licenses, main_text, near_duplicates, piece_bpe, sharding, target_sampling, token_files, toxicity
 from flightdeck.llm.stored import new_folder
 from flightdeck.sources.tables import read_table
 
@@ -97,3 +97,22 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License texts and notices in all documents, with their differences from the known wordings."""
     return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.fit(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, those most like the benchmark texts likelier."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return target_sampling.draw_like_target(docs, target, percent=5, min_words=20, seed=42)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most words with each benchmark item."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.best_documents(docs, items, k=10)

@@ -57,7 +57,7 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _short_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def short_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of at most ``SHORT`` bytes as two integers that hold all their bytes and their number."""
     padded = np.concatenate([data, np.zeros(16, np.uint8)])
     eight = np.ndarray(len(data) + 8, "<u8", padded, strides=(1,))  # the eight bytes from every place on
@@ -101,7 +101,7 @@ class IdTable:
         return first
 
     def _find_short(self, text: bytes, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        low, high = _short_words(data, starts, lengths)
+        low, high = short_words(data, starts, lengths)
         hashes = mix(low * np.uint64(0x9E3779B97F4A7C15) + high)
         places = hashes >> (np.uint64(64) - self.bits), hashes & np.uint64((1 << int(self.bits)) - 1)
         found = self.entries[0][places[0]]

@@ -84,6 +84,18 @@ class HashedWords:
         return len(self.bounds) - 1
 
 
+def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end, given which bytes belong to words and where each text begins and ends."""
+    n = len(inside)
+    before = np.zeros(n + 1, bool)
+    before[1:] = inside
+    before[offsets] = False
+    after = np.zeros(n + 1, bool)
+    after[: n - 1] = inside[1:]
+    after[offsets[1:] - 1] = False
+    return np.flatnonzero(inside & ~before[:n]), np.flatnonzero(inside & ~after[:n]) + 1
+
+
 def hashed_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefix_bytes: int = 0) -> Iterator[HashedWords]:
     """Hash the words of each text, a null counting as empty, in runs of about ``RUN_BYTES``.
 
@@ -91,17 +103,7 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, prefix_
     whole word if it is shorter).
     """
     for row, data, offsets in text_runs(texts):
-        n = len(data)
-        inside = np.zeros(n + 1, bool)
-        inside[:n] = word_bytes[data]
-        before = np.zeros(n + 1, bool)
-        before[1:] = inside[:n]
-        before[offsets] = False
-        starts = np.flatnonzero(inside & ~before)
-        after = np.zeros(n + 1, bool)
-        after[:n] = inside[1:]
-        after[offsets[1:] - 1] = False
-        ends = np.flatnonzero(inside & ~after) + 1
+        starts, ends = word_spans(word_bytes[data], offsets)
         hashes, *prefixes = _span_hashes(_BYTE_VALUES[data], starts, ends, *[np.minimum(ends, starts + prefix_bytes)] * bool(prefix_bytes))
         yield HashedWords(row, np.searchsorted(starts, offsets), hashes, prefixes[0] if prefixes else None)
 
