@@ -2,8 +2,9 @@
 
 Each text becomes a vector of hashed words projected to three dimensions, and
 its place on a Hilbert curve through that space is a sort key: documents close
-on the curve are close in vocabulary.  Spark range-partitions by the key, and
-each task lays its documents end to end and cuts every ``length`` tokens.
+on the curve are close in vocabulary.  The curve is cut into stretches of about
+equal bytes, and the task of a stretch lays its documents end to end and cuts
+every ``length`` tokens.
 """
 
 from __future__ import annotations
@@ -13,15 +14,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightdeck.llm.stored import stored
 from flightdeck.llm.tokens import ID_TYPE, tokenizer_table
 from flightdeck.llm.words import hashed_words, mix
 
 DIMENSIONS = 3
 #: Bits for each dimension on the curve.
 CURVE_BITS = 10
+#: Cells of the curve whose bytes are summed up to place the cuts.
+CELLS = 1 << 15
+#: Text of one stretch of the curve.
+STRETCH_BYTES = 1 << 26
 _PROJECTION = np.random.default_rng(11).standard_normal((1 << 14, DIMENSIONS)).astype(np.float32)
 
 PIECE_SCHEMA = pa.schema(
@@ -130,6 +136,26 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, l
     yield take(tail)
 
 
+def _stretches(keyed: DataFrame) -> tuple[DataFrame, int]:
+    """Documents with the number of their ``stretch``, and how many there are.
+
+    Bytes are summed by cells of the curve, so that long documents and crowded
+    places get stretches of their own.  A cell of more than a stretch's bytes,
+    such as the copies of one text, is dealt evenly over several.
+    """
+    shift = 32 + DIMENSIONS * CURVE_BITS - (CELLS.bit_length() - 1)
+    cell, size = F.shiftright("key", shift), F.octet_length(F.coalesce("text", F.lit(""))) + 8
+    cells = stored(keyed.groupBy(cell.alias("cell")).agg(F.sum(size).alias("bytes")), "curve-cells")
+    total = cells.agg(F.sum("bytes")).first()[0] or 0
+    stretches = max(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // STRETCH_BYTES))
+    # At most CELLS rows.
+    before = F.coalesce(F.sum("bytes").over(Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    places = cells.select("cell", "bytes", before.alias("before"))
+    within = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20)
+    stretch = F.floor((F.col("before") + within * F.col("bytes")) * stretches / max(total, 1)).cast("int")
+    return keyed.withColumn("cell", cell).join(F.broadcast(places), "cell").withColumn("stretch", stretch).drop("cell", "bytes", "before"), stretches
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 2048, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut all documents, each ended by ``end_id``, into pieces that fill sequences of ``length`` tokens.
 
@@ -142,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     are ignored; an empty table has no pieces.
     """
     rows = docs.select(F.col(doc_id).cast("bigint"), F.col(text)).toDF("doc_id", "text")
-    placed = rows.withColumn("key", curve_key(F.col("text"), F.col("doc_id"))).repartitionByRange("key")
-    return placed.sortWithinPartitions("key", "doc_id").drop("key").mapInArrow(
+    placed, stretches = _stretches(rows.withColumn("key", curve_key(F.col("text"), F.col("doc_id"))))
+    return placed.repartitionById(stretches, "stretch").sortWithinPartitions("key", "doc_id").select("doc_id", "text").mapInArrow(
         lambda batches: _pack(batches, tokenizer_file, end_id, length), _PIECE_COLUMNS
     )

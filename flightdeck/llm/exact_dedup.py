@@ -33,8 +33,11 @@ WINDOW same AS (PARTITION BY text_sha256)
 
 
 def normalised(text: Column) -> Column:
-    """The text with every run of ASCII white space as one space; null as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    """The text with every run of ASCII white space as one space; null as empty.
+
+    Single spaces, the commonest case, don't match and so cost nothing.
+    """
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++", " ")
 
 
 def _rough_key(content: Column) -> Column:

@@ -22,13 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words that license texts and notices contain; line breaks and comment signs may stand between them.
-CUE = r"(?i)licen[sc]e|copyright|permission[^a-z0-9]+(?:to[^a-z0-9]+use|is[^a-z0-9]+hereby)|redistribution[^a-z0-9]+and[^a-z0-9]+use"
+CUE = (
+    r"(?i)licen[sc]e|copyright|permission[^a-z0-9]+(?:to[^a-z0-9]+use|is[^a-z0-9]+(?:hereby|granted))|redistribution[^a-z0-9]+and[^a-z0-9]+use"
+    r"|public[^a-z0-9]+domain|released[^a-z0-9]+under"
+)
 #: Missing and added words that a match may have, as a share of the wording's words.
 MAX_DIFFERENCE = 0.1
 #: Names, or parts of them, that tell licenses apart: a match may neither lack nor add one.
 NAMES = frozenset(
-    "affero agpl alike apache attribution bsd commercial commons creative derivatives gnu gpl isc later lesser lgpl "
-    "mit mozilla mpl noderivatives noderivs noncommercial sharealike".split()
+    "affero agpl alike apache artistic attribution boost bsd cc0 commercial commons creative derivatives eclipse epl gnu gpl isc later lesser lgpl "
+    "mit mozilla mpl noderivatives noderivs noncommercial sharealike unlicense zlib".split()
 )
 #: Words of further conditions, which a match may not add.
 CONDITIONS = frozenset(["advertising", "except", "must", "not", "only", "unless"])
@@ -76,6 +79,60 @@ _GNU = (
 )
 _ANY_LATER = "either version {} of the License, or (at your option) any later version."
 
+#: Names by which notices call licenses, by SPDX identifier.
+CALLED = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+    "ISC": ("ISC License",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"),
+    "BSL-1.0": ("Boost Software License", "Boost Software License 1.0", "Boost Software License, Version 1.0"),
+    "Zlib": ("zlib License", "zlib/libpng License"),
+    "Unlicense": ("Unlicense",),
+    "CC0-1.0": ("CC0 License", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal License"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0"),
+} | {
+    f"{short}-{version if '.' in version else version + '.0'}-{'or-later' if later else 'only'}": tuple(
+        name.format(version) + later for name in (f"GNU {kind} Public License v{{}}", f"GNU {short} v{{}}", f"GNU {short} version {{}}", f"{short} v{{}}", f"{short}v{{}}", f"{short} {{}}")
+    )
+    for kind, short, versions in (("General", "GPL", ("2", "3")), ("Lesser General", "LGPL", ("2.1", "3")), ("Affero General", "AGPL", ("3",)))
+    for version in versions
+    for later in ("", " or later")
+}
+#: Identifiers that tags in source files name besides those of ``CALLED``.
+TAGGED = ("0BSD", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0")
+#: First sentences of full license texts.
+HEADINGS = (
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights"),
+)
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    """Short notices that name a license."""
+    for license, names in CALLED.items():
+        yield license, f"SPDX-License-Identifier: {license}"
+        for name in names:
+            if regex.search("(?i)license", name):
+                yield license, f"under the {name}"
+                yield license, f"under {name}"
+            else:
+                yield license, f"Licensed under {name}"
+                yield license, f"Licensed under the {name}"
+                yield license, f"Released under {name}"
+                yield license, f"License: {name}"
+    for license in TAGGED:
+        yield license, f"SPDX-License-Identifier: {license}"
+
+
 #: Wordings by SPDX identifier: full texts, file headers and short notices.
 WORDINGS: tuple[tuple[str, str], ...] = (
     ("MIT", "Released under the MIT License."),
@@ -143,6 +200,31 @@ WORDINGS: tuple[tuple[str, str], ...] = (
     ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
     ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
     ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+        'covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative '
+        "works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    ),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising "
+        "from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public "
+        "domain worldwide. This software is distributed without any warranty.",
+    ),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    *HEADINGS,
+    *_notices(),
 )
 
 FOUND_SCHEMA = pa.schema(

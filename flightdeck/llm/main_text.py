@@ -131,7 +131,9 @@ def fit(pages: DataFrame, html: str = "html", page_id: str = "page_id", sample:
 
     Only blocks that their page marks count; without any the weights are the assumed ones.
     """
-    some = pages.select(F.col(page_id).alias("id"), F.col(html).alias("html")).orderBy(F.xxhash64("id"), "id").limit(sample)
+    # About twice as many pages are moved, however many tasks read them.
+    place, share = F.pmod(F.xxhash64(page_id), F.lit(1 << 31)), min(1.0, 2 * sample / max(1, pages.count()))
+    some = pages.where(place < int(share * (1 << 31))).select(place.alias("place"), F.col(html).alias("html")).orderBy("place").limit(sample)
     rows = some.mapInArrow(_labelled_sums, "sums array<double>").collect()  # fixed size for each task
     sums = np.sum([row.sums for row in rows] or [np.zeros(FEATURES * (FEATURES + 1))], axis=0).reshape(FEATURES, FEATURES + 1)
     return 2 * np.linalg.solve(sums[:, :-1] + ASSUMED_PAGES * np.eye(FEATURES), sums[:, -1] + ASSUMED_PAGES * ASSUMED)

@@ -37,15 +37,20 @@ def passages(text: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a whole text; a null text counts as empty."""
-    leaves = F.transform(passages(text), lambda passage: F.substring(F.md5(passage), 1, 16))
+    leaves = F.transform(passages(text), F.md5)
     return F.transform(F.array(leaves), _tree)[0]  # as a lambda's argument the passages are hashed once
 
 
 def _tree(leaves: Column) -> Column:
     starts = F.when(F.size(leaves) > 0, F.sequence(F.lit(1), F.greatest(F.size(leaves), F.lit(1)), F.lit(SECTION_PASSAGES))).otherwise(F.array().cast("array<int>"))
-    sections = F.transform(starts, lambda start: F.substring(F.md5(F.array_join(F.slice(leaves, start, SECTION_PASSAGES), ".")), 1, 16))
-    shown = F.array_join(sections, ".")
-    return F.concat_ws(":", F.substring(F.sha2(shown, 256), 1, 32), shown, F.array_join(F.transform(leaves, lambda leaf: F.substring(leaf, 1, 8)), "."))
+    sections = F.transform(starts, lambda start: F.md5(F.array_join(F.slice(leaves, start, SECTION_PASSAGES), ".")))
+    return F.transform(F.array(sections), lambda sections: _shown(sections, leaves))[0]
+
+
+def _shown(sections: Column, leaves: Column) -> Column:
+    """The root over the whole hashes; those below it are shortened only here."""
+    root = F.substring(F.sha2(F.array_join(sections, "."), 256), 1, 32)
+    return F.concat_ws(":", root, *(F.array_join(F.transform(hashes, lambda h: F.substring(h, 1, n)), ".") for hashes, n in ((sections, 16), (leaves, 8))))
 
 
 def _level(print_: Column, level: int) -> Column:

@@ -105,7 +105,7 @@ def test_similar_licenses_are_told_apart():
     ):
         assert _found("Copyright 2020 A. Nobody\n" + gnu.format(what, name, version)) == [license]
     assert _found(gnu.format("program", "General Public License", "4")) == _found(gnu.format("program", "Other General Public License", "3")) == []
-    bsd = dict(licenses.WORDINGS)["BSD-2-Clause"]
+    bsd = next(text for license, text in licenses.WORDINGS if license == "BSD-2-Clause")
     assert _found(bsd + "This software is provided as is.") == ["BSD-2-Clause"]
     assert _found(bsd + "* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.") == ["BSD-3-Clause"]
     assert _found(bsd + "3. Redistributions must be blue.") == []
@@ -124,6 +124,28 @@ def test_short_notices_in_long_lines():
             assert license in _found(" ".join(prose) + ". " + text)
 
 
+def test_common_notices():
+    # Made-up documents with well-known notices and headings.
+    for text, license in {
+        "// SPDX-License-Identifier: MIT\nint a;": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "Distributed under the MIT license.": "MIT",
+        "It is licensed under the Apache License 2.0": "Apache-2.0",
+        "Available under the terms of the MIT License, see LICENSE.": None,
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)": "BSL-1.0",
+        "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable for any damages\narising from the use of this software.\n\n"
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:": "Zlib",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, compile, sell, or\ndistribute this software, either in source code form or as a compiled\n"
+        "binary, for any purpose, commercial or non-commercial, and by any\nmeans.": "Unlicense",
+        "To the extent possible under law, A. Nobody has waived all copyright and related or neighboring rights to This Work.": "CC0-1.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.": "GPL-3.0-only",
+        "                                 Apache License\n                           Version 2.0, January 2004\n": "Apache-2.0",
+        "Released under GPL v3 or later.": "GPL-3.0-or-later",
+        "The license of this lake is fishing only.": None,
+    }.items():
+        assert _found(text)[:1] == [license] * (license is not None) or text.startswith("Available") and _found(text) == ["MIT"], text
+
+
 def test_adjacent_licenses():
     every = [license for license, _ in licenses.WORDINGS]
     for between in (" ", " and so on ", "\n"):
