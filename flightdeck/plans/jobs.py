@@ -340,9 +340,15 @@ def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 # stored file to a batch, and returns the resulting table.
 
 
-def _stream_dirs(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    """Output and checkpoint of a stream over ``tables_dir``: the same ones at every call, so that it resumes."""
-    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+def _stream_dirs(spark: SparkSession, tables_dir: str, name: str, table: str = "flight_legs") -> tuple[str, str]:
+    """Output and checkpoint of a stream over a stored table: the same ones at every call, so that it resumes.
+
+    A stream never reads a file twice, so a table that is one file gets a fresh
+    stream whenever the file was written anew.
+    """
+    part = read_table(spark, tables_dir, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").first()
+    version = part[1:] if part and part.file_path.endswith(f"/{table}.parquet") else ()
+    source = hashlib.sha256(repr((tables_dir, *version)).encode()).hexdigest()[:16]
     return st.stream_locations(work_dir(spark, "streams", source), name)
 
 
@@ -392,7 +398,7 @@ def upsert_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "feed_ingest")
+    out, ckpt = _stream_dirs(spark, tables_dir, "feed_ingest", "feed_files")
     deliveries = sf.read_delivery_stream(spark, _stream_path(tables_dir, "feed_files"), max_files_per_trigger=1)
     sf.incremental_feed_ingest(deliveries, lambda: read_table(spark, tables_dir, "feed_lines"), out, ckpt)
     return sf.ingested_records(spark, out)

@@ -62,10 +62,10 @@ def _complete_mode_job(result: DataFrame, out_dir: str, checkpoint_dir: str, ava
     return _run(writer, checkpoint_dir, available_now)
 
 
-def _changes_job(result: DataFrame, key: list[str], out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    """Stateful aggregate of which every batch writes the rows it changed; the newest row of each key counts."""
+def _changes_job(result: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Stateful aggregate of which every batch writes the rows it changed; readers keep the newest row of each key."""
     writer = result.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id, summary=lambda changes: newest_rows(changes, key))
+        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id)
     )
     return _run(writer, checkpoint_dir, available_now)
 
@@ -149,7 +149,7 @@ def stream_daily_departures(
         F.count_if(P.is_cancelled_flag(marker)).alias("cancelled"),
         F.count_if(F.coalesce(P.not_cancelled(marker) & P.late(), F.lit(False))).alias("late"),
     )
-    return _changes_job(daily, ["day"], out_dir, checkpoint_dir, available_now)
+    return _changes_job(daily, out_dir, checkpoint_dir, available_now)
 
 
 def daily_departures_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def stream_watermarked_daily_counts(
         .agg(F.count(F.lit(1)).alias("flights"))
         .select(day.alias("day"), "flights")
     )
-    return _changes_job(counts, ["day"], out_dir, checkpoint_dir, available_now)
+    return _changes_job(counts, out_dir, checkpoint_dir, available_now)
 
 
 def watermarked_daily_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def stream_upsert_flight_state(records: DataFrame, out_dir: str, checkpoint_dir:
     valid = records.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull())
     state = valid.groupBy("flight_no", "scheduled_dep").agg(F.max(F.struct("received_at", *rest)).alias("_v"))
     current = state.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
-    return _changes_job(current, ["flight_no", "scheduled_dep"], out_dir, checkpoint_dir, available_now)
+    return _changes_job(current, out_dir, checkpoint_dir, available_now)
 
 
 def flight_state_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,57 +1,61 @@
-"""Exactly-once batch outputs for ``foreachBatch`` streams.
+"""Exactly-once batch outputs for ``foreachBatch`` streams, as plain Parquet tables.
 
 A micro-batch may run more than once: when a query stops after writing a
 batch but before recording it in its checkpoint, the restarted query runs the
-same batch (same id, same input) again.  Each attempt therefore writes to a
-folder of its own, ``<out>/group=<n>/batch=<id>/attempt=<uuid>``, and never
-touches another attempt's files; Spark's ``_SUCCESS`` marker shows which
-attempts finished.  Readers take exactly one finished attempt per batch id.
-
-A stream that keeps its changes sums up every ``GROUP`` batches in one folder,
-``group=<n>/summary``, written in the same way when the next group begins.
-Readers then open one folder for each earlier group instead of its batches.
-
-Only folder names are listed on the driver, never data.
+same batch (same id, same input) again.  Every row therefore carries its
+``batch_id`` and the ``attempt`` that wrote it.  Once all rows of an attempt
+are in the table ``rows``, one row goes to the table ``finished``; readers keep
+one finished attempt of each batch.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Batches that share a summary.
-GROUP = 100
-_GROUP, _BATCH, _ATTEMPT, _SUMMARY = "group=", "batch=", "attempt=", "summary"
+_NAMES = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+
 
+def write_batch_output(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Append one attempt of one micro-batch's output."""
+    names = [F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt")]
+    df.select("*", *names).write.mode("append").parquet(f"{out_dir}/rows")
+    df.sparkSession.range(1).select(*names).coalesce(1).write.mode("append").parquet(f"{out_dir}/finished")
 
-def _group_dir(out_dir: str, group: int) -> str:
-    return f"{out_dir}/{_GROUP}{group:018d}"
 
+def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-def _attempt(folder: str) -> str:
-    return f"{folder}/{_ATTEMPT}{uuid.uuid4().hex}"
 
+def _finished(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One attempt of every finished batch."""
+    return _table(spark, f"{out_dir}/finished", T.StructType(_NAMES)).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
-def write_batch_output(df: DataFrame, out_dir: str, batch_id: int, summary: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Write one attempt of one micro-batch's output.
 
-    ``summary`` picks what to keep of a finished group's rows, which have
-    their ``batch_id``; without it, groups are not summed up.
-    """
-    group = batch_id // GROUP
-    if summary and group and batch_id % GROUP == 0:
-        _sum_up(df.sparkSession, _group_dir(out_dir, group - 1), df.schema, summary)
-    df.write.parquet(_attempt(f"{_group_dir(out_dir, group)}/{_BATCH}{batch_id:020d}"))
+def read_all_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """Every finished batch's output, with its ``batch_id``."""
+    rows = _table(spark, f"{out_dir}/rows", T.StructType([*schema.fields, *_NAMES]))
+    return rows.join(_finished(spark, out_dir), ["batch_id", "attempt"], "left_semi").select(*schema.names, "batch_id")
 
 
-def _sum_up(spark: SparkSession, group_dir: str, schema: T.StructType, summary: Callable[[DataFrame], DataFrame]) -> None:
-    batches = _finished_batches(spark, group_dir)
-    if batches and not _finished_attempt(spark, f"{group_dir}/{_SUMMARY}"):
-        summary(_read_batches(spark, batches, schema)).write.parquet(_attempt(f"{group_dir}/{_SUMMARY}"))
+def read_latest_batch(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """Output of the newest finished batch (for complete-mode results)."""
+    newest = _finished(spark, out_dir).orderBy(F.desc("batch_id")).first()
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    # A literal, so that the scan skips the files of other batches by their statistics.
+    rows = _table(spark, f"{out_dir}/rows", T.StructType([*schema.fields, *_NAMES]))
+    return rows.where((F.col("batch_id") == newest.batch_id) & (F.col("attempt") == newest.attempt)).select(*schema.names)
 
 
 def newest_rows(changes: DataFrame, key: list[str]) -> DataFrame:
@@ -59,62 +63,3 @@ def newest_rows(changes: DataFrame, key: list[str]) -> DataFrame:
     rest = [c for c in changes.columns if c not in key and c != "batch_id"]
     newest = changes.groupBy(*key).agg(F.max(F.struct("batch_id", *rest)).alias("_v"))
     return newest.select(*key, "_v.*").select(*changes.columns)
-
-
-def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Paths of the folders in ``path`` whose names begin with ``prefix``, by name."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return sorted(f.getPath().toString() for f in fs.listStatus(root) if f.isDirectory() and f.getPath().getName().startswith(prefix))
-
-
-def _finished_attempt(spark: SparkSession, path: str) -> str | None:
-    for attempt in _folders(spark, path, _ATTEMPT):
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt + "/_SUCCESS")
-        if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
-            return attempt
-    return None
-
-
-def _finished_batches(spark: SparkSession, group_dir: str) -> list[str]:
-    """One finished attempt (the first by name) of every finished batch of a group, in order."""
-    attempts = (_finished_attempt(spark, batch) for batch in _folders(spark, group_dir, _BATCH))
-    return [attempt for attempt in attempts if attempt]
-
-
-def _read_batches(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    batch_id = F.regexp_extract(F.col("_metadata.file_path"), rf"{_BATCH}([0-9]+)", 1).cast("bigint")
-    return spark.read.schema(schema).parquet(*paths).withColumn("batch_id", batch_id)
-
-
-def output_folders(spark: SparkSession, out_dir: str) -> tuple[list[str], list[str]]:
-    """Folders that hold the whole output: summaries, and the batches of groups without one."""
-    summaries, batches = [], []
-    for group_dir in _folders(spark, out_dir, _GROUP):
-        summary = _finished_attempt(spark, f"{group_dir}/{_SUMMARY}")
-        if summary:
-            summaries.append(summary)
-        else:
-            batches += _finished_batches(spark, group_dir)
-    return summaries, batches
-
-
-def read_all_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """What the stream keeps of every finished batch's output, with its ``batch_id``."""
-    summaries, batches = output_folders(spark, out_dir)
-    with_id = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    if not summaries:
-        return _read_batches(spark, batches, schema) if batches else spark.createDataFrame([], with_id)
-    earlier = spark.read.schema(with_id).parquet(*summaries)
-    return earlier.unionByName(_read_batches(spark, batches, schema)) if batches else earlier
-
-
-def read_latest_batch(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """Output of the newest finished batch (for complete-mode results)."""
-    for group_dir in reversed(_folders(spark, out_dir, _GROUP)):
-        batches = _finished_batches(spark, group_dir)
-        if batches:
-            return spark.read.schema(schema).parquet(batches[-1])
-    return spark.createDataFrame([], schema)

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -74,10 +75,9 @@ def test_upsert_ignores_arrival_order(spark, data_root, scratch):
 def test_unfinished_batch_attempt_is_ignored(spark, data_root, scratch):
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
     out, ckpt = st.stream_locations(scratch, "month")
-    # An attempt that stopped before finishing: files but no success marker.
-    stopped = os.path.join(out, "group=000000000000000000", "batch=00000000000000000000", "attempt=stopped")
-    raw.limit(5).write.parquet(stopped)
-    os.remove(os.path.join(stopped, "_SUCCESS"))
+    # An attempt that stopped before finishing: rows, but no mark that they are all there.
+    stopped = spark.createDataFrame([("01", 5, 5, 5, 0, "0")], "month string, y2015 long, y2016 long, y2017 long, batch_id long, attempt string")
+    stopped.write.parquet(os.path.join(out, "rows"))
     records = spark.readStream.schema(raw.schema).option("pathGlobFilter", "flight_legs.parquet").parquet(os.path.join(data_root, "sf0.001"))
     st.stream_flights_by_month(records, out, ckpt)
     assert _rows(st.flights_by_month_result(spark, out)) == _rows(reports.flights_by_month(normalize_flights(raw)))
@@ -142,24 +142,34 @@ def test_feed_lines_that_land_during_the_stream_are_loaded(spark, data_root, scr
     assert sorted_rows(_rows(got)) == sorted_rows(_rows(ingest_feed_files(files, lines)))
 
 
-def test_many_batches_are_read_from_few_folders(spark, scratch, monkeypatch):
-    monkeypatch.setattr(sinks, "GROUP", 5)
-    newest = {}
-
-    def write(n):
+def test_repeated_batches_count_once(spark, scratch):
+    newest, written = {}, []
+    for n in [0, 1, 2, 3, 3, 4, 5, 5, 5, 6]:  # a restarted query repeats its last batch
         rows = [(n % 3, n), (n % 4, n)] if n % 3 != n % 4 else [(n % 3, n)]
-        batch = spark.createDataFrame(rows, "key int, value int").coalesce(1)
-        sinks.write_batch_output(batch, scratch, n, summary=lambda changes: sinks.newest_rows(changes, ["key"]))
+        sinks.write_batch_output(spark.createDataFrame(rows, "key int, value int").coalesce(1), scratch, n)
         newest.update(dict(rows))
-
-    for n in range(23):
-        write(n)
-        if n == 10:
-            # A run that stopped while summing up the second group left no success marker; the batch runs again.
-            summary = os.path.join(scratch, "group=000000000000000001", "summary")
-            os.remove(os.path.join(summary, os.listdir(summary)[0], "_SUCCESS"))
-            write(n)
-    summaries, batches = sinks.output_folders(spark, scratch)
-    assert (len(summaries), len(batches)) == (4, 3)
-    changes = sinks.read_all_batches(spark, scratch, spark.createDataFrame([], "key int, value int").schema)
+        written += [(*row, n) for row in rows if (*row, n) not in written]
+    schema = spark.createDataFrame([], "key int, value int").schema
+    changes = sinks.read_all_batches(spark, scratch, schema)
+    assert sorted_rows(_rows(changes)) == sorted_rows(written)
     assert {r.key: r.value for r in sinks.newest_rows(changes, ["key"]).collect()} == newest
+    assert sorted(_rows(sinks.read_latest_batch(spark, scratch, schema))) == [(0, 6), (2, 6)]
+    assert sinks.read_all_batches(spark, os.path.join(scratch, "none"), schema).count() == 0
+
+
+def test_stream_jobs_notice_a_rewritten_file(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    stored = {name: pq.read_table(os.path.join(tables, f"{name}.parquet")) for name in ("flight_legs", "feed_files", "feed_lines")}
+    for share in (2, 1):  # half the records first
+        for name, table in stored.items():
+            pq.write_table(table.slice(0, table.num_rows // share if name != "feed_lines" else table.num_rows), os.path.join(scratch, f"{name}.parquet"))
+        raw, files, lines = (spark.read.parquet(os.path.join(scratch, f"{name}.parquet")) for name in stored)
+        typed = normalize_flights(raw)
+        days = typed.where("scheduled_dep IS NOT NULL").count()
+        assert _rows(jobs.stream_flights_by_month(spark, scratch)) == _rows(reports.flights_by_month(typed))
+        assert_same_rows(_rows(jobs.stream_carrier_punctuality(spark, scratch)), _rows(reports.carrier_punctuality(typed)))
+        assert jobs.stream_daily_departures(spark, scratch).agg(F.sum("flights")).first()[0] == days
+        assert jobs.stream_watermarked_daily_counts(spark, scratch).agg(F.sum("flights")).first()[0] == days
+        assert sorted_rows(_rows(jobs.stream_dedup_records(spark, scratch))) == sorted_rows(_rows(raw.distinct()))
+        assert sorted_rows(_rows(jobs.upsert_flight_state(spark, scratch))) == sorted_rows(_rows(latest_version(raw)))
+        assert sorted_rows(_rows(jobs.incremental_feed_ingest(spark, scratch))) == sorted_rows(_rows(ingest_feed_files(files, lines)))
