@@ -139,3 +139,16 @@ def plain_decimal_text(c: Column | str) -> Column:
         .when(e + 1 >= ndig, whole)
         .otherwise(split)
     )
+
+
+def is_misdecoded(c: Column | str) -> Column:
+    """Whether a text is UTF-8 that was read as if each byte were one character, such as ``Ã§`` for ``ç``."""
+    text = _col(c)
+    possible = text.rlike(r"[^\x{00}-\x{7F}]") & ~text.rlike(r"[^\x{00}-\x{FF}]")
+    return F.coalesce(F.when(possible, F.is_valid_utf8(F.encode(text, "ISO-8859-1").cast("string"))), F.lit(False))
+
+
+def repair_misdecoded(c: Column | str) -> Column:
+    """The text that was meant where :func:`is_misdecoded` holds, any other text unchanged."""
+    text = _col(c)
+    return F.when(is_misdecoded(text), F.encode(text, "ISO-8859-1").cast("string")).otherwise(text)

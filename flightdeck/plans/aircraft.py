@@ -38,6 +38,12 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     )
 
 
+def turnaround_stops(legs: DataFrame) -> DataFrame:
+    """The stops of :func:`aircraft_turnarounds` as ``airport_code``, ``landed`` and ``left``, the actual times."""
+    stops = _with_previous_leg(legs).where(F.col("origin_airport") == F.col("previous.dest_airport"))
+    return stops.select(F.col("origin_airport").alias("airport_code"), F.col("previous.actual_arr").alias("landed"), F.col("actual_dep").alias("left"))
+
+
 def knock_on_delays(legs: DataFrame, turnaround_min: int = 30) -> DataFrame:
     """Departures made late by their own aircraft's late landing, each with the leg where its chain began.
 

@@ -13,8 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightdeck.functions.text import is_misdecoded, repair_misdecoded
 from flightdeck.operators import approx, versions
-from flightdeck.plans import aircraft, clean, filters, pipeline, quality, reports
+from flightdeck.plans import aircraft, clean, filters, journeys, patterns, pipeline, quality, reports
 from flightdeck.sources import feeds
 from flightdeck.sources import tables as stored
 from flightdeck.sources.tables import read_flights, read_table, register_views
@@ -476,3 +477,33 @@ def clean_flight_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = clean.all_records(read_flights(spark, tables_dir), *_feeds(spark, tables_dir))
     lists = (read_table(spark, tables_dir, name) for name in ("airports", "carriers"))
     return clean.write_clean_flights(records, *lists, pipeline.new_run_dir(work_dir(spark, "clean_flight_table")))
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.missed_connections(read_table(spark, tables_dir, "aircraft_legs"))
+
+
+def airport_stand_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.airport_stand_demand(read_table(spark, tables_dir, "aircraft_legs"))
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.earliest_arrivals(read_table(spark, tables_dir, "aircraft_legs"), pipeline.new_run_dir(work_dir(spark, "earliest_arrivals")))
+
+
+def rebooking_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.rebooking_options(read_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
+def service_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.service_level_shifts(_typed(spark, tables_dir))
+
+
+def delay_circumstances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.delay_circumstances(_typed(spark, tables_dir), pipeline.new_run_dir(work_dir(spark, "delay_circumstances")))
+
+
+def repair_misdecoded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines with their accented letters as meant, each with whether it was repaired."""
+    lines = read_table(spark, tables_dir, "feed_lines")
+    return lines.select("file_id", "line_no", repair_misdecoded("line").alias("line"), is_misdecoded("line").alias("repaired"))

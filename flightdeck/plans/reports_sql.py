@@ -459,3 +459,75 @@ SELECT r.leg_id, r.aircraft, s.leg_id AS root_leg_id, s.origin_airport AS root_a
        date_diff('microsecond', r.scheduled_dep, r.actual_dep) / 60000000.0 AS delay_min
 FROM r JOIN r s ON s.aircraft = r.aircraft AND s.place = r.root WHERE r.knocked_on
 """
+
+MISSED_CONNECTIONS_SQL = """
+SELECT a.dest_airport AS airport_code, CAST(year(a.scheduled_arr) AS INTEGER) AS year, CAST(month(a.scheduled_arr) AS INTEGER) AS month,
+       count(*) AS connections,
+       count(*) FILTER (o.actual_dep < a.actual_arr + INTERVAL 45 MINUTE) AS missed,
+       count(*) FILTER (o.actual_dep IS NULL OR a.actual_arr IS NULL) AS unknown
+FROM aircraft_legs a
+JOIN aircraft_legs o
+  ON o.origin_airport = a.dest_airport AND o.dest_airport <> a.origin_airport
+ AND o.scheduled_dep BETWEEN a.scheduled_arr + INTERVAL 45 MINUTE AND a.scheduled_arr + INTERVAL 180 MINUTE
+GROUP BY ALL
+"""
+
+AIRPORT_STAND_DEMAND_SQL = f"""{_LEGS_IN_ORDER}
+, stops AS (
+  SELECT origin_airport AS airport_code, landing, actual_dep FROM legs WHERE origin_airport = previous_dest AND landing < actual_dep
+), days AS (
+  SELECT airport_code, greatest(landing, day) AS begins, least(actual_dep, day + INTERVAL 1 DAY) AS ends, day
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', landing), actual_dep - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day FROM stops)
+), moments AS (
+  SELECT m.airport_code, m.day, m.begins AS moment, count(*) AS standing
+  FROM (SELECT DISTINCT airport_code, day, begins FROM days) m
+  JOIN days d ON d.airport_code = m.airport_code AND d.day = m.day AND d.begins <= m.begins AND d.ends > m.begins
+  GROUP BY ALL
+)
+SELECT airport_code, CAST(day AS DATE) AS day, any_value(stops) AS stops, max(standing) AS most_standing,
+       min(moment) FILTER (standing = most) AS most_from
+FROM (SELECT *, max(standing) OVER (PARTITION BY airport_code, day) AS most FROM moments)
+JOIN (SELECT airport_code, day, count(*) AS stops FROM days GROUP BY ALL) USING (airport_code, day)
+GROUP BY airport_code, day
+"""
+
+REBOOKING_OPTIONS_SQL = f"""{TYPED_FLIGHTS}
+, newest AS (
+  SELECT flight_no, scheduled_dep, sched, max(status) AS status, max(origin_airport) AS origin, max(dest_airport) AS dest
+  FROM (SELECT *, max(received_at) OVER (PARTITION BY flight_no, scheduled_dep) AS last FROM t WHERE flight_no IS NOT NULL AND sched IS NOT NULL)
+  WHERE received_at = last GROUP BY ALL
+), flights AS (
+  SELECT n.*, d.lat, d.lon FROM newest n JOIN airports o ON o.airport_code = origin JOIN airports d ON d.airport_code = dest
+), options AS (
+  SELECT c.flight_no, c.scheduled_dep, s.flight_no AS next_flight_no, s.dest AS next_airport, s.sched, date_diff('microsecond', c.sched, s.sched) / 60000000.0 AS wait_min,
+         2 * 6371 * asin(sqrt(least(1, sin(radians(s.lat - c.lat) / 2) ^ 2 + cos(radians(s.lat)) * cos(radians(c.lat)) * sin(radians(s.lon - c.lon) / 2) ^ 2))) AS km
+  FROM flights c JOIN flights s ON s.origin = c.origin AND s.sched > c.sched
+  WHERE contains(c.status, 'Cancelado') AND NOT contains(s.status, 'Cancelado')
+), first AS (
+  SELECT * FROM options WHERE km <= 200
+  QUALIFY row_number() OVER (PARTITION BY flight_no, scheduled_dep ORDER BY sched, km, next_flight_no) = 1
+)
+SELECT c.flight_no, c.scheduled_dep, next_flight_no, next_airport, wait_min
+FROM flights c LEFT JOIN first f ON f.flight_no = c.flight_no AND f.scheduled_dep = c.scheduled_dep WHERE contains(c.status, 'Cancelado')
+"""
+
+DELAY_CIRCUMSTANCES_SQL = f"""{TYPED_FLIGHTS}
+, r AS (
+  SELECT left(reason, 40) AS reason_prefix, carrier, origin_airport, dest_airport, CAST(month(sched) AS INTEGER) AS month, CAST(hour(sched) AS INTEGER) AS hour
+  FROM t WHERE is_foreign AND is_known AND has_reason AND is_late AND is_not_cancelled AND year(sched) <> 2020
+), sets AS (
+  SELECT *, count(*) AS flights, grouping(reason_prefix, carrier, origin_airport, dest_airport, month, hour) AS left_out FROM r
+  GROUP BY CUBE (reason_prefix, carrier, origin_airport, dest_airport, month, hour)
+), held AS (
+  SELECT *, (SELECT count(*) FROM r) AS n, 6 - bit_count(left_out) AS items FROM sets
+  WHERE (reason_prefix IS NOT NULL)::INT + (carrier IS NOT NULL)::INT + (origin_airport IS NOT NULL)::INT + (dest_airport IS NOT NULL)::INT
+      + (month IS NOT NULL)::INT + (hour IS NOT NULL)::INT = 6 - bit_count(left_out)
+), single AS (SELECT * FROM held WHERE items = 1)
+SELECT h.reason_prefix, h.carrier, h.origin_airport, h.dest_airport, h.month, h.hour, h.flights,
+       any_value(h.flights) / any_value(h.n) / product(s.flights / s.n) AS lift
+FROM held h JOIN single s
+  ON s.reason_prefix = h.reason_prefix OR s.carrier = h.carrier OR s.origin_airport = h.origin_airport OR s.dest_airport = h.dest_airport
+  OR s.month = h.month OR s.hour = h.hour
+WHERE h.items > 1 AND h.flights >= 0.001 * h.n
+GROUP BY ALL
+"""

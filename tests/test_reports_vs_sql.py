@@ -72,6 +72,10 @@ CASES = {
     "airport_departure_punctuality": (jobs.airport_departure_punctuality, Q.AIRPORT_DEPARTURE_PUNCTUALITY_SQL),
     "aircraft_turnarounds": (jobs.aircraft_turnarounds, Q.AIRCRAFT_TURNAROUNDS_SQL),
     "knock_on_delays": (jobs.knock_on_delays, Q.KNOCK_ON_DELAYS_SQL),
+    "missed_connections": (jobs.missed_connections, Q.MISSED_CONNECTIONS_SQL),
+    "airport_stand_demand": (jobs.airport_stand_demand, Q.AIRPORT_STAND_DEMAND_SQL),
+    "rebooking_options": (jobs.rebooking_options, Q.REBOOKING_OPTIONS_SQL),
+    "delay_circumstances": (jobs.delay_circumstances, Q.DELAY_CIRCUMSTANCES_SQL),
 }
 
 FEED_CASES = {
