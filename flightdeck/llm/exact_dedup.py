@@ -35,9 +35,13 @@ WINDOW same AS (PARTITION BY text_sha256)
 def normalised(text: Column) -> Column:
     """The text with every run of ASCII white space as one space; null as empty.
 
-    Single spaces, the commonest case, don't match and so cost nothing.
+    Single characters are replaced without a regular expression, which only
+    texts with longer runs need then.
     """
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++", " ")
+    spaced = F.coalesce(text, F.lit(""))
+    for character in "\t\n\x0b\x0c\r":
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
 def _rough_key(content: Column) -> Column:
