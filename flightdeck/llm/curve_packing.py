@@ -153,7 +153,8 @@ def _stretches(keyed: DataFrame) -> tuple[DataFrame, int]:
     places = cells.select("cell", "bytes", before.alias("before"))
     within = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20)
     stretch = F.floor((F.col("before") + within * F.col("bytes")) * stretches / max(total, 1)).cast("int")
-    return keyed.withColumn("cell", cell).join(F.broadcast(places), "cell").withColumn("stretch", stretch).drop("cell", "bytes", "before"), stretches
+    # Every cell is there; an inner join would test its key for nulls first, and so compute the keys twice.
+    return keyed.withColumn("cell", cell).join(F.broadcast(places), "cell", "left").withColumn("stretch", stretch).drop("cell", "bytes", "before"), stretches
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 2048, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
