@@ -110,6 +110,9 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     the others each task keeps one row per text before anything is shuffled,
     so that a text with very many copies moves a few times only.
     """
-    content = normalised(F.col(text))
-    rows = _mark_shared(docs, content, "__shared")
-    return rows.where("NOT __shared").select(docs.columns).unionByName(first_of_each(rows.where("__shared").select(docs.columns), F.sha2(content, 256), doc_id))
+    # As a column of its own, the normalised text is computed once for each use of the rows.
+    content = F.col("__content")
+    rows = _mark_shared(docs.withColumn("__content", normalised(F.col(text))), content, "__shared")
+    digested = rows.where("__shared").select(*docs.columns, F.sha2(content, 256).alias("__digest"))
+    once = first_of_each(digested, F.col("__digest"), doc_id)
+    return rows.where("NOT __shared").select(docs.columns).unionByName(once.select(docs.columns))
