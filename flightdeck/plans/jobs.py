@@ -503,6 +503,10 @@ def delay_circumstances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.delay_circumstances(_typed(spark, tables_dir), pipeline.new_run_dir(work_dir(spark, "delay_circumstances")))
 
 
+def lateness_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.lateness_effects(_typed(spark, tables_dir), pipeline.new_run_dir(work_dir(spark, "lateness_effects")))
+
+
 def repair_misdecoded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered lines with their accented letters as meant, each with whether it was repaired."""
     lines = read_table(spark, tables_dir, "feed_lines")

@@ -1,4 +1,4 @@
-"""Reports that look for patterns: lasting shifts of service levels, and circumstances that go together."""
+"""Reports that look for patterns: lasting shifts of service levels, circumstances that go together, and what each adds to lateness."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flightdeck import schema as S
 from flightdeck.functions import predicates as P
-from flightdeck.functions.text import clock_time, reason_prefix
+from flightdeck.functions.text import clock_time, month_label, reason_prefix
+from flightdeck.operators.effects import additive_effects
 
 
 def cheapest_periods(x: np.ndarray, penalty: float) -> list[int]:
@@ -120,3 +121,20 @@ def delay_circumstances(
     for name in CIRCUMSTANCES:
         by_chance = by_chance * F.coalesce(F.col(f"items.{name}.share"), F.lit(1.0))
     return together.select(*[F.col(f"items.{name}.value").alias(name) for name in CIRCUMSTANCES], "flights", (F.col("flights") / F.lit(total) / by_chance).alias("lift"))
+
+
+def lateness_effects(
+    flights: DataFrame, work_dir: str, penalty: float = 10.0, home: str = S.HOME_COUNTRY, unknown: str = S.UNKNOWN_CARRIER, marker: str = S.CANCELLED
+) -> DataFrame:
+    """How much each airline, airport, month and hour adds to the chance of leaving late.
+
+    An airline that flies from late airports at late hours is not blamed for
+    them: all effects are estimated together.  ``penalty`` draws the effects of
+    values with few flights towards zero.
+    """
+    planned = clock_time("scheduled_dep")
+    rows = flights.where(P.foreign_dest(home) & P.known_carrier(unknown) & P.not_cancelled(marker) & clock_time("actual_dep").isNotNull() & planned.isNotNull())
+    rows = rows.withColumns({"month": month_label("scheduled_dep"), "hour": F.lpad(F.hour(planned).cast("string"), 2, "0")})
+    factors = ["carrier", "origin_airport", "dest_airport", "month", "hour"]
+    cells = rows.groupBy(*factors).agg(F.count(F.lit(1)).alias("rows"), F.count_if(P.late()).alias("hits"))
+    return additive_effects(cells, factors, work_dir, penalty).withColumnsRenamed({"rows": "flights", "hits": "late"})

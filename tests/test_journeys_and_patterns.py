@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.functions.text import is_misdecoded, repair_misdecoded
+from flightdeck.operators.effects import additive_effects
 from flightdeck.plans import jobs, journeys, patterns
 from flightdeck.sources.tables import read_table
 
@@ -75,6 +76,37 @@ def test_planted_shift_is_found(spark, data_root):
     assert len(days) == monthly
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lateness_effects(spark, data_root, scratch, folder):
+    tables = os.path.join(data_root, folder)
+    factors = ["carrier", "origin_airport", "dest_airport", "month", "hour"]
+    flights = jobs._typed(spark, tables).where("actual_dep IS NOT NULL AND scheduled_dep IS NOT NULL")
+    counted = flights.where("carrier <> 'NAO INFORMADO' AND status <> 'Cancelado' AND lower(dest_country) NOT LIKE 'brasil%'").collect()
+    values = [(r.carrier, r.origin_airport, r.dest_airport, f"{r.scheduled_dep:%m}", f"{r.scheduled_dep:%H}") for r in counted]
+    late = np.array([r.actual_dep > r.scheduled_dep for r in counted], float)
+    columns = {key: k for k, key in enumerate({(factor, value) for row in values for factor, value in zip(factors, row)})}
+    held = np.zeros((len(values), len(columns)))
+    for k, row in enumerate(values):
+        held[k, [columns[key] for key in zip(factors, row)]] = 1
+    exact = np.linalg.solve(held.T @ held + 10 * np.eye(len(columns)), held.T @ (late - late.mean()))
+    got = {(r.factor, r.value): r for r in jobs.lateness_effects(spark, tables).collect()}
+    assert got.keys() == columns.keys()
+    for key, k in columns.items():
+        assert got[key].effect == pytest.approx(exact[k], abs=1e-4)
+        assert (got[key].flights, got[key].late) == (held[:, k].sum(), late @ held[:, k])
+
+
+def test_effects_of_few_rows(spark, scratch):
+    # Made-up counts: no rows at all, rows that are all alike, and a null beside an empty value.
+    schema = "a string, b string, rows bigint, hits bigint"
+    assert additive_effects(spark.createDataFrame([], schema), ["a", "b"], f"{scratch}/none").collect() == []
+    alike = additive_effects(spark.createDataFrame([("x", "y", 5, 5)], schema), ["a", "b"], f"{scratch}/alike").collect()
+    assert sorted((r.factor, r.value, r.rows, r.hits, r.effect) for r in alike) == [("a", "x", 5, 5, 0.0), ("b", "y", 5, 5, 0.0)]
+    rows = [(None, "y", 10, 10), ("", "y", 10, 0)]
+    apart = {(r.factor, r.value): r.effect for r in additive_effects(spark.createDataFrame(rows, schema), ["a", "b"], f"{scratch}/apart").collect()}
+    assert apart == {("a", None): pytest.approx(0.25, abs=1e-4), ("a", ""): pytest.approx(-0.25, abs=1e-4), ("b", "y"): pytest.approx(0, abs=1e-4)}
+
+
 def _repaired(line):
     try:
         return line.encode("latin-1").decode("utf-8") if not line.isascii() else line
