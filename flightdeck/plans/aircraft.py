@@ -64,3 +64,46 @@ def knock_on_delays(legs: DataFrame, turnaround_min: int = 30) -> DataFrame:
         "steps",
         minutes_between("scheduled_dep", "actual_dep").alias("delay_min"),
     )
+
+
+def flight_durations(legs: DataFrame, within: float = 0.9) -> DataFrame:
+    """How long each route takes from departure to landing, and how long a timetable should allow for it.
+
+    ``advised_min`` are the minutes in which the share ``within`` of its flights
+    landed; ``planned_min`` is the median of the timetable.  Legs with a time
+    missing, or that landed before they left, don't count.  Minutes repeat,
+    so a route's percentiles need one count for each different duration.
+    """
+    timed = legs.where("origin_airport IS NOT NULL AND dest_airport IS NOT NULL AND actual_arr > actual_dep AND scheduled_arr > scheduled_dep")
+    timed = timed.select(
+        "origin_airport", "dest_airport", minutes_between("scheduled_dep", "scheduled_arr").alias("planned"), minutes_between("actual_dep", "actual_arr").alias("flown")
+    )
+    return timed.groupBy("origin_airport", "dest_airport").agg(
+        F.count("*").alias("flights"),
+        F.percentile("planned", 0.5).alias("planned_min"),
+        F.percentile("flown", 0.5).alias("median_min"),
+        F.percentile("flown", within).alias("advised_min"),
+    )
+
+
+def unreported_legs(legs: DataFrame) -> DataFrame:
+    """Flights that must have taken place without a report: an aircraft left from another airport than it had reached.
+
+    ``leg_id`` is the leg after the gap.  The flight left ``origin_airport`` at
+    ``earliest_dep`` or later and reached ``dest_airport`` by ``latest_arr``.
+    ``usual_min`` is the median duration of reported flights on that route, NULL
+    if there are none, and ``one_flight`` tells whether the gap is long enough for
+    it; if not, a report on either side is wrong.
+    """
+    gaps = _with_previous_leg(legs).where(F.col("origin_airport") != F.col("previous.dest_airport")).select(
+        "leg_id",
+        F.col("previous.leg_id").alias("previous_leg_id"),
+        "aircraft",
+        F.col("previous.dest_airport").alias("origin_airport"),
+        F.col("origin_airport").alias("dest_airport"),
+        F.col("previous.actual_arr").alias("earliest_dep"),
+        F.col("actual_dep").alias("latest_arr"),
+    )
+    usual = flight_durations(legs).select("origin_airport", "dest_airport", F.col("median_min").alias("usual_min"))
+    joined = gaps.join(usual, ["origin_airport", "dest_airport"], "left")
+    return joined.select(*gaps.columns, "usual_min", (minutes_between("earliest_dep", "latest_arr") >= F.col("usual_min")).alias("one_flight"))

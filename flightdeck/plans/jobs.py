@@ -472,6 +472,14 @@ def knock_on_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aircraft.knock_on_delays(read_table(spark, tables_dir, "aircraft_legs"))
 
 
+def flight_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.flight_durations(read_table(spark, tables_dir, "aircraft_legs"))
+
+
+def unreported_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.unreported_legs(read_table(spark, tables_dir, "aircraft_legs"))
+
+
 def clean_flight_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean flight table from all records, and those set aside, and return it as written."""
     records = clean.all_records(read_flights(spark, tables_dir), *_feeds(spark, tables_dir))

@@ -460,6 +460,25 @@ SELECT r.leg_id, r.aircraft, s.leg_id AS root_leg_id, s.origin_airport AS root_a
 FROM r JOIN r s ON s.aircraft = r.aircraft AND s.place = r.root WHERE r.knocked_on
 """
 
+FLIGHT_DURATIONS_SQL = """
+  SELECT origin_airport, dest_airport, count(*) AS flights,
+         quantile_cont(date_diff('microsecond', scheduled_dep, scheduled_arr) / 60000000.0, 0.5) AS planned_min,
+         quantile_cont(date_diff('microsecond', actual_dep, actual_arr) / 60000000.0, 0.5) AS median_min,
+         quantile_cont(date_diff('microsecond', actual_dep, actual_arr) / 60000000.0, 0.9) AS advised_min
+  FROM aircraft_legs
+  WHERE actual_arr > actual_dep AND scheduled_arr > scheduled_dep AND origin_airport IS NOT NULL AND dest_airport IS NOT NULL
+  GROUP BY origin_airport, dest_airport
+"""
+
+UNREPORTED_LEGS_SQL = f"""{_LEGS_IN_ORDER}
+, durations AS ({FLIGHT_DURATIONS_SQL})
+SELECT leg_id, previous_leg_id, aircraft, previous_dest AS origin_airport, legs.origin_airport AS dest_airport,
+       landing AS earliest_dep, actual_dep AS latest_arr, median_min AS usual_min,
+       date_diff('microsecond', landing, actual_dep) / 60000000.0 >= median_min AS one_flight
+FROM legs LEFT JOIN durations d ON d.origin_airport = previous_dest AND d.dest_airport = legs.origin_airport
+WHERE legs.origin_airport <> previous_dest
+"""
+
 MISSED_CONNECTIONS_SQL = """
 SELECT a.dest_airport AS airport_code, CAST(year(a.scheduled_arr) AS INTEGER) AS year, CAST(month(a.scheduled_arr) AS INTEGER) AS month,
        count(*) AS connections,

@@ -72,6 +72,8 @@ CASES = {
     "airport_departure_punctuality": (jobs.airport_departure_punctuality, Q.AIRPORT_DEPARTURE_PUNCTUALITY_SQL),
     "aircraft_turnarounds": (jobs.aircraft_turnarounds, Q.AIRCRAFT_TURNAROUNDS_SQL),
     "knock_on_delays": (jobs.knock_on_delays, Q.KNOCK_ON_DELAYS_SQL),
+    "flight_durations": (jobs.flight_durations, Q.FLIGHT_DURATIONS_SQL),
+    "unreported_legs": (jobs.unreported_legs, Q.UNREPORTED_LEGS_SQL),
     "missed_connections": (jobs.missed_connections, Q.MISSED_CONNECTIONS_SQL),
     "airport_stand_demand": (jobs.airport_stand_demand, Q.AIRPORT_STAND_DEMAND_SQL),
     "rebooking_options": (jobs.rebooking_options, Q.REBOOKING_OPTIONS_SQL),
