@@ -5,7 +5,8 @@ mark their article and their navigation themselves, and its scores are what
 it costs to label a block the other way.  Blocks that follow each other or
 lie in the same element pull each other to the same side, so a short
 paragraph amid an article stays and a long notice amid a menu goes.  Elements
-whose tag, role or class says what they are overrule the classifier.
+whose tag, role or class says what they are overrule the classifier, and where
+a marked article holds a good part of the text, the rest counts as outside it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from flightdeck.llm.page_blocks import Block, Element, page_blocks
 SAMPLE_PAGES = 1000
 #: What labelling a block against its element's own words costs: more than all its edges.
 CERTAIN = 100.0
+#: What keeping an unmarked block costs where the page's article is marked and the block lies outside it.
+OUTSIDE = 2.0
 #: Weights of the edges between successive blocks with the same parent, and between a block and its parent.
 NEXT, AROUND = 1.0, 0.5
 
@@ -33,10 +36,12 @@ _MAIN_TAGS, _OTHER_TAGS = {"article", "main"}, {"nav", "aside", "footer", "form"
 _OTHER_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alertdialog", "menu", "menubar"}
 #: Words in a class or id that mark an element as no part of the main text.
 _OTHER_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs consent cookie cookies copyright dialog disclaimer disqus footer gdpr "
-    "login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion recommended related respond search share "
-    "sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert alerts banner breadcrumb breadcrumbs consent cookie cookies copyright dialog disclaimer "
+    "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion "
+    "recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar topbar widget".split()
 )
+#: Class words that make an element a header of the site, if it has no others.
+_HEADER_WORDS = frozenset({"header", "site", "top"})
 _WORDS = regex.compile(r"[a-z]+|[A-Z][a-z]*")
 _SENTENCE_MARKS = regex.compile(r"[.!?,;:。、！？]")
 
@@ -51,6 +56,10 @@ def _is_comments(element: Element) -> bool:
     return any(name.startswith("comment") for name in _names(element)) or "disqus" in _names(element)
 
 
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in (names := _names(element)) and names <= _HEADER_WORDS
+
+
 def _ancestors(element: Element) -> Iterator[Element]:
     while element.parent:
         yield element
@@ -94,7 +103,7 @@ class _Marks:
         if id(element) not in self.known:
             outer = self.of(element.parent)
             own = self._own(element)
-            if element.tag == "header" and outer == 0 and id(element) not in self.holds_main:
+            if _is_header(element) and outer == 0 and id(element) not in self.holds_main:
                 own = -1  # of the page; an article's header has its title
             self.known[id(element)] = outer if outer < 0 or own == 0 else own
         return self.known[id(element)]
@@ -143,7 +152,11 @@ def main_blocks(page: str, weights: np.ndarray) -> list[str]:
     """The blocks of a page's main text, in page order."""
     blocks = page_blocks(page)
     marks = _Marks(blocks)
-    leanings = [CERTAIN * mark if (mark := marks.of(block.element)) else float(weights @ _features(block)) for block in blocks]
+    known = [marks.of(block.element) for block in blocks]
+    chars = {mark: sum(len(block.text) for block, own in zip(blocks, known) if own == mark) for mark in (0, 1)}
+    leanings = [CERTAIN * mark if mark else float(weights @ _features(block)) for block, mark in zip(blocks, known)]
+    if 2 * chars[1] > chars[0]:  # a title may stand above its article
+        leanings = [leaning if mark or block.element.tag == "h1" else min(leaning, -OUTSIDE) for block, mark, leaning in zip(blocks, known, leanings)]
     edges: dict[tuple[int, int], float] = {}
     parents: dict[int, int] = {}
     for k, block in enumerate(blocks):

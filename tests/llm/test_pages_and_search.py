@@ -48,6 +48,14 @@ def test_main_texts(pages):
     assert main_text.fit(pages.limit(0)) == pytest.approx(2 * main_text.ASSUMED)
 
 
+def test_text_beside_a_marked_article():
+    beside = f'<div class="site-header"><p>{SENTENCE}</p></div><h1>Main title</h1>%s<div><p>{SENTENCE}</p></div><div class="replies"><p>{SENTENCE}</p></div>'
+    article = f"<article><p>{SENTENCE}<p>Main</article>"
+    assert main_text.main_blocks(beside % article, main_text.ASSUMED) == ["Main title", SENTENCE, "Main"]
+    # A short teaser is no article, so prose beside it stays.
+    assert main_text.main_blocks(beside % "<article><p>Teaser</article>", main_text.ASSUMED)[-1] == SENTENCE
+
+
 def test_blocks_of_broken_markup():
     page = "a&amp b<b>c<p>d</i>e<li>f<li>g<!-- <p>x --><textarea><p>h</textarea>i&nbsp;j</ul><title>k"
     assert [block.text for block in page_blocks(page)] == ["a& bc", "de", "f", "gi j"]
