@@ -507,6 +507,10 @@ def service_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.service_level_shifts(_typed(spark, tables_dir))
 
 
+def disruption_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.disruption_spells(read_flights(spark, tables_dir))
+
+
 def delay_circumstances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.delay_circumstances(_typed(spark, tables_dir), pipeline.new_run_dir(work_dir(spark, "delay_circumstances")))
 

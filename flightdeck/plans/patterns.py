@@ -1,4 +1,4 @@
-"""Reports that look for patterns: lasting shifts of service levels, circumstances that go together, and what each adds to lateness."""
+"""Reports that look for patterns: spells of disruption, lasting shifts of service levels, circumstances that go together, and what each adds to lateness."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck import schema as S
 from flightdeck.functions import predicates as P
-from flightdeck.functions.text import clock_time, month_label, reason_prefix
+from flightdeck.functions.parsing import parse_time
+from flightdeck.functions.text import clock_time, minutes_between, month_label, reason_prefix
 from flightdeck.operators.effects import additive_effects
+from flightdeck.operators.versions import latest_version
 
 
 def cheapest_periods(x: np.ndarray, penalty: float) -> list[int]:
@@ -72,6 +74,30 @@ def service_level_shifts(
     return daily.groupBy("carrier").applyInPandas(periods, "carrier string, first_day date, last_day date, days bigint, service_level double")
 
 
+def disruption_spells(records: DataFrame, late_min: int = 60, share: float = 0.5, min_flights: int = 5, marker: str = S.CANCELLED) -> DataFrame:
+    """Spells of successive days on which an airport's departures broke down.
+
+    A day counts when at least ``share`` of an airport's planned departures were
+    cancelled or left ``late_min`` minutes late or more, and it had at least
+    ``min_flights`` of them.  Flights count once, as their newest record has
+    them.  Only days that count are put in order, one row each.
+    """
+    planned = parse_time("scheduled_dep")
+    cancelled = P.is_cancelled_flag(marker)
+    delayed = ~cancelled & F.coalesce(minutes_between(planned, parse_time("actual_dep")) >= late_min, F.lit(False))
+    daily = latest_version(records).where("origin_airport IS NOT NULL").groupBy(F.col("origin_airport").alias("airport_code"), F.to_date(planned).alias("day"))
+    counted = daily.agg(F.count(F.lit(1)).alias("departures"), F.count_if(cancelled).alias("cancelled"), F.count_if(delayed).alias("delayed"))
+    bad = counted.where((F.col("departures") >= min_flights) & (F.col("cancelled") + F.col("delayed") >= share * F.col("departures")))
+    # Successive days lie equally far from their places in the order.
+    spell = F.date_sub("day", F.row_number().over(Window.partitionBy("airport_code").orderBy("day")))
+    return bad.withColumn("spell", spell).groupBy("airport_code", "spell").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        *[F.sum(name).alias(name) for name in ("departures", "cancelled", "delayed")],
+    ).drop("spell")
+
+
 CIRCUMSTANCES = ("reason_prefix", "carrier", "origin_airport", "dest_airport", "month", "hour")
 
 

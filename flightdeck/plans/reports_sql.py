@@ -550,3 +550,20 @@ FROM held h JOIN single s
 WHERE h.items > 1 AND h.flights >= 0.001 * h.n
 GROUP BY ALL
 """
+
+# Each spell begins on a bad day after one that wasn't, and lasts until the next beginning.
+DISRUPTION_SPELLS_SQL = f"""{TYPED_FLIGHTS}
+, r AS (SELECT *, row_number() OVER (PARTITION BY flight_no, scheduled_dep ORDER BY received_at DESC) AS rn
+        FROM t WHERE flight_no IS NOT NULL AND sched IS NOT NULL)
+, daily AS (
+  SELECT origin_airport AS airport_code, CAST(sched AS DATE) AS day, count(*) AS departures,
+         count(*) FILTER (is_cancelled) AS cancelled,
+         count(*) FILTER (NOT is_cancelled AND actual >= sched + INTERVAL 60 MINUTE) AS delayed
+  FROM r WHERE rn = 1 AND origin_airport IS NOT NULL GROUP BY ALL
+), bad AS (SELECT * FROM daily WHERE departures >= 5 AND 2 * (cancelled + delayed) >= departures)
+, begun AS (SELECT *, (SELECT max(b.day) FROM bad b WHERE b.airport_code = bad.airport_code AND b.day <= bad.day
+                       AND NOT EXISTS (FROM bad p WHERE p.airport_code = b.airport_code AND p.day = b.day - 1)) AS first_day FROM bad)
+SELECT airport_code, first_day, max(day) AS last_day, count(*) AS days,
+       sum(departures)::BIGINT AS departures, sum(cancelled)::BIGINT AS cancelled, sum(delayed)::BIGINT AS delayed
+FROM begun GROUP BY airport_code, first_day
+"""

@@ -76,6 +76,20 @@ def test_planted_shift_is_found(spark, data_root):
     assert len(days) == monthly
 
 
+def test_disruption_spells(spark):
+    # Made-up flights from one airport: days 3, 4 and 6 are bad ones, day 8 has too few flights.
+    rows = []
+    for day, flights, delay in [(1, 6, 10), (2, 6, 59), (3, 6, 60), (4, 6, None), (5, 6, 0), (6, 5, 90), (8, 4, 90)]:
+        for k in range(flights):
+            planned = dt.datetime(2016, 2, day, 23, k)
+            actual = f"{planned + dt.timedelta(minutes=delay):%Y-%m-%dT%H:%M:%SZ}" if delay is not None else "NA"
+            rows += [(f"X {k}", f"{planned:%Y-%m-%dT%H:%M:%SZ}", actual, "Realizado" if delay is not None else "Cancelado", "A", planned)] * 2
+    records = spark.createDataFrame(rows, "flight_no string, scheduled_dep string, actual_dep string, status string, origin_airport string, received_at timestamp_ntz")
+    got = patterns.disruption_spells(records).orderBy("first_day").collect()
+    assert [tuple(r) for r in got] == [("A", dt.date(2016, 2, 3), dt.date(2016, 2, 4), 2, 12, 6, 6), ("A", dt.date(2016, 2, 6), dt.date(2016, 2, 6), 1, 5, 0, 5)]
+    assert patterns.disruption_spells(records.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_lateness_effects(spark, data_root, scratch, folder):
     tables = os.path.join(data_root, folder)

@@ -93,6 +93,7 @@ FEED_CASES = {
 # only the small odd-rows table has such ties, so these are compared on sf0.01.
 SF_ONLY = {
     "latest_flight_version": (jobs.latest_flight_version, Q.LATEST_FLIGHT_VERSION_SQL),
+    "disruption_spells": (jobs.disruption_spells, Q.DISRUPTION_SPELLS_SQL),
     "monthly_figures_revised": (jobs.monthly_figures_revised, Q.MONTHLY_FIGURES_REVISED_SQL),
 }
 
