@@ -9,6 +9,7 @@ them under the session's checkpoint folder (see
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -337,8 +338,11 @@ def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams ------------------------------------------------------------------------
 #
-# Each job runs its stream over everything published since its last call, one
-# stored file to a batch, and returns the resulting table.
+# Each job runs its stream over everything published since its last call, in a
+# few batches of stored files, and returns the resulting table.
+
+#: Batches that a whole stored table makes, at most: each costs seconds, however few records it has.
+MAX_BATCHES = 8
 
 
 def _stream_dirs(spark: SparkSession, tables_dir: str, name: str, table: str = "flight_legs") -> tuple[str, str]:
@@ -358,8 +362,13 @@ def _stream_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, "{" + name + ".parquet}")
 
 
+def _files_per_batch(spark: SparkSession, tables_dir: str, name: str) -> int:
+    return max(1, math.ceil(len(read_table(spark, tables_dir, name).inputFiles()) / MAX_BATCHES))
+
+
 def _flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.read_flight_stream(spark, _stream_path(tables_dir, "flight_legs"), max_files_per_trigger=1)
+    files = _files_per_batch(spark, tables_dir, "flight_legs")
+    return st.read_flight_stream(spark, _stream_path(tables_dir, "flight_legs"), max_files_per_trigger=files)
 
 
 def stream_flights_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,7 +409,8 @@ def upsert_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, tables_dir, "feed_ingest", "feed_files")
-    deliveries = sf.read_delivery_stream(spark, _stream_path(tables_dir, "feed_files"), max_files_per_trigger=1)
+    files = _files_per_batch(spark, tables_dir, "feed_files")
+    deliveries = sf.read_delivery_stream(spark, _stream_path(tables_dir, "feed_files"), max_files_per_trigger=files)
     sf.incremental_feed_ingest(deliveries, lambda: read_table(spark, tables_dir, "feed_lines"), out, ckpt)
     return sf.ingested_records(spark, out)
 

@@ -1,8 +1,10 @@
 """Streams resumed over several runs end with the batch results, without loss or double counting."""
 
 import os
+from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -173,3 +175,12 @@ def test_stream_jobs_notice_a_rewritten_file(spark, data_root, scratch):
         assert sorted_rows(_rows(jobs.stream_dedup_records(spark, scratch))) == sorted_rows(_rows(raw.distinct()))
         assert sorted_rows(_rows(jobs.upsert_flight_state(spark, scratch))) == sorted_rows(_rows(latest_version(raw)))
         assert sorted_rows(_rows(jobs.incremental_feed_ingest(spark, scratch))) == sorted_rows(_rows(ingest_feed_files(files, lines)))
+
+
+@pytest.mark.parametrize("name", ["stream_carrier_punctuality"])
+def test_tables_of_many_files_make_few_batches(spark, data_root, scratch, name):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
+    raw.repartition(10).write.parquet(os.path.join(scratch, "flight_legs.parquet"))
+    with mock.patch.object(st, "write_batch_output", wraps=sinks.write_batch_output) as written:
+        assert getattr(jobs, name)(spark, scratch).count()
+    assert 2 <= len({call.args[2] for call in written.call_args_list}) <= jobs.MAX_BATCHES + 1  # a watermark may add one without records
