@@ -396,7 +396,7 @@ def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "dedup_records")
+    out, ckpt = _stream_dirs(spark, tables_dir, "distinct_records")
     st.stream_dedup_records(_flight_stream(spark, tables_dir), out, ckpt)
     return st.dedup_records_result(spark, out)
 

@@ -1,8 +1,9 @@
 """Streaming flight reports and tables, kept current as records are published.
 
 Each job reads published flight records as a file stream, keeps its running
-result in Spark's checkpointed state store, and writes every micro-batch's
-output through an exactly-once sink.  Calling a job again with the same
+result in Spark's checkpointed state store or, if that grows with the records,
+in its output table, and writes every micro-batch's output through an
+exactly-once sink.  Calling a job again with the same
 ``checkpoint_dir`` and ``out_dir`` resumes where it stopped: input already
 processed is not read again, and a batch interrupted mid-write is redone
 without double counting.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -195,20 +196,34 @@ def watermarked_daily_counts_result(spark: SparkSession, out_dir: str) -> DataFr
 # Exact-repeat removal -----------------------------------------------------------------
 
 
+def _record_id(records: DataFrame) -> Column:
+    """A digest of a whole record that tells NULL from any text, and where each text ends."""
+    texts = [F.col(c).cast("string") for c in records.columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256)), 1, 16)
+
+
+_RECORD_ID_SCHEMA = T.StructType([T.StructField("record_id", T.BinaryType())])
+
+
 def stream_dedup_records(records: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct record once, however late a repeat arrives.
 
-    The state store keeps one entry per distinct record (no watermark, since no
-    record may be dropped for lateness); the file sink appends passed records
-    exactly once through its own commit log.
+    Each batch appends the records that no earlier batch has passed.  They are
+    looked up in the output table itself by their digests, so no record is
+    forgotten and none has to stay in memory.
     """
-    distinct = records.dropDuplicates()
-    writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return _run(writer, checkpoint_dir, available_now)
+
+    def pass_new(batch: DataFrame, batch_id: int) -> None:
+        distinct = batch.withColumn("record_id", _record_id(batch)).repartition("record_id").distinct()
+        passed = read_all_batches(batch.sparkSession, out_dir, _RECORD_ID_SCHEMA).where(F.col("batch_id") < batch_id)
+        write_batch_output(distinct.join(passed, "record_id", "left_anti"), out_dir, batch_id)
+
+    return _run(records.writeStream.foreachBatch(pass_new), checkpoint_dir, available_now)
 
 
 def dedup_records_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(S.RAW_FLIGHT_SCHEMA).parquet(out_dir)
+    return read_all_batches(spark, out_dir, S.RAW_FLIGHT_SCHEMA).drop("batch_id")
 
 
 # Flight state upserts -----------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Streams resumed over several runs end with the batch results, without loss or double counting."""
 
 import os
+from datetime import datetime
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from flightdeck import schema as S
 from flightdeck.operators.versions import latest_version
 from flightdeck.plans import jobs, reports
 from flightdeck.sources.feeds import ingest_feed_files
@@ -177,10 +179,19 @@ def test_stream_jobs_notice_a_rewritten_file(spark, data_root, scratch):
         assert sorted_rows(_rows(jobs.incremental_feed_ingest(spark, scratch))) == sorted_rows(_rows(ingest_feed_files(files, lines)))
 
 
-@pytest.mark.parametrize("name", ["stream_carrier_punctuality", "stream_flights_by_month", "stream_watermarked_daily_counts", "stream_daily_departures"])
+@pytest.mark.parametrize("name", ["stream_carrier_punctuality", "stream_flights_by_month", "stream_watermarked_daily_counts", "stream_daily_departures", "stream_dedup_records"])
 def test_tables_of_many_files_make_few_batches(spark, data_root, scratch, name):
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
     raw.repartition(10).write.parquet(os.path.join(scratch, "flight_legs.parquet"))
     with mock.patch.object(st, "write_batch_output", wraps=sinks.write_batch_output) as written:
         assert getattr(jobs, name)(spark, scratch).count()
     assert 2 <= len({call.args[2] for call in written.call_args_list}) <= jobs.MAX_BATCHES + 1  # a watermark may add one without records
+
+
+def test_records_are_told_apart_by_nulls_and_limits_of_texts(spark, scratch):
+    # Made-up records that would look alike if their fields were merely joined.
+    texts = [("a", "b"), ("ab", None), (None, "ab"), ("ab", ""), ("-", None), (None, "-"), ("1:a", "b"), ("a", "1:b")]
+    rows = [(*pair, *[None] * 10, datetime(2016, 1, 1)) for pair in texts]
+    for part in (rows[:5], rows[3:], rows):
+        spark.createDataFrame(part, S.RAW_FLIGHT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "flight_legs.parquet"))
+    assert sorted_rows(_rows(jobs.stream_dedup_records(spark, scratch))) == sorted_rows(rows)
