@@ -402,7 +402,7 @@ def stream_dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "flight_state")
+    out, ckpt = _stream_dirs(spark, tables_dir, "flight_state_table")
     st.stream_upsert_flight_state(_flight_stream(spark, tables_dir), out, ckpt)
     return st.flight_state_result(spark, out)
 

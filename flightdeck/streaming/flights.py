@@ -27,6 +27,7 @@ from flightdeck.functions import predicates as P
 from flightdeck.functions.parsing import parse_time
 from flightdeck.functions.text import micros_between
 from flightdeck.operators.aggregates import month_by_year, punctuality_aggs
+from flightdeck.operators.versions import FLIGHT_KEY, latest_version
 from flightdeck.sources.tables import normalize_flights
 from flightdeck.streaming.sinks import newest_rows, read_all_batches, read_latest_batch, write_batch_output
 
@@ -229,28 +230,30 @@ def dedup_records_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # Flight state upserts -----------------------------------------------------------------
 
 
+_VERSION_SCHEMA = T.StructType([f for f in S.RAW_FLIGHT_SCHEMA if f.name in (*FLIGHT_KEY, "received_at")])
+
+
 def stream_upsert_flight_state(records: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Merge published records into a flight state table, newest ``received_at`` winning.
 
-    The state store holds the current record of every (flight number,
-    scheduled time); each batch merges its records into it by key and writes
-    the keys it touched.  A record older than the stored one changes nothing,
-    whatever order records arrive in.
+    Each batch takes its newest record of every (flight number, scheduled
+    time) and writes those that the table has nothing newer for.  A record
+    older than the stored one changes nothing, whatever order records arrive in.
     """
-    cols = records.columns
-    rest = [c for c in cols if c != "received_at"]
-    valid = records.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull())
-    state = valid.groupBy("flight_no", "scheduled_dep").agg(F.max(F.struct("received_at", *rest)).alias("_v"))
-    current = state.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
-    return _changes_job(current, out_dir, checkpoint_dir, available_now)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_all_batches(batch.sparkSession, out_dir, _VERSION_SCHEMA).where(F.col("batch_id") < batch_id)
+        known = earlier.groupBy(*FLIGHT_KEY).agg(F.max("received_at").alias("_known"))
+        newest = latest_version(batch).join(known, [*FLIGHT_KEY], "left")
+        changed = newest.where(F.col("_known").isNull() | (F.col("received_at") >= F.col("_known")))
+        write_batch_output(changed.select(batch.columns), out_dir, batch_id)
+
+    return _run(records.writeStream.foreachBatch(merge), checkpoint_dir, available_now)
 
 
 def flight_state_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The flight state table: for each key, the newest record written by any batch."""
-    from flightdeck.operators.versions import latest_version
-
-    changes = read_all_batches(spark, out_dir, S.RAW_FLIGHT_SCHEMA).drop("batch_id")
-    return latest_version(changes)
+    return latest_version(read_all_batches(spark, out_dir, S.RAW_FLIGHT_SCHEMA).drop("batch_id"))
 
 
 def stream_locations(base_dir: str, name: str) -> tuple[str, str]:

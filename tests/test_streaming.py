@@ -179,7 +179,7 @@ def test_stream_jobs_notice_a_rewritten_file(spark, data_root, scratch):
         assert sorted_rows(_rows(jobs.incremental_feed_ingest(spark, scratch))) == sorted_rows(_rows(ingest_feed_files(files, lines)))
 
 
-@pytest.mark.parametrize("name", ["stream_carrier_punctuality", "stream_flights_by_month", "stream_watermarked_daily_counts", "stream_daily_departures", "stream_dedup_records"])
+@pytest.mark.parametrize("name", ["stream_carrier_punctuality", "stream_flights_by_month", "stream_watermarked_daily_counts", "stream_daily_departures", "stream_dedup_records", "upsert_flight_state"])
 def test_tables_of_many_files_make_few_batches(spark, data_root, scratch, name):
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
     raw.repartition(10).write.parquet(os.path.join(scratch, "flight_legs.parquet"))
