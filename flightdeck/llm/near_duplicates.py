@@ -3,13 +3,15 @@
 Every text gets a MinHash signature, cut into bands; texts that agree in a
 band meet in a bucket and are compared there on their full n-gram sets.
 
-A large bucket is cut into blocks, and each text is compared with its own
-block and with one representative of the bucket.  That brings almost all texts
-of a large group of near copies into one class, with work in proportion to
-the group.  Texts of the bucket that are still in other classes are then
-compared with all of it, block against block, so no class is missed.  Neither
-pairs nor whole buckets ever lie in one place: a task returns, for each of its
-texts, the number of similar ones and the first text it hangs together with.
+A large bucket is cut into blocks.  To count links, every two blocks are
+compared, so the work grows with the square of a group of near copies.  Where
+only classes are needed, each text is compared with its own block and with one
+representative of the bucket.  That brings almost all texts of a large group
+into one class, with work in proportion to the group.  Texts of the bucket
+that are still in other classes are then compared with all of it, block
+against block, so no class is missed.  Neither pairs nor whole buckets ever lie
+in one place: a task returns, for each of its texts, the number of similar
+ones and the first text it hangs together with.
 
 Words are compared in lower case and without punctuation, in any language.
 """
@@ -165,12 +167,26 @@ def _numbers(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0).cast("bigint"), F.greatest(count, F.lit(1)) - 1)).otherwise(F.array().cast("array<bigint>"))
 
 
-def first_comparisons(members: DataFrame) -> DataFrame:
-    """Each text of a bucket in one block of it, and the bucket's first text in every block."""
+def _different_buckets(members: DataFrame) -> DataFrame:
+    """Buckets to compare, with their number of blocks and first text."""
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("who"))
     # Buckets of the same texts need one comparison: in the first of their bands.
     once = buckets.where("size > 1").groupBy("size", "first", "who").agg(F.min("bucket").alias("bucket"), F.first("bytes").alias("bytes"))
-    once = once.select("bucket", "first", _blocks(F.col("size"), F.col("bytes")).alias("blocks"))
+    return once.select("bucket", "first", _blocks(F.col("size"), F.col("bytes")).alias("blocks"))
+
+
+def all_comparisons(members: DataFrame) -> DataFrame:
+    """Each text of a bucket against every block of it, so that every two texts meet once."""
+    met = members.join(_different_buckets(members).drop("first"), "bucket").withColumn("own", _block(F.col("blocks")))
+    met = met.select("node", "bucket", "own", F.explode(_numbers(F.col("blocks"))).alias("against"))
+    # Texts of one block are compared where it meets itself; elsewhere they share a class, which leaves them out.
+    kind = F.when(F.col("own") == F.col("against"), F.col("node")).otherwise(F.col("own"))
+    return met.select("node", "bucket", F.least("own", "against").alias("low"), F.greatest("own", "against").alias("high"), kind.alias("class"))
+
+
+def first_comparisons(members: DataFrame) -> DataFrame:
+    """Each text of a bucket in one block of it, and the bucket's first text in every block."""
+    once = _different_buckets(members)
     met = members.join(once.drop("first"), "bucket").select("node", "bucket", "blocks", _block(F.col("blocks")).alias("low"), F.lit(0).cast("bigint").alias("high"), F.col("node").alias("class"))
     first = once.where("blocks > 1").select(F.col("first").alias("node"), "bucket", F.lit(None).cast("bigint").alias("blocks"), F.explode(_numbers(F.col("blocks"))).alias("low"))
     return met.unionByName(first.select("*", F.lit(0).cast("bigint").alias("high"), F.col("node").alias("class")))
@@ -191,12 +207,12 @@ def further_comparisons(members: DataFrame) -> DataFrame:
     return met.select("node", "bucket", F.least("own", "against").alias("low"), F.greatest("own", "against").alias("high"), "class")
 
 
-def similar_texts(docs: DataFrame, doc_id: str, text: str, n: int, similarity: float, recall: float) -> tuple[DataFrame, DataFrame]:
+def similar_texts(docs: DataFrame, doc_id: str, text: str, n: int, similarity: float, recall: float, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """Documents with their ``text_id``, and a row for each different text.
 
     The latter has ``text_id``, ``first_id`` (its smallest document),
-    ``copies``, ``links`` and ``class_id``, the smallest document of all texts
-    that hang together.
+    ``copies``, ``class_id``, the smallest document of all texts that hang
+    together, and with ``count_links`` also ``links``.
     """
     bands, rows = choose_bands(similarity, recall)
     named = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), _text_id(F.col(text)).alias("text_id"), F.lower(F.coalesce(F.col(text), F.lit(""))).alias("text"))
@@ -212,21 +228,24 @@ def similar_texts(docs: DataFrame, doc_id: str, text: str, n: int, similarity: f
         met = comparisons.join(contents, "node").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
         return stored(met.mapInArrow(lambda batches: _compare_buckets(batches, n, similarity), "node bigint, links bigint, root bigint"), "links")
 
-    comparisons = stored(first_comparisons(texts.select("node", "bytes", F.explode("buckets").alias("bucket"))), "comparisons")
-    found = compare(comparisons.drop("blocks"))
-    roots = connected_components(found.select("node", "root"))
-    large = comparisons.where("blocks > 1").select("node", "bucket").join(texts.select("node", "bytes"), "node").join(roots, "node", "left")
-    further = stored(further_comparisons(large.select("node", "bucket", "bytes", F.coalesce("root", "node").alias("class"))), "further-comparisons")
-    if not further.isEmpty():
-        more = compare(further)
-        found, roots = found.unionByName(more), connected_components(roots.unionByName(more.select("node", "root")))
-
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = texts.drop("buckets", "bytes").join(links, "node", "left").join(roots, "node", "left")
+    members = texts.select("node", "bytes", F.explode("buckets").alias("bucket"))
+    if count_links:
+        found = compare(stored(all_comparisons(members), "comparisons"))
+        roots = connected_components(found.select("node", "root"))
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        texts = texts.join(links, "node", "left").withColumn("links", F.coalesce("links", F.lit(0).cast("bigint")))
+    else:
+        comparisons = stored(first_comparisons(members), "comparisons")
+        roots = connected_components(compare(comparisons.drop("blocks")).select("node", "root"))
+        large = comparisons.where("blocks > 1").select("node", "bucket").join(texts.select("node", "bytes"), "node").join(roots, "node", "left")
+        further = stored(further_comparisons(large.select("node", "bucket", "bytes", F.coalesce("root", "node").alias("class"))), "further-comparisons")
+        if not further.isEmpty():
+            roots = connected_components(roots.unionByName(compare(further).select("node", "root")))
+
+    rooted = texts.drop("buckets", "bytes").join(roots, "node", "left")
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")), "classes")
     classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    described = rooted.join(classes, "root").select("text_id", "first_id", "copies", F.coalesce("links", F.lit(0).cast("bigint")).alias("links"), "class_id")
-    return signed.select("doc_id", "text_id"), described
+    return signed.select("doc_id", "text_id"), rooted.join(classes, "root").drop("root", "node")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
@@ -236,19 +255,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     successive words is at least ``similarity``; a pair just there is found
     with probability ``recall``, and more similar pairs more surely.  Texts
     linked directly or through others share a class, named for its smallest
-    id.  ``links`` counts other texts found similar to its own: all of them
-    where no more than ``BLOCK_TEXTS`` texts meet, and in larger groups those
-    that it was compared with to find its class.  A text of fewer than ``n`` words counts as one n-gram; null and
+    id.  ``links`` counts all other texts found similar to its own, however many
+    there are.  A text of fewer than ``n`` words counts as one n-gram; null and
     blank texts have none and no links, but copies share a class.  Rows
     without an id take part; a class of only such rows has a null name.
     """
-    documents, texts = similar_texts(docs, doc_id, text, n, similarity, recall)
+    documents, texts = similar_texts(docs, doc_id, text, n, similarity, recall, count_links=True)
     return documents.join(texts, "text_id").select("doc_id", "class_id", "links", "copies")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """The documents, all columns unchanged, with the smallest id left of each class of similar texts."""
-    _, texts = similar_texts(docs, doc_id, text, n, similarity, recall)
+    _, texts = similar_texts(docs, doc_id, text, n, similarity, recall, count_links=False)
     stays = F.col("first_id").eqNullSafe(F.col("class_id"))
     doubtful = stored(texts.where((F.col("copies") > 1) | ~stays).select(F.col("text_id").alias("__text_id"), stays.alias("__stays")), "texts-with-company")
     text_id = _text_id(F.col(text))
