@@ -1,4 +1,4 @@
-"""A convolutional text classifier for toxic documents, trained with numpy and applied by Spark.
+"""A convolutional text classifier for toxic documents, trained and applied by Spark.
 
 Words become sums of two learned vectors, one for the hashed word and one for
 its hashed beginning, which lets inflected and compound forms share what is
@@ -6,10 +6,14 @@ learned.  Filters over one, two and three words keep their largest value in
 the document, and a logistic layer turns these into a score.  The score sees
 nothing but the text; each language has its own threshold for calling a
 document toxic, set on labelled documents that the training left out.
+
+Training uses all labelled documents.  In each of its passes, every task learns
+from its own share of them, and the model goes on from the tasks' average.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.llm.key_filter import may_match
 from flightdeck.llm.words import hashed_words
 
-#: Labelled documents learned from, at most: those whose ids have the smallest hashes.
-MAX_EXAMPLES = 12_000
-#: Share of them kept from training to set the thresholds.
-CALIBRATION_SHARE = 0.2
+#: Labelled documents in a task's share, at most about.
+EXAMPLES_PER_TASK = 12_000
+#: One labelled document in so many is kept from training to set the thresholds.
+CALIBRATION_PART = 5
 #: Toxic and harmless documents that a threshold needs at least.
 MIN_CALIBRATION = 10
 #: Share of the documents above a threshold that must be toxic.
@@ -68,15 +73,20 @@ class ToxicityModel:
         )
 
     def responses(self, buckets: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Every filter at every word; ``ends`` is where the word's text ends, and nothing follows it."""
+        """A row for each filter with its response at every word; ``ends`` is where the word's text ends, and nothing follows it."""
         words = self.vectors[buckets[:, 0]] + self.vectors[buckets[:, 1]]
-        at, columns = np.arange(len(words)), []
-        for width, taps in zip(WIDTHS, self.filters):
-            total = words @ taps[0]
-            for k in range(1, width):
-                total[:-k] += (words[k:] @ taps[k]) * (at[:-k] + k < ends[:-k])[:, None]
-            columns.append(total)
-        return np.concatenate(columns, axis=1) + self.offsets
+        parts = np.concatenate([tap for taps in self.filters for tap in taps], axis=1).T @ words.T
+        left = ends - np.arange(len(words))
+        responses, part = np.repeat(self.offsets[:, None], len(words), axis=1), 0
+        for row, width in zip(range(0, len(self.offsets), FILTERS), WIDTHS):
+            total = responses[row : row + FILTERS]
+            for k in range(width):
+                last = np.flatnonzero(left <= k)
+                kept = total[:, last]
+                total[:, : len(words) - k] += parts[part : part + FILTERS, k:]
+                total[:, last] = kept
+                part += FILTERS
+        return responses
 
     def pooled(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's largest response to each filter, at least 0, and all responses."""
@@ -85,7 +95,7 @@ class ToxicityModel:
         largest = np.zeros((len(counts), len(self.offsets)), np.float32)
         filled = np.flatnonzero(counts)
         if len(filled):
-            largest[filled] = np.maximum(0, np.maximum.reduceat(responses, bounds[filled], axis=0))
+            largest[filled] = np.maximum(0, np.maximum.reduceat(responses, bounds[filled], axis=1).T)
         return largest, responses
 
     def scores(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -99,9 +109,10 @@ class ToxicityModel:
         back = error[:, None] * self.weights * (largest > 0)
         text_of = np.repeat(np.arange(len(labels)), np.diff(bounds))
         vectors, filters = np.zeros_like(self.vectors), [np.zeros_like(taps) for taps in self.filters]
+        largest_at = responses == np.where(back != 0, largest, np.nan).T[:, text_of]
         for column in range(len(self.offsets)):
             taps, width, f = self.filters[column // FILTERS], WIDTHS[column // FILTERS], column % FILTERS
-            at = np.flatnonzero((responses[:, column] == largest[text_of, column]) & (back[text_of, column] != 0))
+            at = np.flatnonzero(largest_at[column])
             texts, once = np.unique(text_of[at], return_index=True)
             at, passed = at[once], back[texts, column]
             for k in range(width):
@@ -116,49 +127,121 @@ class ToxicityModel:
     def parameters(self) -> list[np.ndarray]:
         return [self.vectors, *self.filters, self.offsets, self.weights, self.bias]
 
+    def rows(self) -> np.ndarray:
+        """A copy of all parameters as rows of ``DIMENSIONS`` numbers, the last one filled up with 0."""
+        flat = np.concatenate([p.reshape(-1) for p in self.parameters])
+        return np.pad(flat, (0, -len(flat) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+
+    def set_rows(self, rows: np.ndarray) -> None:
+        flat, first = rows.reshape(-1), 0
+        for parameter in self.parameters:
+            parameter[:] = flat[first : first + parameter.size].reshape(parameter.shape)
+            first += parameter.size
+
 
 def _joined(examples: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(examples), np.concatenate([[0], np.cumsum([len(e) for e in examples])])
 
 
-def train(examples: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit the network to texts given as ``word_buckets`` (Adam, falling step size)."""
-    model, random = ToxicityModel.fresh(seed), np.random.default_rng(seed)
-    texts_with = np.zeros(2 << VOCABULARY_BITS, np.int64)
-    for example in examples:
-        texts_with[np.unique(example)] += 1
-    rare = texts_with < MIN_TEXTS
-    model.vectors[rare] = 0
+def _examples(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(words, np.uint16).reshape(-1, 2) for words in batch.column("words").to_pylist()]
+
+
+def _texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word and each beginning stands."""
+    texts = np.zeros(2 << VOCABULARY_BITS, np.int64)
+    for batch in batches:
+        for example in _examples(batch):
+            texts[np.unique(example)] += 1
+    found = np.flatnonzero(texts)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(texts[found])], ["bucket", "texts"])
+
+
+_ROWS = ", ".join(["row bigint", *(f"v{k} double" for k in range(DIMENSIONS))])
+
+
+def _learn(batches: Iterator[pa.RecordBatch], model: ToxicityModel, done: int, steps: int) -> Iterator[pa.RecordBatch]:
+    """One pass over a task's documents (Adam, falling step size); returns the rows of parameters that it changed."""
+    before, random = model.rows(), np.random.default_rng(done)
+    unused = ~model.vectors.any(axis=1)
     means = [np.zeros_like(p) for p in model.parameters]
     squares = [np.zeros_like(p) for p in model.parameters]
-    steps, step = EPOCHS * -(-len(examples) // BATCH), 0
-    for _ in range(EPOCHS):
+    step = 0
+    for batch in batches:
+        examples, labels = _examples(batch), batch.column("label").to_numpy()
         order = random.permutation(len(examples))
         for first in range(0, len(order), BATCH):
             chosen = order[first : first + BATCH]
             gradients = model.gradients(*_joined([examples[i] for i in chosen]), labels[chosen])
+            gradients[0][unused] = 0
             step += 1
-            rate = 0.01 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            rate = 0.01 * max(0, 1 - (done + step) / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for parameter, gradient, mean, square in zip(model.parameters, gradients, means, squares):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient * gradient - square)
-                parameter -= rate * mean / (np.sqrt(square) + 1e-8)
-            model.vectors[rare] = 0
+                # In place: new arrays of this size would take most of the time.
+                mean *= 0.9
+                square *= 0.999
+                mean += np.multiply(gradient, 0.1, out=(change := np.empty_like(gradient)))
+                square += np.multiply(np.square(gradient, out=gradient), 0.001, out=change)
+                np.add(np.sqrt(square, out=change), 1e-8, out=change)
+                parameter -= np.multiply(np.divide(mean, change, out=change), rate, out=change)
+    after = model.rows()
+    changed = np.flatnonzero((after != before).any(axis=1))
+    columns = [pa.array(after[changed, k].astype(np.float64)) for k in range(DIMENSIONS)]
+    yield pa.RecordBatch.from_arrays([pa.array(changed), *columns], ["row", *(f"v{k}" for k in range(DIMENSIONS))])
+
+
+def train(examples: DataFrame, shares: int, seed: int = 0) -> ToxicityModel:
+    """Fit the network to ``words`` and ``label``; each of the ``shares`` partitions of ``examples`` is one task's share.
+
+    Spark averages the parameters over the tasks that changed them, so the
+    driver gets one model after each pass, however many documents there are.
+    """
+    model = ToxicityModel.fresh(seed)
+    texts = examples.select("words").mapInArrow(_texts_with, "bucket bigint, texts bigint").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    frequent = texts.where(F.col("texts") >= MIN_TEXTS).toPandas()["bucket"].to_numpy(np.int64)
+    model.vectors[np.setdiff1d(np.arange(len(model.vectors)), frequent)] = 0
+    steps = math.ceil(examples.count() / shares / BATCH)
+    for epoch in range(EPOCHS):
+        learned = examples.select("words", "label").mapInArrow(lambda batches: _learn(batches, model, epoch * steps, EPOCHS * steps), _ROWS)
+        average = learned.groupBy("row").agg(*(F.avg(f"v{k}").alias(f"v{k}") for k in range(DIMENSIONS))).toPandas()
+        rows = model.rows()
+        rows[average["row"].to_numpy(np.int64)] = average.drop(columns="row").to_numpy(np.float32)
+        model.set_rows(rows)
     return model
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray) -> float | None:
-    """The lowest score from which ``MIN_PRECISION`` of the texts are toxic, if there is one."""
+def _threshold(scores: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> float | None:
+    """The lowest score from which ``MIN_PRECISION`` of the texts are toxic, if there is one; both are counted for each score."""
     order = np.argsort(-scores)
-    precise = np.flatnonzero(np.cumsum(labels[order]) >= MIN_PRECISION * np.arange(1, len(order) + 1))
+    precise = np.flatnonzero(np.cumsum(toxic[order]) >= MIN_PRECISION * np.cumsum(texts[order]))
     if not len(precise):
         return None
     following = min(precise[-1] + 1, len(order) - 1)
     return float((scores[order[precise[-1]]] + scores[order[following]]) / 2)
 
 
+def _thresholds(examples: DataFrame, model: ToxicityModel) -> dict[str, float]:
+    """Thresholds by language, and under "" that of all together, from counts for each score to four places."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.scores(e, np.array([0, len(e)]))[0] for e in _examples(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("label"), pa.array(np.round(np.array(scores, np.float64), 4))], ["lang", "label", "score"])
+
+    scored = examples.select("lang", "label", "words").mapInArrow(score, "lang string, label float, score double")
+    counts = scored.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), "score").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic")).toPandas()
+    found = {}
+    for name in ["", *sorted(set(counts["lang"]) - {""})]:
+        own = (counts if name == "" else counts[counts["lang"] == name]).groupby("score")[["texts", "toxic"]].sum()
+        enough = MIN_CALIBRATION <= own["toxic"].sum() <= own["texts"].sum() - MIN_CALIBRATION
+        value = _threshold(own.index.to_numpy(), own["texts"].to_numpy(), own["toxic"].to_numpy()) if enough else None
+        if value is not None:
+            found[name] = value
+    return found
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> ToxicityModel:
-    """Train on labelled documents, at most ``MAX_EXAMPLES`` of them, and set a threshold for each language.
+    """Train on all labelled documents but those kept for calibration, and set a threshold for each language.
 
     ``labels`` has one row per labelled document.  Rows with a null label or
     id are left out.  A language with under ``MIN_CALIBRATION`` documents of
@@ -166,7 +249,6 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str =
     languages together, and 0.5 serves where these are too few as well.
     """
     labelled = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("float").alias("label")).dropna()
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_EXAMPLES)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
 
     def to_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,25 +256,17 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str =
             for first, buckets, bounds in word_buckets(batch.column("text")):
                 words = [buckets[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 part = batch.slice(first, len(words))
-                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in ("doc_id", "label", "lang")), pa.array(words, pa.binary())], ["doc_id", "label", "lang", "words"])
-
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "lang", "text").mapInArrow(to_words, "doc_id bigint, label float, lang string, words binary")
-    rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.words))
-    if not rows:
-        return ToxicityModel.fresh(0)
-    examples = [np.frombuffer(r.words, np.uint16).reshape(-1, 2) for r in rows]
-    truth = np.array([r.label for r in rows], np.float32)
-    kept = np.random.default_rng(1).random(len(rows)) < CALIBRATION_SHARE
-    training = np.flatnonzero(~kept)
-    model = train([examples[i] for i in training], truth[training])
-    scores = np.array([model.scores(e, np.array([0, len(e)]))[0] for e in examples])
-    langs = np.array([r.lang or "" for r in rows])
-    for name in ["", *sorted(set(langs))]:
-        own = kept & ((langs == name) | (name == ""))
-        enough = MIN_CALIBRATION <= truth[own].sum() <= own.sum() - MIN_CALIBRATION
-        value = _threshold(scores[own], truth[own]) if enough else None
-        if value is not None:
-            model.thresholds[name] = value
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(words, pa.binary())], ["doc_id", "lang", "words"])
+
+    # Only words of labelled documents are shuffled, never texts; the merge join needs no table of labels in memory.
+    likely = may_match(texts, F.col("doc_id"), labelled.select("doc_id"), "labelled").where("labelled").select("doc_id", "lang", "text")
+    rows = likely.mapInArrow(to_words, "doc_id bigint, lang string, words binary").join(labelled.hint("merge"), "doc_id")
+    shares = max(1, math.ceil(labelled.count() / EXAMPLES_PER_TASK))
+    examples = rows.repartition(shares).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "label", "words").persist()
+    kept = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(CALIBRATION_PART)) == 0
+    model = train(examples.where(~kept), shares)
+    model.thresholds = _thresholds(examples.where(kept), model)
+    examples.unpersist()
     return model
 
 

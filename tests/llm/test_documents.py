@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm import chat, licenses, merkle, sharding, toxicity
@@ -205,6 +206,18 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert (toxic[:, None] > harmless).mean() > 0.9 and (harmless >= 0.5).mean() < 0.02
 
 
+def test_toxicity_learns_from_all_labels(spark):
+    # Made-up words; only the last thousand of many labelled documents, by the hashes of their ids, are toxic.
+    last = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"))) > 12_000
+    docs = spark.range(13_000).select(F.col("id").alias("doc_id")).select("doc_id", last.cast("int").alias("toxic"))
+    kind = F.when(F.col("toxic") == 1, "bad").otherwise("good")
+    docs = docs.select("*", F.lit("en").alias("lang"), F.concat_ws(" ", F.lit("some words"), F.concat(kind, F.col("doc_id") % 7)).alias("text")).persist()
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    scores = docs.groupBy("toxic").agg(F.avg(toxicity.toxicity_score(F.col("text"), model)).alias("score")).collect()
+    assert {r.toxic: r.score > 0.5 for r in scores} == {0: False, 1: True}
+    assert toxicity.drop_toxic(docs, model).count() == 12_000
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([(3, 1), (5, None), (None, 0), (9, 0), (4, 0)], "doc_id long, toxic int")
     for docs, known in ((odd_docs, labels), (odd_docs.limit(0), labels), (odd_docs, labels.limit(0))):
