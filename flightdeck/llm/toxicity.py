@@ -221,12 +221,14 @@ def _threshold(scores: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> floa
 
 
 def _thresholds(examples: DataFrame, model: ToxicityModel) -> dict[str, float]:
-    """Thresholds by language, and under "" that of all together, from counts for each score to four places."""
+    """Thresholds by language, and under "" that of all together, from counts for each score, its log-odds rounded to hundredths."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.scores(e, np.array([0, len(e)]))[0] for e in _examples(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("label"), pa.array(np.round(np.array(scores, np.float64), 4))], ["lang", "label", "score"])
+            scores = np.array([model.scores(e, np.array([0, len(e)]))[0] for e in _examples(batch)], np.float64)
+            with np.errstate(divide="ignore"):
+                odds = np.round(np.log(scores) - np.log1p(-scores), 2)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("label"), pa.array(1 / (1 + np.exp(-odds)))], ["lang", "label", "score"])
 
     scored = examples.select("lang", "label", "words").mapInArrow(score, "lang string, label float, score double")
     counts = scored.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), "score").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic")).toPandas()
