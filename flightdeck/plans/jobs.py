@@ -372,13 +372,13 @@ def _flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_flights_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "flights_by_month")
+    out, ckpt = _stream_dirs(spark, tables_dir, "flights_by_month_by_batch")
     st.stream_flights_by_month(_flight_stream(spark, tables_dir), out, ckpt)
     return st.flights_by_month_result(spark, out)
 
 
 def stream_carrier_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "carrier_punctuality")
+    out, ckpt = _stream_dirs(spark, tables_dir, "carrier_punctuality_by_batch")
     st.stream_carrier_punctuality(_flight_stream(spark, tables_dir), out, ckpt)
     return st.carrier_punctuality_result(spark, out)
 

@@ -1,8 +1,8 @@
 """Streaming flight reports and tables, kept current as records are published.
 
 Each job reads published flight records as a file stream, keeps its running
-result in Spark's checkpointed state store or, if that grows with the records,
-in its output table, and writes every micro-batch's output through an
+result in its output table or, where a watermark closes it, in Spark's
+checkpointed state store, and writes every micro-batch's output through an
 exactly-once sink.  Calling a job again with the same
 ``checkpoint_dir`` and ``out_dir`` resumes where it stopped: input already
 processed is not read again, and a batch interrupted mid-write is redone
@@ -16,6 +16,7 @@ available-now trigger), which suits scheduled runs; pass
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck import schema as S
 from flightdeck.functions import predicates as P
 from flightdeck.functions.parsing import parse_time
-from flightdeck.functions.text import micros_between
+from flightdeck.functions.text import micros_between, ratio
 from flightdeck.operators.aggregates import month_by_year, punctuality_aggs
 from flightdeck.operators.versions import FLIGHT_KEY, latest_version
 from flightdeck.sources.tables import normalize_flights
-from flightdeck.streaming.sinks import newest_rows, read_all_batches, read_latest_batch, write_batch_output
+from flightdeck.streaming.sinks import newest_rows, read_all_batches, write_batch_output
 
 
 def read_flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,14 +57,6 @@ def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _complete_mode_job(result: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    """Stateful aggregate whose whole (small) result is written after every batch."""
-    writer = result.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id)
-    )
-    return _run(writer, checkpoint_dir, available_now)
-
-
 def _changes_job(result: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     """Stateful aggregate of which every batch writes the rows it changed; readers keep the newest row of each key."""
     writer = result.writeStream.outputMode("update").foreachBatch(
@@ -72,6 +65,24 @@ def _changes_job(result: DataFrame, out_dir: str, checkpoint_dir: str, available
     return _run(writer, checkpoint_dir, available_now)
 
 
+def _counts_job(
+    records: DataFrame, count: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint_dir: str, available_now: bool
+) -> StreamingQuery:
+    """Every batch appends the counts of its own records; readers add them up.
+
+    Nothing is kept between batches, so a batch costs no more than counting its
+    records.  ``records`` should have no columns besides those that ``count`` reads.
+    """
+    writer = records.writeStream.foreachBatch(lambda batch, batch_id: write_batch_output(count(batch), out_dir, batch_id))
+    return _run(writer, checkpoint_dir, available_now)
+
+
+def _summed(spark: SparkSession, out_dir: str, schema: T.StructType, key: str) -> DataFrame:
+    """The counts of all finished batches, added up for each key."""
+    counts = [f.name for f in schema if isinstance(f.dataType, T.LongType)]
+    return read_all_batches(spark, out_dir, schema).groupBy(key).agg(*[F.sum(c).alias(c) for c in counts])
+
+
 # Month-by-year outbound counts --------------------------------------------------------
 
 FLIGHTS_BY_MONTH_SCHEMA = T.StructType(
@@ -83,12 +94,12 @@ def stream_flights_by_month(
     records: DataFrame, out_dir: str, checkpoint_dir: str, home: str = S.HOME_COUNTRY, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the monthly outbound flight counts per year current; late records count in their month."""
-    flights = normalize_flights(records).where(P.outbound(home))
-    return _complete_mode_job(month_by_year(flights, "scheduled_dep", S.REPORT_YEARS), out_dir, checkpoint_dir, available_now)
+    flights = normalize_flights(records).where(P.outbound(home)).select("scheduled_dep")
+    return _counts_job(flights, lambda batch: month_by_year(batch, "scheduled_dep", S.REPORT_YEARS), out_dir, checkpoint_dir, available_now)
 
 
 def flights_by_month_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest_batch(spark, out_dir, FLIGHTS_BY_MONTH_SCHEMA).orderBy(F.col("month").asc_nulls_first())
+    return _summed(spark, out_dir, FLIGHTS_BY_MONTH_SCHEMA, "month").orderBy(F.col("month").asc_nulls_first())
 
 
 # Airline punctuality ------------------------------------------------------------------
@@ -118,11 +129,14 @@ def stream_carrier_punctuality(
     flights = normalize_flights(records).where(
         P.foreign_dest(home) & P.known_carrier(unknown) & P.not_cancelled(marker)
     )
-    return _complete_mode_job(flights.groupBy("carrier").agg(*punctuality_aggs()), out_dir, checkpoint_dir, available_now)
+    flights = flights.select("carrier", "scheduled_dep", "actual_dep")
+    return _counts_job(flights, lambda batch: batch.groupBy("carrier").agg(*punctuality_aggs()), out_dir, checkpoint_dir, available_now)
 
 
 def carrier_punctuality_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest_batch(spark, out_dir, PUNCTUALITY_SCHEMA)
+    counts = _summed(spark, out_dir, PUNCTUALITY_SCHEMA, "carrier")
+    service_level = ratio(F.col("on_time") + F.col("early"), "flights")
+    return counts.withColumn("service_level", service_level).select(*PUNCTUALITY_SCHEMA.names)
 
 
 # Daily departures ---------------------------------------------------------------------

@@ -195,3 +195,16 @@ def test_records_are_told_apart_by_nulls_and_limits_of_texts(spark, scratch):
     for part in (rows[:5], rows[3:], rows):
         spark.createDataFrame(part, S.RAW_FLIGHT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "flight_legs.parquet"))
     assert sorted_rows(_rows(jobs.stream_dedup_records(spark, scratch))) == sorted_rows(rows)
+
+
+def _state_parts(checkpoint_dir):
+    """Parts of a stream's state that every batch opens and saves."""
+    state = os.path.join(checkpoint_dir, "state", "0")
+    return [p for p in os.listdir(state) if p.isdigit()] if os.path.exists(state) else []
+
+
+@pytest.mark.parametrize("job", [st.stream_flights_by_month, st.stream_carrier_punctuality])
+def test_counts_by_batch_keep_no_state(spark, data_root, scratch, job):
+    out, ckpt = st.stream_locations(scratch, "counts")
+    job(st.read_flight_stream(spark, os.path.join(data_root, "sf0.001", "{flight_legs.parquet}")), out, ckpt)
+    assert os.path.exists(os.path.join(out, "finished")) and _state_parts(ckpt) == []
