@@ -384,7 +384,7 @@ def stream_carrier_punctuality(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_daily_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, tables_dir, "daily_departures")
+    out, ckpt = _stream_dirs(spark, tables_dir, "daily_departures_by_batch")
     st.stream_daily_departures(_flight_stream(spark, tables_dir), out, ckpt)
     return st.daily_departures_result(spark, out)
 

@@ -154,22 +154,21 @@ DAILY_SCHEMA = T.StructType(
 def stream_daily_departures(
     records: DataFrame, out_dir: str, checkpoint_dir: str, marker: str = S.CANCELLED, available_now: bool = True
 ) -> StreamingQuery:
-    """Departures, cancellations and late departures per scheduled day; late records still count.
+    """Departures, cancellations and late departures per scheduled day; late records still count."""
 
-    Update mode: each batch writes only the days it changed, and the result
-    is the newest written row of each day.
-    """
-    flights = normalize_flights(records).where(F.col("scheduled_dep").isNotNull())
-    daily = flights.groupBy(F.to_date("scheduled_dep").alias("day")).agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.count_if(P.is_cancelled_flag(marker)).alias("cancelled"),
-        F.count_if(F.coalesce(P.not_cancelled(marker) & P.late(), F.lit(False))).alias("late"),
-    )
-    return _changes_job(daily, out_dir, checkpoint_dir, available_now)
+    def daily(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.to_date("scheduled_dep").alias("day")).agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count_if(P.is_cancelled_flag(marker)).alias("cancelled"),
+            F.count_if(F.coalesce(P.not_cancelled(marker) & P.late(), F.lit(False))).alias("late"),
+        )
+
+    flights = normalize_flights(records).where(F.col("scheduled_dep").isNotNull()).select("scheduled_dep", "actual_dep", "status")
+    return _counts_job(flights, daily, out_dir, checkpoint_dir, available_now)
 
 
 def daily_departures_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return newest_rows(read_all_batches(spark, out_dir, DAILY_SCHEMA), ["day"]).drop("batch_id")
+    return _summed(spark, out_dir, DAILY_SCHEMA, "day")
 
 
 # Watermarked daily counts -------------------------------------------------------------

@@ -208,3 +208,15 @@ def test_counts_by_batch_keep_no_state(spark, data_root, scratch, job):
     out, ckpt = st.stream_locations(scratch, "counts")
     job(st.read_flight_stream(spark, os.path.join(data_root, "sf0.001", "{flight_legs.parquet}")), out, ckpt)
     assert os.path.exists(os.path.join(out, "finished")) and _state_parts(ckpt) == []
+
+
+def test_daily_departures_keep_no_state_and_add_up(spark, data_root, scratch):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
+    _land(raw, os.path.join(scratch, "landing"), 3, F.col("reason"))  # most days are in every batch
+    out, ckpt = st.stream_locations(scratch, "daily")
+    st.stream_daily_departures(st.read_flight_stream(spark, os.path.join(scratch, "landing", "*"), max_files_per_trigger=1), out, ckpt)
+    assert _state_parts(ckpt) == []
+    flights = normalize_flights(raw).where("scheduled_dep IS NOT NULL")
+    cancelled, late = "status LIKE '%Cancelado%'", "status <> 'Cancelado' AND actual_dep > scheduled_dep"
+    expected = flights.groupBy(F.to_date("scheduled_dep")).agg(F.expr("count(*)"), F.expr(f"count_if({cancelled})"), F.expr(f"count_if({late})"))
+    assert sorted_rows(_rows(st.daily_departures_result(spark, out))) == sorted_rows(_rows(expected))
