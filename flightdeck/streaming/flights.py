@@ -57,14 +57,6 @@ def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _changes_job(result: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    """Stateful aggregate of which every batch writes the rows it changed; readers keep the newest row of each key."""
-    writer = result.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id)
-    )
-    return _run(writer, checkpoint_dir, available_now)
-
-
 def _counts_job(
     records: DataFrame, count: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint_dir: str, available_now: bool
 ) -> StreamingQuery:
@@ -175,6 +167,9 @@ def daily_departures_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 WATERMARKED_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("flights", T.LongType())])
 
+#: Parts of the state of open days.  It has a row for each day, and every batch opens and saves every part.
+STATE_PARTS = 4
+
 
 def stream_watermarked_daily_counts(
     records: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "2 days", available_now: bool = True
@@ -192,7 +187,7 @@ def stream_watermarked_daily_counts(
     # The written clock time as an instant on the UTC time line, so one-day
     # windows are calendar days whatever the session time zone.
     event = F.timestamp_micros(micros_between(epoch, parse_time("scheduled_dep")))
-    rows = records.select(event.alias("event_time")).where(F.col("event_time").isNotNull())
+    rows = records.where(parse_time("scheduled_dep").isNotNull()).select(event.alias("event_time"))
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("window.start")) / F.lit(86_400_000_000)).cast("int"))
     counts = (
         rows.withWatermark("event_time", delay)
@@ -200,7 +195,20 @@ def stream_watermarked_daily_counts(
         .agg(F.count(F.lit(1)).alias("flights"))
         .select(day.alias("day"), "flights")
     )
-    return _changes_job(counts, out_dir, checkpoint_dir, available_now)
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_batch_output(batch, out_dir, batch_id)
+    )
+    # A stream keeps the settings that the session had when it started.
+    conf, name = records.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, min(STATE_PARTS, int(before)))
+    try:
+        query = _start(writer, checkpoint_dir, available_now)
+    finally:
+        conf.set(name, before)
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 def watermarked_daily_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:

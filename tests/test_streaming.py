@@ -220,3 +220,11 @@ def test_daily_departures_keep_no_state_and_add_up(spark, data_root, scratch):
     cancelled, late = "status LIKE '%Cancelado%'", "status <> 'Cancelado' AND actual_dep > scheduled_dep"
     expected = flights.groupBy(F.to_date("scheduled_dep")).agg(F.expr("count(*)"), F.expr(f"count_if({cancelled})"), F.expr(f"count_if({late})"))
     assert sorted_rows(_rows(st.daily_departures_result(spark, out))) == sorted_rows(_rows(expected))
+
+
+def test_watermarked_counts_keep_little_state(spark, data_root, scratch):
+    out, ckpt = st.stream_locations(scratch, "watermarked")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    st.stream_watermarked_daily_counts(st.read_flight_stream(spark, os.path.join(data_root, "sf0.001", "{flight_legs.parquet}")), out, ckpt)
+    assert 1 <= len(_state_parts(ckpt)) <= st.STATE_PARTS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
