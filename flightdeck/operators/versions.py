@@ -47,10 +47,16 @@ def version_history(df: DataFrame, key: Sequence[str] = FLIGHT_KEY, version_col:
     """Every distinct record of a flight with its ``version``, from 1, and ``valid_to``, when the next one replaced it.
 
     Records published at the same time share both; ``valid_to`` of the newest
-    is NULL.  Only distinct publication times go through a window.
+    is NULL.  Records are shuffled once, by flight, and sorted once: repeats
+    are dropped and versions numbered in the same order.
     """
-    records = df.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull()).distinct()
+    valid = df.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull())
+    rest = [c for c in df.columns if c not in (*key, version_col)]
+    repeats = Window.partitionBy(*key, version_col, *rest).orderBy(version_col)
+    records = valid.repartition(*key).withColumn("_copy", F.row_number().over(repeats)).where("_copy = 1").drop("_copy")
     in_order = Window.partitionBy(*key).orderBy(version_col)
-    times = records.select(*key, version_col).distinct()
-    times = times.withColumn("version", F.row_number().over(in_order).cast("bigint")).withColumn("valid_to", F.lead(version_col).over(in_order))
-    return records.join(times, [*key, version_col]).select(*df.columns, "version", "valid_to")
+    following = F.lead(version_col).over(in_order)
+    numbered = records.withColumn("version", F.dense_rank().over(in_order).cast("bigint")).withColumn("_next", following)
+    # Of records published together, only the last one is followed by a later time.
+    later = F.when(F.col("_next") > F.col(version_col), F.col("_next"))
+    return numbered.withColumn("valid_to", F.max(later).over(Window.partitionBy(*key, version_col))).select(*df.columns, "version", "valid_to")

@@ -43,3 +43,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_current_versions_are_limited_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.latest_flight_version(spark, os.path.join(data_root, "sf0.001")))
     assert plan.rindex("WindowGroupLimit") > plan.index("Exchange hashpartitioning")
+
+
+def test_version_history_shuffles_and_sorts_records_once(spark, data_root):
+    plan = _plan(jobs.flight_version_history(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1 and "Join" not in plan
