@@ -31,9 +31,13 @@ def clean_flights(records: DataFrame, airports: DataFrame, carriers: DataFrame,
 
     A flight is a flight number and the time that its scheduled departure
     says, however that is written.  Airline and country names as written in
-    the records play no part.
+    the records play no part, so they are left out before records are compared.
     """
-    current = latest_version(records.withColumn("departs", parse_time("scheduled_dep")), key=("flight_no", "departs"))
+    needed = records.select(
+        "flight_no", "scheduled_dep", "actual_dep", "status", "reason", "origin_airport", "dest_airport", "received_at",
+        parse_time("scheduled_dep").alias("departs"),
+    )
+    current = latest_version(needed, key=("flight_no", "departs"))
     airlines = carriers.select(F.col("carrier_code").alias("_airline"), "carrier_name")
     origins = airports.select(F.col("airport_code").alias("_origin"), F.col("country").alias("_origin_country"))
     dests = airports.select(F.col("airport_code").alias("_dest"), F.col("country").alias("_dest_country"), "lat", "lon")

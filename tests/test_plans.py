@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from flightdeck.plans import jobs
+from flightdeck.plans import clean, jobs
+from flightdeck.sources.tables import read_flights, read_table
 
 BATCH_JOBS = [
     jobs.service_level_worst, jobs.carrier_punctuality, jobs.route_punctuality, jobs.carrier_rank_by_month,
@@ -48,3 +49,12 @@ def test_current_versions_are_limited_before_the_shuffle(spark, data_root):
 def test_version_history_shuffles_and_sorts_records_once(spark, data_root):
     plan = _plan(jobs.flight_version_history(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1 and "Join" not in plan
+
+
+def test_clean_flights_compare_only_needed_columns(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    lists = (read_table(spark, tables, name) for name in ("airports", "carriers"))
+    plan = _plan(clean.clean_flights(read_flights(spark, tables), *lists))
+    columns = next(line for line in plan.split("\n") if "FileScan" in line and "received_at" in line).split("]")[0]
+    assert "dest_airport#" in columns
+    assert not any(f"{name}#" in columns for name in ("carrier", "origin_country", "dest_country", "dest_lat", "dest_lon"))
