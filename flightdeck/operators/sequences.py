@@ -54,13 +54,17 @@ def longest_runs(
     flagged.  Segments are numbered into such chains by a running count of
     segments that are not fully flagged.  Every later aggregate groups by the
     key plus more columns, so it reuses that partitioning without a shuffle.
+
+    Both shuffles name their number of partitions: these narrow rows compress so
+    well that Spark would otherwise merge millions of them into one task.
     """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = df.select(
         F.col(key).alias("_k"),
         segment.alias("_seg"),
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
         F.coalesce(flag, F.lit(False)).alias("_f"),
-    )
+    ).repartition(parts, "_k", "_seg")
     order_cols = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order))]
     w_seg = Window.partitionBy("_k", "_seg").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     # A non-flagged row starts a new group: itself plus the flagged rows after it.
@@ -74,7 +78,7 @@ def longest_runs(
         F.max("_run").alias("_inner"),
         F.coalesce(F.max(F.when(F.col("_b") == 0, F.col("_run"))), F.lit(0)).alias("_head"),
         F.max_by("_run", "_b").alias("_tail"),
-    )
+    ).repartition(parts, "_k")
     all_flagged = F.col("_flagged") == F.col("_n")
     w_key = Window.partitionBy("_k").orderBy("_seg").rowsBetween(Window.unboundedPreceding, 0)
     chained = segs.withColumn("_chain", F.sum(F.when(all_flagged, 0).otherwise(1)).over(w_key))

@@ -63,3 +63,9 @@ def test_stale_record_never_replaces_newer(spark):
     raw = _made_up_rows(spark)
     current = {(r["flight_no"], r["scheduled_dep"]): r for r in latest_version(raw).collect()}
     assert current[("AAA 1", "2017-01-05T10:00:00Z")]["actual_dep"] == "2017-01-05T10:20:00Z"
+
+
+def test_late_streaks_spread_over_all_shuffle_partitions(spark):
+    plan = reports.late_streaks_by_flight(_made_up_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert plan.count("Exchange ") == 3  # none besides these and the one that finds current records
