upsert_flight_state: sort records only after dealing them by flight

Symptom: Reading the state table spilled to disk, and each merge needed more memory as the table grew.
Evidence: Every read task sorted its whole input split, and every merge grouped the keys of all stored records. 12 million records in eight batches (6 cores, 4 GB heap): 2,114 MB spilled from memory, 689 MB on disk, largest task 495 MB.
Fix: The table is dealt by flight before it is sorted, as a batch holds a flight once. A merge looks up only stored records published since the batch's oldest one, without grouping them.
Effect: at 1 GB of input CPU 1766 -> 1499 s, shuffle 10.12 -> 8.98 GB, spill 0.25 -> 0.00 GB, read 5.01 -> 5.95 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 906 -> 310 MB; at 6 GB of input CPU 8546 -> 7670 s, shuffle 60.32 -> 60.32 GB, spill 7.31 -> 0.00 GB, read 29.93 -> 35.64 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 1789 -> 1678 s, shuffle 10.23 -> 10.24 GB, spill 0.50 -> 0.00 GB, read 5.03 -> 5.97 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 906 -> 310 MB.

@@ -264,17 +264,26 @@ def stream_upsert_flight_state(records: DataFrame, out_dir: str, checkpoint_dir:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         earlier = read_all_batches(batch.sparkSession, out_dir, _VERSION_SCHEMA).where(F.col("batch_id") < batch_id)
-        known = earlier.groupBy(*FLIGHT_KEY).agg(F.max("received_at").alias("_known"))
-        newest = latest_version(batch).join(known, [*FLIGHT_KEY], "left")
-        changed = newest.where(F.col("_known").isNull() | (F.col("received_at") >= F.col("_known")))
-        write_batch_output(changed.select(batch.columns), out_dir, batch_id)
+        # Only records published after the batch's oldest one can be newer than any of it; undated ones are older than all.
+        published = F.coalesce("received_at", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
+        later = earlier.where(F.col("received_at") >= batch.agg(F.min(published)).scalar())
+        newest, stored = latest_version(batch).alias("new"), later.alias("stored")
+        same_flight = [F.col(f"new.{c}") == F.col(f"stored.{c}") for c in FLIGHT_KEY]
+        newer = F.coalesce(F.col("stored.received_at") > F.col("new.received_at"), F.lit(True))
+        write_batch_output(newest.join(stored, [*same_flight, newer], "left_anti"), out_dir, batch_id)
 
     return _run(records.writeStream.foreachBatch(merge), checkpoint_dir, available_now)
 
 
 def flight_state_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The flight state table: for each key, the newest record written by any batch."""
-    return latest_version(read_all_batches(spark, out_dir, S.RAW_FLIGHT_SCHEMA).drop("batch_id"))
+    """The flight state table: for each key, the newest record written by any batch.
+
+    A batch writes a key at most once, so no key has many rows to thin out
+    before the shuffle.  Dealt by key first, rows are sorted only in the small
+    partitions after it, never a whole input split at once.
+    """
+    written = read_all_batches(spark, out_dir, S.RAW_FLIGHT_SCHEMA).drop("batch_id")
+    return latest_version(written.repartition(*FLIGHT_KEY))
 
 
 def stream_locations(base_dir: str, name: str) -> tuple[str, str]:

@@ -76,6 +76,34 @@ def test_upsert_ignores_arrival_order(spark, data_root, scratch):
     assert got == exp
 
 
+def _flight(time, status, number="KQZ 0412"):
+    return {"flight_no": number, "scheduled_dep": "2016-03-14T09:05:00Z", "status": status, "received_at": time and datetime(2016, 3, time)}
+
+
+def test_upsert_merges_corrections_undated_and_repeated_records(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    batches = [
+        [_flight(15, "b"), _flight(15, "b"), _flight(14, "z"), _flight(None, "u", "KQZ 0500"), _flight(20, "n", "KQZ 0600")],
+        [_flight(15, "c"), _flight(None, "v", "KQZ 0500"), _flight(None, "o", "KQZ 0600"), _flight(30, "x", None)],
+        [_flight(14, "d"), _flight(13, "w", "KQZ 0500"), _flight(19, "m", "KQZ 0600"), _flight(1, "first", "KQZ 0700")],
+    ]
+    out, ckpt = st.stream_locations(scratch, "state")
+    for rows in batches:
+        spark.createDataFrame(rows, S.RAW_FLIGHT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        st.stream_upsert_flight_state(st.read_flight_stream(spark, landing), out, ckpt)
+    written = sinks.read_all_batches(spark, out, S.RAW_FLIGHT_SCHEMA).select("batch_id", "flight_no", "status")
+    assert sorted(_rows(written)) == [
+        (0, "KQZ 0412", "b"), (0, "KQZ 0500", "u"), (0, "KQZ 0600", "n"),
+        (1, "KQZ 0412", "c"), (1, "KQZ 0500", "v"),
+        (2, "KQZ 0500", "w"), (2, "KQZ 0700", "first"),
+    ]
+    state = st.flight_state_result(spark, out)
+    assert sorted(_rows(state.select("flight_no", "status"))) == [("KQZ 0412", "c"), ("KQZ 0500", "w"), ("KQZ 0600", "n"), ("KQZ 0700", "first")]
+    # Read top down, the plan sorts records only after they are dealt by flight, not whole input splits before.
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan[plan.index("Exchange") :]
+
+
 def test_unfinished_batch_attempt_is_ignored(spark, data_root, scratch):
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_legs.parquet"))
     out, ckpt = st.stream_locations(scratch, "month")
