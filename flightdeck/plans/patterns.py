delay_circumstances: count larger combinations only where smaller ones are frequent

Symptom: Counting the combinations spilled to disk.
Evidence: Every distinct row was expanded into all 57 combinations, nearly all of them rare, and each task held their counts. 12 million records (6 cores, 4 GB heap): 3,357 MB spilled from memory, 208 MB on disk, largest task 405 MB.
Fix: Pairs are counted first, then threes that begin with a frequent pair, then larger ones that begin with frequent threes. No other combination can be frequent.
Effect: at 1 GB of input CPU 1121 -> 783 s, shuffle 3.27 -> 0.54 GB, spill 1.51 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 70 -> 17 s, peak JVM execution memory of a task 1049 -> 252 MB; at 6 GB of input CPU 5511 -> 3259 s, shuffle 13.93 -> 2.84 GB, spill 8.85 -> 0.00 GB, read 2.78 -> 3.27 GB, longest task 280 -> 66 s, peak JVM execution memory of a task 3941 -> 1208 MB; with hot keys, at 1 GB of input CPU 985 -> 695 s, shuffle 2.89 -> 0.48 GB, spill 1.26 -> 0.00 GB, read 0.45 -> 0.53 GB, longest task 62 -> 14 s, peak JVM execution memory of a task 994 -> 243 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck import schema as S
@@ -116,7 +118,9 @@ def delay_circumstances(
     Only values that are frequent by themselves can be part of a frequent
     combination.  All others are blanked out first, which leaves few different
     rows; these are counted once, in a table under ``work_dir``, and only they
-    are expanded into combinations.
+    are expanded into combinations: first into pairs, then into threes that
+    begin with a frequent pair, then into larger ones that begin with frequent
+    threes, as no others can be frequent.
     """
     late = flights.where(
         P.foreign_dest(home) & P.known_carrier(unknown) & P.has_reason(missing) & P.late() & P.not_cancelled(marker) & P.not_in_year(exclude_year)
@@ -125,8 +129,12 @@ def delay_circumstances(
     items = {"reason_prefix": reason_prefix("reason"), "month": F.month(time), "hour": F.hour(time)}
     rows = late.select(*[items.get(name, F.col(name)).alias(name) for name in CIRCUMSTANCES])
     grouped = rows.groupBy(*CIRCUMSTANCES).agg(F.count(F.lit(1)).alias("flights"))
-    grouped.write.parquet(f"{work_dir}/counted")
-    counted = flights.sparkSession.read.schema(grouped.schema).parquet(f"{work_dir}/counted")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work_dir}/{name}")
+        return flights.sparkSession.read.schema(df.schema).parquet(f"{work_dir}/{name}")
+
+    counted = written(grouped, "counted")
     total = counted.agg(F.coalesce(F.sum("flights"), F.lit(0))).first()[0]
     enough = F.col("flights") >= share * total
 
@@ -137,16 +145,28 @@ def delay_circumstances(
         frequent = frequent.select(name, (F.col("flights") / F.lit(total)).alias(f"{name}_share"))
         kept = kept.join(frequent, name, "left")
     kept = kept.select(*[F.when(F.col(f"{name}_share").isNotNull(), F.struct(F.col(name).alias("value"), F.col(f"{name}_share").alias("share"))).alias(name) for name in CIRCUMSTANCES], "flights")
-    kept = kept.groupBy(*CIRCUMSTANCES).agg(F.sum("flights").alias("flights"))
-
-    chosen = [names for size in range(2, len(CIRCUMSTANCES) + 1) for names in combinations(CIRCUMSTANCES, size)]
-    sets = [F.when(F.greatest(*[F.col(name).isNull() for name in names]), F.lit(None)).otherwise(F.struct(*[(F.col(name) if name in names else F.lit(None).cast(kept.schema[name].dataType)).alias(name) for name in CIRCUMSTANCES])) for names in chosen]
-    expanded = kept.select(F.explode(F.array_compact(F.array(*sets))).alias("items"), "flights")
-    together = expanded.groupBy("items").agg(F.sum("flights").alias("flights")).where(enough)
+    kept = written(kept.groupBy(*CIRCUMSTANCES).agg(F.sum("flights").alias("flights")), "kept")
+
+    def values_of(names: tuple[str, ...]) -> Column:
+        return F.struct(*[(F.col(name) if name in names else F.lit(None).cast(kept.schema[name].dataType)).alias(name) for name in CIRCUMSTANCES])
+
+    def together(sizes: range, begin: DataFrame | None = None, length: int = 1) -> DataFrame:
+        """The frequent combinations of these sizes whose first ``length`` items are in ``begin``."""
+        chosen = [names for size in sizes for names in combinations(CIRCUMSTANCES, size)]
+        sets = [F.when(reduce(and_, [F.col(name).isNotNull() for name in names]), F.struct(values_of(names).alias("items"), values_of(names[:length]).alias("first"))) for names in chosen]
+        expanded = kept.select(F.explode(F.array_compact(F.array(*sets))).alias("set"), "flights").select("set.*", "flights")
+        if begin is not None:
+            # At most 1 / share combinations for each choice of circumstances.
+            expanded = expanded.join(F.broadcast(begin.select(F.col("items").alias("first"))), "first", "left_semi")
+        return expanded.groupBy("items").agg(F.sum("flights").alias("flights")).where(enough)
+
+    pairs = written(together(range(2, 3)), "pairs")
+    threes = written(together(range(3, 4), pairs, 2), "threes")
+    found = pairs.unionByName(threes).unionByName(together(range(4, len(CIRCUMSTANCES) + 1), threes, 3))
     by_chance = F.lit(1.0)
     for name in CIRCUMSTANCES:
         by_chance = by_chance * F.coalesce(F.col(f"items.{name}.share"), F.lit(1.0))
-    return together.select(*[F.col(f"items.{name}.value").alias(name) for name in CIRCUMSTANCES], "flights", (F.col("flights") / F.lit(total) / by_chance).alias("lift"))
+    return found.select(*[F.col(f"items.{name}.value").alias(name) for name in CIRCUMSTANCES], "flights", (F.col("flights") / F.lit(total) / by_chance).alias("lift"))
 
 
 def lateness_effects(

@@ -3,16 +3,17 @@
 import datetime as dt
 import os
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flightdeck import schema as S
 from flightdeck.functions.text import is_misdecoded, repair_misdecoded
 from flightdeck.operators.effects import additive_effects
 from flightdeck.plans import jobs, journeys, patterns
-from flightdeck.sources.tables import read_table
+from flightdeck.sources.tables import normalize_flights, read_table
 
 
 def _journeys(legs, start):
@@ -137,3 +138,45 @@ def test_misdecoded_text(spark, data_root):
         for r in rows.select("line", repair_misdecoded("line").alias("repaired"), is_misdecoded("line").alias("was")).collect():
             expected = None if r.line is None else _repaired(r.line)
             assert (r.repaired, r.was) == (expected, r.line is not None and expected != r.line), r
+
+
+def test_delay_circumstances_of_repeated_and_missing_values(spark, scratch):
+    rng = random.Random(5)
+
+    def pick(values):
+        return rng.choices(values, weights=range(len(values), 0, -1))[0]
+
+    rows = [
+        {
+            "flight_no": "KQZ 0412",
+            "carrier": pick(["DIQUELI AIR", "RETA AIR", "LIVI TAXI AEREO"]),
+            "scheduled_dep": f"2016-{pick([3, 4, 5]):02}-14T{pick([9, 10, 11]):02}:05:00Z",
+            "actual_dep": "2016-12-31T00:00:00Z",
+            "status": "Realizado",
+            "reason": pick(["NEVOEIRO", "PISTA EM OBRAS", "GREVE"]),
+            "origin_airport": pick(["SAAA", None, "SBBB"]),
+            "dest_airport": pick(["XAAA", "XBBB", None]),
+            "dest_country": "Uruguai",
+            "received_at": dt.datetime(2017, 1, 1),
+        }
+        for _ in range(150)
+    ] * 2
+    flights = normalize_flights(spark.createDataFrame(rows, S.RAW_FLIGHT_SCHEMA))
+    found = patterns.delay_circumstances(flights, f"{scratch}/run", share=0.05)
+    held = [(r["reason"], r["carrier"], r["origin_airport"], r["dest_airport"], int(r["scheduled_dep"][5:7]), int(r["scheduled_dep"][11:13])) for r in rows]
+    counts = {}
+    for row in held:
+        for size in range(1, 7):
+            for places in combinations(range(6), size):
+                if all(row[i] is not None for i in places):
+                    key = tuple(v if i in places else None for i, v in enumerate(row))
+                    counts[key] = counts.get(key, 0) + 1
+    expected = {key: n for key, n in counts.items() if n >= 15 and sum(v is not None for v in key) > 1}
+    got = {tuple(r)[:6]: r for r in found.collect()}
+    assert {key: r.flights for key, r in got.items()} == expected
+    assert {sum(v is not None for v in key) for key in expected} >= {2, 3, 4}
+    for key, r in got.items():
+        alone = [counts[tuple(v if i == j else None for j in range(6))] / len(rows) for i, v in enumerate(key) if v is not None]
+        assert r.lift == pytest.approx(r.flights / len(rows) / np.prod(alone))
+    # Larger combinations are counted only where they begin with a frequent one.
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
