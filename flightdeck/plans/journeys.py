rebooking_options: shuffle the flights once instead of four times

Symptom: The query shuffled many times what it read.
Evidence: Newest records were found in two groupings, each with its own shuffle, and both were done twice, because a filter for missing months stood in only one of two otherwise equal parts of the plan. 12 million records (0.27 GB): 2,699 MB written, 3,535 MB read.
Fix: One grouping finds the newest records. The month is never missing, so no filter is added and Spark reuses the shuffle. No table is newly broadcast.
Effect: at 1 GB of input CPU 2076 -> 1203 s, shuffle 10.41 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.64 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 9711 -> 6391 s, shuffle 63.41 -> 36.80 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 3.87 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1803 -> 1300 s, shuffle 10.42 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.64 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -161,10 +161,10 @@ def rebooking_options(records: DataFrame, airports: DataFrame, km: float = 200.0
     """
     columns = ["status", "origin_airport", "dest_airport"]
     keyed = records.where(F.col("flight_no").isNotNull() & parse_time("scheduled_dep").isNotNull())
-    versions = keyed.groupBy("flight_no", "scheduled_dep", "received_at").agg(*[F.max(c).alias(c) for c in columns])
-    current = versions.groupBy("flight_no", "scheduled_dep").agg(F.max(F.struct("received_at", *columns)).alias("v"))
+    # Of records published together, each column takes its largest text.
+    current = keyed.groupBy("flight_no", "scheduled_dep").agg(*[F.max(F.struct("received_at", c))[c].alias(c) for c in columns])
     known = airports.select("airport_code")
-    flights = current.select("flight_no", "scheduled_dep", *[F.col(f"v.{c}").alias(c) for c in columns], _micros(parse_time("scheduled_dep")).alias("time"))
+    flights = current.select("flight_no", "scheduled_dep", *columns, _micros(parse_time("scheduled_dep")).alias("time"))
     for end in ("origin_airport", "dest_airport"):
         flights = flights.join(known.withColumnRenamed("airport_code", end), end, "left_semi")
 
@@ -178,7 +178,8 @@ def rebooking_options(records: DataFrame, airports: DataFrame, km: float = 200.0
     offers = flown.select("route", "time", F.lit(2).alias("asks"), "flight_no")
     # Backwards in time, those who ask come before flights of the same minute, so that only later ones answer.
     rows = asked.unionByName(offers, allowMissingColumns=True).withColumn("back", -F.col("time"))
-    month, order = F.floor(F.col("back") / (30 * 24 * 60 * _MINUTE)), ["back", "asks", "flight_no", "scheduled_dep"]
+    # Every flight has a month.  Where Spark knows that, it needs no filter for it and shuffles the flights once for both uses in ``last_before``.
+    month, order = F.coalesce(F.floor(F.col("back") / (30 * 24 * 60 * _MINUTE)), F.lit(0)), ["back", "asks", "flight_no", "scheduled_dep"]
     answered = last_before(rows, "route", month, order, F.when(F.col("asks") == 2, F.struct("time", "flight_no")), "next", "steps")
     option = F.when(F.col("next").isNotNull(), F.struct(F.col("next.time").alias("time"), "distance_km", F.col("next.flight_no").alias("flight_no"), "near"))
     best = answered.where("asks = 1").groupBy("flight_no", "scheduled_dep").agg(F.min(option).alias("best"), F.first("time").alias("time"))

@@ -140,6 +140,37 @@ def test_misdecoded_text(spark, data_root):
             assert (r.repaired, r.was) == (expected, r.line is not None and expected != r.line), r
 
 
+def test_rebooking_takes_the_newest_record_and_shuffles_flights_once(spark, scratch):
+    def record(number, hour, day, status, origin="SAAA", dest="SBBB"):
+        return {"flight_no": number, "scheduled_dep": f"2016-03-14T{hour:02}:00:00Z", "status": status, "origin_airport": origin, "dest_airport": dest, "received_at": dt.datetime(2016, 3, day)}
+
+    rows = [
+        record("A 1", 9, 15, "Cancelado"),
+        record("A 1", 9, 15, "Cancelado"),
+        record("A 1", 9, 14, "Realizado"),
+        record("A 2", 10, 15, None),  # has no status, so nobody can take it
+        record("A 3", 11, 15, "Cancelado", dest=None),
+        record("A 3", 11, 15, "Adiado"),  # published together with the row above: the larger texts count
+        record("A 5", 12, 15, "Realizado", dest="SCCC"),
+        record("A 4", 12, 15, "Realizado", dest="SCCC"),
+        record("A 6", 13, 15, "Cancelado"),
+        record(None, 14, 15, "Realizado"),
+    ]
+    spark.createDataFrame(rows, S.RAW_FLIGHT_SCHEMA).write.parquet(f"{scratch}/flight_legs.parquet")
+    places = [("SAAA", -10.0, -50.0), ("SBBB", -20.0, -50.0), ("SCCC", -20.5, -50.0)]
+    airports = spark.createDataFrame(places, "airport_code string, lat double, lon double")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # for a plan that shows which shuffles are reused
+    try:
+        found = journeys.rebooking_options(read_table(spark, scratch, "flight_legs"), airports)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {r.flight_no: (r.next_flight_no, r.next_airport, r.wait_min) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert got == {"A 1": ("A 4", "SCCC", 180.0), "A 3": ("A 4", "SCCC", 60.0), "A 6": (None, None, None)}
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_delay_circumstances_of_repeated_and_missing_values(spark, scratch):
     rng = random.Random(5)
 
